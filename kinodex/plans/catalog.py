@@ -101,10 +101,9 @@ def oversized_documents(spark: SparkSession, source_dir: str, limit: int = 100)
         "id", *[F.size(F.col(f"films.{r}")).cast("bigint").alias(r) for r in nesting.ROLES]
     )
     total = sum((F.col(r) for r in nesting.ROLES), F.lit(0).cast("bigint"))
-    # alphabetical order of the role names decides ties
+    # ties go to the alphabetically first role name
     ordered = sorted(nesting.ROLES)
-    largest = F.struct(*[F.struct(F.col(r).alias("n"), F.lit(-i).alias("rank"), F.lit(r).alias("role")) for i, r in enumerate(ordered)])
-    best = F.greatest(*[largest[r] for r in ordered])
+    best = F.greatest(*[F.struct(F.col(r).alias("n"), F.lit(-i).alias("rank"), F.lit(r).alias("role")) for i, r in enumerate(ordered)])
     return sizes.where(total > limit).select("id", total.alias("entries"), best["role"].alias("largest_role"))
 
 
