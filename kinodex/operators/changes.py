@@ -179,7 +179,11 @@ def latest_by_key(feed: DataFrame) -> DataFrame:
     event; it aggregates partially on the map side, so a row with very many
     versions never gathers its raw events in one task.
     """
-    events = applicable_events(feed)
+    return latest_of(applicable_events(feed))
+
+
+def latest_of(events: DataFrame) -> DataFrame:
+    """Newest version per (source, id) of events already in LATEST_COLUMNS form."""
     payload = [c for c in LATEST_COLUMNS if c not in ("source", "id", "modified", "seq")]
     best = events.groupBy("source", "id").agg(
         F.max(F.struct("modified", "seq", *payload)).alias("v")

@@ -74,10 +74,18 @@ class _Targets:
 class SearchContext:
     """Targets, indexes and analyzed requests of one search job, written once."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, requests: DataFrame | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.folder = fresh_folder(spark, "search")
+        self._requests = requests
+
+    def for_requests(self, requests: DataFrame) -> "SearchContext":
+        """The same targets and indexes, answering ``requests`` instead of the log."""
+        other = SearchContext(self.spark, self.source_dir, requests)
+        for name in ("targets", "movie_index", "person_index"):
+            other.__dict__[name] = getattr(self, name)
+        return other
 
     def _written(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -103,6 +111,8 @@ class SearchContext:
 
     @cached_property
     def requests(self) -> DataFrame:
+        if self._requests is not None:
+            return idx.distinct_requests(self._requests)
         return idx.distinct_requests(read_table(self.spark, self.source_dir, "search_requests"))
 
     @cached_property

@@ -42,7 +42,13 @@ COMMIT_SCHEMA = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("watermark", T.TimestampType())]
     + [T.StructField(f"target_{t}", T.StringType()) for t in TARGETS]
     + [T.StructField(f"ledger_{name}", T.StringType()) for name in LEDGERS]
-    + [T.StructField("committed_at", T.TimestampType())]
+    + [
+        T.StructField("sources", T.StringType()),
+        T.StructField("feed_state", T.StringType()),
+        T.StructField("movie_index", T.StringType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
 )
 
 REPORT_SCHEMA = T.StructType([
@@ -64,6 +70,10 @@ class Commit:
     watermark: dt.datetime | None
     targets: dict[str, str]
     ledgers: dict[str, str]
+    sources: str | None = None  # folder of the five source tables, for streamed syncs
+    feed_state: str | None = None  # latest applied version per changed row
+    movie_index: str | None = None  # folder of the maintained movies index
+    batch: int | None = None  # last streamed micro-batch folded into this version
 
 
 @dataclass
@@ -100,14 +110,21 @@ class Store:
             watermark=r["watermark"],
             targets={t: r[f"target_{t}"] for t in TARGETS},
             ledgers={name: r[f"ledger_{name}"] for name in LEDGERS},
+            sources=r["sources"],
+            feed_state=r["feed_state"],
+            movie_index=r["movie_index"],
+            batch=r["batch"],
         )
 
-    def commit(self, spark: SparkSession, version: int, watermark, targets: dict, ledgers: dict) -> None:
+    def commit(
+        self, spark: SparkSession, version: int, watermark, targets: dict, ledgers: dict,
+        *, sources=None, feed_state=None, movie_index=None, batch=None,
+    ) -> None:
         row = (
             [version, watermark]
             + [targets[t] for t in TARGETS]
             + [ledgers[name] for name in LEDGERS]
-            + [dt.datetime.now(dt.timezone.utc)]
+            + [sources, feed_state, movie_index, batch, dt.datetime.now(dt.timezone.utc)]
         )
         spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._p("commits"))
 

@@ -80,11 +80,17 @@ def run_pass(
     mode: str = INCREMENTAL,
     *,
     stop_after: str | None = None,
+    documents: dict[str, DataFrame] | None = None,
+    extra_commit: dict | None = None,
+    on_upserted=None,
 ) -> DataFrame:
     """One sync pass over ``cat``; returns its run report (one row per target).
 
     ``stop_after`` names a step (a target name or ``ledgers``) after which the
     pass raises ``PassStopped`` before committing, as a crash would.
+    ``documents`` replaces the selection of what to rebuild (used by the
+    streamed sync); ``on_upserted(tag, staged)`` runs after the targets are
+    written and may return extra commit fields (the refreshed index).
     """
     commit = store.ensure_targets(spark)
     lo = commit.watermark
@@ -95,7 +101,8 @@ def run_pass(
     tag = store.new_tag(version)
 
     staged: dict[str, DataFrame] = {}
-    for target, docs in checked_documents(cat, mode, lo, hi).items():
+    chosen = documents if documents is not None else checked_documents(cat, mode, lo, hi)
+    for target, docs in chosen.items():
         path = store.staging_path(target, tag)
         docs.write.partitionBy("status").parquet(path)
         staged[target] = spark.read.schema(docs.schema).parquet(path)
@@ -145,7 +152,10 @@ def run_pass(
         "target",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("loaded", "rejected", "refused", "accepted_total")],
     )
-    store.commit(spark, version, hi, new_targets, new_ledgers)
+    extra = dict(extra_commit or {})
+    if on_upserted is not None:
+        extra.update(on_upserted(tag, staged) or {})
+    store.commit(spark, version, hi, new_targets, new_ledgers, **extra)
     store.append_report(spark, report)
     return store.reports(spark).where(F.col("version") == version).select(*REPORT_SCHEMA.fieldNames())
 

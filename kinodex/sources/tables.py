@@ -143,3 +143,17 @@ def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+    """Read table ``name`` of folder ``root`` as a stream of its files.
+
+    New files matching the table's name are picked up as they arrive,
+    ``files_per_batch`` per micro-batch.
+    """
+    return (
+        spark.readStream.schema(DECLARED[name])
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(root)
+    )
