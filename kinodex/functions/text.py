@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # pattern runs without look-around in Java and RE2 engines.
 TOKEN_PATTERN = r"(?:\p{L}(?:['’.:]\p{L})*|\p{N}(?:['’.,;]\p{N})*|[\p{M}_])+"
 
-# English stop words of the analyzer (the 33-word list), in alphabetical order.
+# English stop words of the analyzer, in alphabetical order.
 ENGLISH_STOP_WORDS = (
     "a an and are as at be but by for if in into is it no not of on or such "
     "that the their then these they this to was will with"
