@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 # A token is a maximal run of letters, marks, digits and underscore, where an
 # apostrophe, period or colon between two letters, or an apostrophe, period,
-# comma or semicolon between two digits, stays inside the token. Written as
-# chains ("letter (joiner letter)*", "digit (joiner digit)*") so the same
-# pattern runs without look-around in Java and RE2 engines.
-TOKEN_PATTERN = r"(?:\p{L}(?:['’.:]\p{L})*|\p{N}(?:['’.,;]\p{N})*|[\p{M}_])+"
+# comma or semicolon between two digits, stays inside the token. The JVM form
+# uses possessive runs and look-around; the chain form ("letter (joiner
+# letter)*", "digit (joiner digit)*") gives the same tokens in engines without
+# look-around (RE2).
+TOKEN_PATTERN = (
+    r"[\p{L}\p{M}\p{N}_]++(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{N})['’.,;](?=\p{N}))[\p{L}\p{M}\p{N}_]++)*+"
+)
+TOKEN_PATTERN_RE2 = r"(?:\p{L}(?:['’.:]\p{L})*|\p{N}(?:['’.,;]\p{N})*|[\p{M}_])+"
 
 # English stop words of the analyzer, in alphabetical order.
 ENGLISH_STOP_WORDS = (

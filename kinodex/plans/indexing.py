@@ -15,7 +15,7 @@ from kinodex.operators import index
 from kinodex.plans import sync
 from kinodex.plans.catalog import snapshot_catalog
 from kinodex.plans.targets import loaded_targets, new_store
-from kinodex.session import fresh_folder
+from kinodex.session import fresh_folder, run_concurrently
 from kinodex.sources.tables import read_catalog, read_table
 
 TOKEN_COLUMNS = ("id", "field", "entry", "position", "token")
@@ -56,15 +56,21 @@ def query_terms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_index(spark: SparkSession, docs: DataFrame, fields, folder: str) -> dict[str, str]:
-    """Write tokens (staged), postings, vocabulary and statistics under ``folder``."""
-    paths = {name: f"{folder}/{name}" for name in ("tokens", "terms", "postings", "vocabulary", "field_statistics")}
-    index.tokens(docs, fields).write.parquet(paths["tokens"])
-    toks = spark.read.parquet(paths["tokens"])
-    index.term_map(toks).write.parquet(paths["terms"])
-    index.postings(toks, spark.read.parquet(paths["terms"])).write.parquet(paths["postings"])
+    """Write postings, vocabulary and statistics of ``docs`` under ``folder``.
+
+    Token occurrences are counted per field value and staged once, so the
+    vocabulary map and the postings read them instead of re-tokenizing.
+    """
+    paths = {name: f"{folder}/{name}" for name in ("token_counts", "terms", "postings", "vocabulary", "field_statistics")}
+    index.value_token_counts(index.tokens(docs, fields)).write.parquet(paths["token_counts"])
+    counts = spark.read.parquet(paths["token_counts"])
+    index.term_map(counts).write.parquet(paths["terms"])
+    index.postings(None, spark.read.parquet(paths["terms"]), counts).write.parquet(paths["postings"])
     post = spark.read.parquet(paths["postings"])
-    index.vocabulary(post).write.parquet(paths["vocabulary"])
-    index.field_statistics(post).write.parquet(paths["field_statistics"])
+    run_concurrently(
+        lambda: index.vocabulary(post).write.parquet(paths["vocabulary"]),
+        lambda: index.field_statistics(post).write.parquet(paths["field_statistics"]),
+    )
     return paths
 
 
@@ -80,22 +86,29 @@ def person_index_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(paths["field_statistics"])
 
 
-def refresh_index(spark: SparkSession, paths: dict[str, str], upserted: DataFrame, fields, folder: str) -> dict[str, str]:
+def refresh_index(
+    spark: SparkSession, paths: dict[str, str], upserted: DataFrame, fields, folder: str,
+    replaced_ids: DataFrame | None = None,
+) -> dict[str, str]:
     """Refresh a written index after ``upserted`` documents replaced or joined the target.
 
-    Postings of replaced ids are dropped and those of the new versions added;
-    vocabulary and statistics are recomputed from the refreshed postings.
+    Postings of replaced ids (by default the upserted ones) are dropped and
+    those of the new versions added; vocabulary and statistics are
+    recomputed from the refreshed postings.
     """
-    out = {name: f"{folder}/{name}" for name in ("tokens", "terms", "postings", "vocabulary", "field_statistics")}
-    index.tokens(upserted, fields).write.parquet(out["tokens"])
-    toks = spark.read.parquet(out["tokens"])
-    index.term_map(toks).write.parquet(out["terms"])
-    fresh = index.postings(toks, spark.read.parquet(out["terms"]))
+    out = {name: f"{folder}/{name}" for name in ("token_counts", "terms", "postings", "vocabulary", "field_statistics")}
+    index.value_token_counts(index.tokens(upserted, fields)).write.parquet(out["token_counts"])
+    counts = spark.read.parquet(out["token_counts"])
+    index.term_map(counts).write.parquet(out["terms"])
+    fresh = index.postings(None, spark.read.parquet(out["terms"]), counts)
     old = spark.read.parquet(paths["postings"])
-    index.refresh_postings(old, upserted.select("id"), fresh).write.parquet(out["postings"])
+    replaced = replaced_ids if replaced_ids is not None else upserted.select("id")
+    index.refresh_postings(old, replaced, fresh).write.parquet(out["postings"])
     post = spark.read.parquet(out["postings"])
-    index.vocabulary(post).write.parquet(out["vocabulary"])
-    index.field_statistics(post).write.parquet(out["field_statistics"])
+    run_concurrently(
+        lambda: index.vocabulary(post).write.parquet(out["vocabulary"]),
+        lambda: index.field_statistics(post).write.parquet(out["field_statistics"]),
+    )
     return out
 
 

@@ -8,6 +8,7 @@ returns hits as (request_id, rank, id, score, total).
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from kinodex.operators import index as idx
 from kinodex.operators import search as S
 from kinodex.plans.indexing import write_index
 from kinodex.plans.targets import loaded_targets
-from kinodex.session import fresh_folder
+from kinodex.session import fresh_folder, run_concurrently
 from kinodex.sources.schemas import TARGET_SCHEMAS
 from kinodex.sources.tables import read_table
 
@@ -92,6 +93,13 @@ class SearchContext:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def stage(self, *named: tuple[str, DataFrame]) -> list[DataFrame]:
+        """Write intermediate tables (concurrently) and read them back, cutting lineage."""
+        tag = uuid.uuid4().hex[:8]
+        paths = [f"{self.folder}/stage/{name}-{tag}" for name, _ in named]
+        run_concurrently(*[(lambda df=df, p=p: df.write.parquet(p)) for (_, df), p in zip(named, paths)])
+        return [self.spark.read.schema(df.schema).parquet(p) for (_, df), p in zip(named, paths)]
+
     @cached_property
     def targets(self) -> "_Targets":
         return _Targets(self)
@@ -117,7 +125,8 @@ class SearchContext:
 
     @cached_property
     def valid_requests(self) -> DataFrame:
-        return self.requests.join(request_rejects(self.requests), "request_id", "left_anti")
+        valid = self.requests.join(request_rejects(self.requests), "request_id", "left_anti")
+        return self.stage(("valid_requests", valid))[0]
 
     @cached_property
     def query_terms(self) -> DataFrame:
@@ -133,8 +142,8 @@ def _match(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex, *, nested:
     """BM25 hits of requests with a ``field`` and an ``operator`` (or / and)."""
     terms = ctx.query_terms.join(reqs.select("request_id"), "request_id", "left_semi")
     keys, sig = S.term_signatures(reqs.select("request_id", "field", "operator"), terms, ["field", "operator"])
-    sig = sig.withColumn("_all", F.col("operator") == "and")
-    scored = S.score_terms(sig, index, nested=nested, require_all_col="_all")
+    keys, sig = ctx.stage(("keys", keys), ("signatures", sig.withColumn("_all", F.col("operator") == "and")))
+    scored = ctx.stage(("scored", S.score_terms(sig, index, nested=nested, require_all_col="_all")))[0]
     return S.rank_hits(scored, keys, reqs)
 
 
@@ -186,8 +195,9 @@ def _multi(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex) -> DataFra
     terms = ctx.query_terms.join(reqs.select("request_id"), "request_id", "left_semi")
     keys, sig = S.term_signatures(reqs.select("request_id", "_fields", "fuzziness"), terms, ["_fields", "fuzziness"])
     sig = sig.withColumn("field", F.explode(F.split(F.col("_fields"), ","))).where(F.col("field") != "")
-    expansions = S.fuzzy_expansions(sig.select("field", "term", "fuzziness"), index.vocabulary)
-    scored = S.score_fuzzy(sig, expansions, index)
+    keys, sig = ctx.stage(("keys", keys), ("signatures", sig))
+    expansions = ctx.stage(("expansions", S.fuzzy_expansions(sig.select("field", "term", "fuzziness"), index.vocabulary)))[0]
+    scored = ctx.stage(("scored", S.score_fuzzy(sig, expansions, index)))[0]
     return S.rank_hits(scored, keys, reqs)
 
 
@@ -219,6 +229,7 @@ def search_all_hits(ctx: SearchContext) -> DataFrame:
     by_title = words.join(movies.select("id", F.col("title").alias("word")), "word")
     exact = by_id.unionByName(by_title).groupBy("qkey", "id").agg(F.count(F.lit(1)).cast("double").alias("score"))
     scored = text.unionByName(exact).groupBy("qkey", "id").agg(F.sum("score").alias("score"))
+    keys, scored = ctx.stage(("keys", keys), ("scored", scored))
     return S.rank_hits(scored, keys, reqs)
 
 

@@ -3,7 +3,7 @@
 Layout under the store root::
 
     targets/<movies|persons|genres>/<version>/   documents, keyed by id
-    ledgers/<rejects|accepted|refused>/<version>/ cumulative ledgers
+    ledgers/<version>/                            cumulative ledgers (rejects, accepted, refused)
     staging/<target>/<version>/status=.../        checked documents of one pass
     commits/                                      one row per committed pass
     runs/                                         run reports
@@ -24,29 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kinodex.session import run_concurrently
 from kinodex.sources.schemas import TARGET_SCHEMAS
 
 TARGETS = ("movies", "persons", "genres")
 LEDGERS = ("rejects", "accepted", "refused")
 
-LEDGER_SCHEMAS = {
-    "rejects": T.StructType([
-        T.StructField("target", T.StringType()), T.StructField("id", T.StringType()),
-        T.StructField("errors", T.ArrayType(T.StringType())),
-    ]),
-    "accepted": T.StructType([T.StructField("target", T.StringType()), T.StructField("id", T.StringType())]),
-    "refused": T.StructType([T.StructField("target", T.StringType()), T.StructField("id", T.StringType())]),
-}
+# One table holds the three ledgers: rejects (with errors), accepted and refused ids.
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("ledger", T.StringType()), T.StructField("target", T.StringType()),
+    T.StructField("id", T.StringType()), T.StructField("errors", T.ArrayType(T.StringType())),
+])
 
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("version", T.LongType()), T.StructField("watermark", T.TimestampType())]
     + [T.StructField(f"target_{t}", T.StringType()) for t in TARGETS]
-    + [T.StructField(f"ledger_{name}", T.StringType()) for name in LEDGERS]
+    + [T.StructField("ledgers", T.StringType())]
     + [
         T.StructField("sources", T.StringType()),
         T.StructField("feed_state", T.StringType()),
         T.StructField("movie_index", T.StringType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("stream_base", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -69,11 +68,12 @@ class Commit:
     version: int
     watermark: dt.datetime | None
     targets: dict[str, str]
-    ledgers: dict[str, str]
+    ledgers: str
     sources: str | None = None  # folder of the five source tables, for streamed syncs
     feed_state: str | None = None  # latest applied version per changed row
     movie_index: str | None = None  # folder of the maintained movies index
     batch: int | None = None  # last streamed micro-batch folded into this version
+    stream_base: int | None = None  # version the stream started from
 
 
 @dataclass
@@ -89,19 +89,22 @@ class Store:
     def target_path(self, target: str, tag: str) -> str:
         return self._p("targets", target, tag)
 
-    def ledger_path(self, ledger: str, tag: str) -> str:
-        return self._p("ledgers", ledger, tag)
+    def ledger_path(self, tag: str) -> str:
+        return self._p("ledgers", tag)
 
     def staging_path(self, target: str, tag: str) -> str:
         return self._p("staging", target, tag)
 
     # ---------------------------------------------------------------- commits
-    def current(self, spark: SparkSession) -> Commit | None:
-        """The newest committed version, or None for an empty store."""
+    def current(self, spark: SparkSession, version: int | None = None) -> Commit | None:
+        """The newest committed version (or the given one), or None for an empty store."""
         path = self._p("commits")
         if not path_exists(spark, path):
             return None
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(path).orderBy(F.desc("version")).limit(1).collect()
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(path)
+        if version is not None:
+            commits = commits.where(F.col("version") == version)
+        rows = commits.orderBy(F.desc("version")).limit(1).collect()
         if not rows:
             return None
         r = rows[0]
@@ -109,22 +112,23 @@ class Store:
             version=r["version"],
             watermark=r["watermark"],
             targets={t: r[f"target_{t}"] for t in TARGETS},
-            ledgers={name: r[f"ledger_{name}"] for name in LEDGERS},
+            ledgers=r["ledgers"],
             sources=r["sources"],
             feed_state=r["feed_state"],
             movie_index=r["movie_index"],
             batch=r["batch"],
+            stream_base=r["stream_base"],
         )
 
     def commit(
-        self, spark: SparkSession, version: int, watermark, targets: dict, ledgers: dict,
-        *, sources=None, feed_state=None, movie_index=None, batch=None,
+        self, spark: SparkSession, version: int, watermark, targets: dict, ledgers: str,
+        *, sources=None, feed_state=None, movie_index=None, batch=None, stream_base=None,
     ) -> None:
         row = (
             [version, watermark]
             + [targets[t] for t in TARGETS]
-            + [ledgers[name] for name in LEDGERS]
-            + [sources, feed_state, movie_index, batch, dt.datetime.now(dt.timezone.utc)]
+            + [ledgers]
+            + [sources, feed_state, movie_index, batch, stream_base, dt.datetime.now(dt.timezone.utc)]
         )
         spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._p("commits"))
 
@@ -135,20 +139,21 @@ class Store:
         if found is not None:
             return found
         tag = self.new_tag(0)
-        targets, ledgers = {}, {}
-        for t in TARGETS:
-            targets[t] = self.target_path(t, tag)
-            spark.createDataFrame([], TARGET_SCHEMAS[t]).write.mode("ignore").parquet(targets[t])
-        for name in LEDGERS:
-            ledgers[name] = self.ledger_path(name, tag)
-            spark.createDataFrame([], LEDGER_SCHEMAS[name]).write.mode("ignore").parquet(ledgers[name])
+        targets = {t: self.target_path(t, tag) for t in TARGETS}
+        ledgers = self.ledger_path(tag)
+        writes = [
+            (lambda t=t: spark.createDataFrame([], TARGET_SCHEMAS[t]).write.mode("ignore").parquet(targets[t]))
+            for t in TARGETS
+        ]
+        writes.append(lambda: spark.createDataFrame([], LEDGER_SCHEMA).write.mode("ignore").parquet(ledgers))
+        run_concurrently(*writes)
         return Commit(version=0, watermark=None, targets=targets, ledgers=ledgers)
 
     def read_target(self, spark: SparkSession, commit: Commit, target: str) -> DataFrame:
         return spark.read.schema(TARGET_SCHEMAS[target]).parquet(commit.targets[target])
 
-    def read_ledger(self, spark: SparkSession, commit: Commit, ledger: str) -> DataFrame:
-        return spark.read.schema(LEDGER_SCHEMAS[ledger]).parquet(commit.ledgers[ledger])
+    def read_ledgers(self, spark: SparkSession, commit: Commit) -> DataFrame:
+        return spark.read.schema(LEDGER_SCHEMA).parquet(commit.ledgers)
 
     def append_report(self, spark: SparkSession, report: DataFrame) -> None:
         report.coalesce(1).write.mode("append").parquet(self._p("runs"))

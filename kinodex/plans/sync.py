@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinodex.operators import changes, contracts, nesting
-from kinodex.operators.upsert import merge_first_wins, merge_sets, upsert
-from kinodex.plans.store import LEDGER_SCHEMAS, LEDGERS, REPORT_SCHEMA, TARGETS, Commit, Store
+from kinodex.operators.upsert import merge_first_wins, upsert
+from kinodex.plans.store import LEDGER_SCHEMA, REPORT_SCHEMA, TARGETS, Commit, Store
+from kinodex.session import run_concurrently
 from kinodex.sources.schemas import TARGET_SCHEMAS
 from kinodex.sources.tables import Catalog
 
@@ -83,14 +84,19 @@ def run_pass(
     documents: dict[str, DataFrame] | None = None,
     extra_commit: dict | None = None,
     on_upserted=None,
+    base: Commit | None = None,
 ) -> DataFrame:
     """One sync pass over ``cat``; returns its run report (one row per target).
 
-    ``stop_after`` names a step (a target name or ``ledgers``) after which the
+    ``stop_after`` names a step (``targets`` or ``ledgers``) after which the
     pass raises ``PassStopped`` before committing, as a crash would.
     ``documents`` replaces the selection of what to rebuild (used by the
     streamed sync); ``on_upserted(tag, staged)`` runs after the targets are
     written and may return extra commit fields (the refreshed index).
+    With ``base``, an id rejected or refused in this pass gets back its
+    document of the base version (or none), so a streamed result does not
+    depend on how the feed was cut into batches.
+    Independent writes of one phase (one per target) run concurrently.
     """
     commit = store.ensure_targets(spark)
     lo = commit.watermark
@@ -100,51 +106,54 @@ def run_pass(
     version = commit.version + 1
     tag = store.new_tag(version)
 
-    staged: dict[str, DataFrame] = {}
     chosen = documents if documents is not None else checked_documents(cat, mode, lo, hi)
-    for target, docs in chosen.items():
-        path = store.staging_path(target, tag)
-        docs.write.partitionBy("status").parquet(path)
-        staged[target] = spark.read.schema(docs.schema).parquet(path)
-
-    new_targets: dict[str, str] = {}
-    for target in TARGETS:
-        accepted = staged[target].where(F.col("status") == "accepted").select(*TARGET_SCHEMAS[target].fieldNames())
-        current = store.read_target(spark, commit, target)
-        path = store.target_path(target, tag)
-        upsert(current, accepted).write.parquet(path)
-        new_targets[target] = path
-        if stop_after == target:
-            raise PassStopped(f"stopped after writing {target}")
+    staged_paths = {t: store.staging_path(t, tag) for t in TARGETS}
+    run_concurrently(*[
+        (lambda t=t: chosen[t].write.partitionBy("status").parquet(staged_paths[t])) for t in TARGETS
+    ])
+    staged = {t: spark.read.schema(chosen[t].schema).parquet(staged_paths[t]) for t in TARGETS}
+
+    new_targets = {t: store.target_path(t, tag) for t in TARGETS}
+
+    def write_target(target: str) -> None:
+        fields = TARGET_SCHEMAS[target].fieldNames()
+        accepted = staged[target].where(F.col("status") == "accepted").select(*fields)
+        result = upsert(store.read_target(spark, commit, target), accepted)
+        if base is not None:
+            failed = staged[target].where(F.col("status") != "accepted").select("id")
+            restored = store.read_target(spark, base, target).join(failed, "id", "left_semi")
+            result = result.join(failed, "id", "left_anti").unionByName(restored)
+        result.write.parquet(new_targets[target])
+
+    run_concurrently(*[(lambda t=t: write_target(t)) for t in TARGETS])
+    if stop_after == "targets":
+        raise PassStopped("stopped after writing the targets")
 
     entries = None
     for target in TARGETS:
         part = staged[target].select(F.lit(target).alias("target"), "id", "errors", "status")
         entries = part if entries is None else entries.unionByName(part)
-    new_entries = {
-        "rejects": entries.where(F.col("status") == "rejected").select("target", "id", "errors"),
-        "accepted": entries.where(F.col("status").isin("accepted", "refused")).select("target", "id"),
-        "refused": entries.where(F.col("status") == "refused").select("target", "id"),
-    }
-    new_ledgers: dict[str, str] = {}
-    for name in LEDGERS:
-        old = store.read_ledger(spark, commit, name)
-        merged = (
-            merge_first_wins(old, new_entries[name], ["target", "id"])
-            if name == "rejects"
-            else merge_sets(old, new_entries[name])
-        )
-        path = store.ledger_path(name, tag)
-        merged.write.parquet(path)
-        new_ledgers[name] = path
+    ledger = F.when(F.col("status") == "rejected", F.array(F.lit("rejects"))).when(
+        F.col("status") == "refused", F.array(F.lit("accepted"), F.lit("refused"))
+    ).otherwise(F.array(F.lit("accepted")))
+    new_entries = entries.select(
+        F.explode(ledger).alias("ledger"), "target", "id",
+        F.when(F.col("status") == "rejected", F.col("errors")).alias("errors"),
+    )
+    new_ledgers = store.ledger_path(tag)
+    merged = merge_first_wins(store.read_ledgers(spark, commit), new_entries, ["ledger", "target", "id"])
+    merged.write.parquet(new_ledgers)
     if stop_after == "ledgers":
         raise PassStopped("stopped after merging the ledgers")
 
     counts = entries.groupBy("target").agg(
         *[F.count_if(F.col("status") == s).alias(n) for s, n in (("accepted", "loaded"), ("rejected", "rejected"), ("refused", "refused"))]
     )
-    totals = spark.read.schema(LEDGER_SCHEMAS["accepted"]).parquet(new_ledgers["accepted"]).groupBy("target").agg(
-        F.count(F.lit(1)).alias("accepted_total")
+    totals = (
+        spark.read.schema(LEDGER_SCHEMA).parquet(new_ledgers)
+        .where(F.col("ledger") == "accepted")
+        .groupBy("target")
+        .agg(F.count(F.lit(1)).alias("accepted_total"))
     )
     names = spark.createDataFrame([(t,) for t in TARGETS], "target string")
     report = names.join(counts, "target", "left").join(totals, "target", "left").select(
@@ -176,12 +185,4 @@ def current_target(spark: SparkSession, store: Store, target: str) -> DataFrame:
 
 def current_ledgers(spark: SparkSession, store: Store) -> DataFrame:
     """All ledger entries as (ledger, target, id, errors)."""
-    commit = store.current(spark)
-    out = None
-    for name in LEDGERS:
-        df = store.read_ledger(spark, commit, name)
-        if "errors" not in df.columns:
-            df = df.withColumn("errors", F.lit(None).cast("array<string>"))
-        part = df.select(F.lit(name).alias("ledger"), "target", "id", "errors")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return store.read_ledgers(spark, store.current(spark))

@@ -94,3 +94,18 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, parent))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def run_concurrently(*tasks):
+    """Run independent Spark actions from driver threads and return their results.
+
+    Small stages leave most cores idle; independent writes (one per target)
+    then overlap. On a large cluster each job still gets the whole cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

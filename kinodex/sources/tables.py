@@ -116,8 +116,13 @@ def catalog_from_tables(tables: dict[str, DataFrame]) -> Catalog:
 
 
 def write_catalog(catalog: Catalog, folder: str) -> None:
-    for name, df in catalog.as_dict().items():
-        df.write.mode("errorifexists").parquet(table_path(folder, name))
+    """Write the five tables under ``folder`` (concurrently; they are independent)."""
+    from kinodex.session import run_concurrently
+
+    run_concurrently(*[
+        (lambda n=n, df=df: df.write.mode("errorifexists").parquet(table_path(folder, n)))
+        for n, df in catalog.as_dict().items()
+    ])
 
 
 def table_profile(df: DataFrame, table: str) -> DataFrame:
