@@ -1,5 +1,6 @@
 """Each job with reference SQL returns exactly what DuckDB computes from the same tables."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -18,8 +19,10 @@ def job(name):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(p.stem for p in SQL_DIR.glob("*.sql")))
-def test_matches_reference_sql(spark, sf001, name):
-    expected = duck_rows(duck_connection(sf001), (SQL_DIR / f"{name}.sql").read_text())
-    got = spark_rows(job(name)(spark, sf001))
+def test_matches_reference_sql(spark, data_root, folder, name):
+    source = os.path.join(data_root, folder)
+    expected = duck_rows(duck_connection(source), (SQL_DIR / f"{name}.sql").read_text())
+    got = spark_rows(job(name)(spark, source))
     assert got == expected, diff(got, expected)
