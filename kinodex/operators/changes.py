@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinodex.functions.ids import canonical_uuid
-from kinodex.operators.nesting import ROLES, changed
+from kinodex.operators.nesting import ROLES, changed, changed_flag
 from kinodex.sources.tables import Catalog
 
 ENTITY_SOURCES = ("film_work", "person", "genre")
@@ -93,7 +93,7 @@ def affected_persons(cat: Catalog, since, until=None) -> DataFrame:
 
 def stale_person_documents(cat: Catalog, since) -> DataFrame:
     """(person, film) pairs where only the credited film changed after ``since``."""
-    unchanged = cat.person.where(~changed(F.col("modified"), since)).select(F.col("id").alias("person_id"))
+    unchanged = cat.person.where(~changed_flag(F.col("modified"), since)).select(F.col("id").alias("person_id"))
     films = cat.film.where(changed(F.col("modified"), since)).select(F.col("id").alias("film_id"))
     credits = cat.credit.where(F.col("role").isin(*ROLES)).select("person_id", F.col("film_work_id").alias("film_id"))
     return credits.join(films, "film_id", "inner").join(unchanged, "person_id", "inner").select(
@@ -123,8 +123,11 @@ def dangling_links(cat: Catalog) -> DataFrame:
 # ------------------------------------------------------------------ change feed
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """Events delivered twice repeat verbatim under one ``seq``: keep one."""
-    return feed.dropDuplicates(["seq"])
+    """Events delivered twice repeat verbatim under one ``seq``: keep one.
+
+    Copies are whole-row equal, so a hash-based ``distinct`` keeps one per seq.
+    """
+    return feed.distinct()
 
 
 def uuid_spellings(feed: DataFrame) -> DataFrame:

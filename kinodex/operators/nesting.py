@@ -125,7 +125,13 @@ def build_person_documents(cat: Catalog, persons: DataFrame | None = None) -> Da
 
 
 def changed(c: Column, since) -> Column:
-    """Strictly after ``since``; a NULL time never qualifies."""
+    """Filter: strictly after ``since``. In a filter a NULL time drops the row,
+    and the plain comparison is pushed down to the Parquet scan."""
+    return c > F.lit(since)
+
+
+def changed_flag(c: Column, since) -> Column:
+    """Flag column: strictly after ``since``; a NULL time gives False."""
     return F.coalesce(c > F.lit(since), F.lit(False))
 
 
@@ -145,12 +151,12 @@ def build_film_documents_matched_rows(cat: Catalog, since) -> DataFrame:
         cat.person.select(F.col("id").alias("p_id"), "full_name", F.col("modified").alias("p_mod")),
         F.col("person_id") == F.col("p_id"),
         "left",
-    ).withColumn("p_changed", changed(F.col("p_mod"), since))
+    ).withColumn("p_changed", changed_flag(F.col("p_mod"), since))
     link_rows = cat.genre_link.select("film_work_id", "genre_id").join(
         cat.genre.select(F.col("id").alias("g_id"), "name", F.col("modified").alias("g_mod")),
         F.col("genre_id") == F.col("g_id"),
         "left",
-    ).withColumn("g_changed", changed(F.col("g_mod"), since))
+    ).withColumn("g_changed", changed_flag(F.col("g_mod"), since))
 
     films_with_changed_person = credit_rows.where("p_changed").select(F.col("film_work_id").alias("fid")).distinct()
     films_with_changed_genre = link_rows.where("g_changed").select(F.col("film_work_id").alias("fid")).distinct()
