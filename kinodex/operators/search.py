@@ -46,27 +46,23 @@ def term_signatures(requests: DataFrame, terms: DataFrame, key_cols: list[str])
     """Reduce requests to signatures.
 
     ``requests`` has request_id and ``key_cols`` (options of the answer);
-    ``terms`` has request_id and term. Returns (request_id → qkey) and the
-    signature terms (qkey, term, qtf, n_terms) with the key columns.
+    ``terms`` has request_id and term. The signature ``qkey`` hashes the key
+    columns and the multiset of terms, so repeated queries share it. Returns
+    (request_id, qkey) and the signature terms (qkey, key cols, n_terms,
+    term, qtf), taken from one representative request per signature.
     """
     counted = terms.groupBy("request_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
     per_request = counted.groupBy("request_id").agg(
         F.array_join(F.array_sort(F.collect_list(F.concat_ws(":", "term", F.col("qtf").cast("string")))), " ").alias("_terms"),
         F.count(F.lit(1)).alias("n_terms"),
     )
-    keyed = requests.join(per_request, "request_id", "inner")
     opts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key_cols]
-    keyed = keyed.withColumn("qkey", F.sha2(F.concat_ws("\u0001", *opts, F.col("_terms")), 256))
-    request_keys = keyed.select("request_id", "qkey")
-    sig = (
-        keyed.select("qkey", *key_cols, "n_terms", "request_id")
-        .dropDuplicates(["qkey"])
-        .drop("request_id")
-        .join(keyed.select("qkey", "request_id").dropDuplicates(["qkey"]), "qkey")
-        .join(counted, "request_id")
-        .select("qkey", *key_cols, "n_terms", "term", "qtf")
-    )
-    return request_keys, sig
+    keyed = requests.join(per_request, "request_id", "inner").withColumn(
+        "qkey", F.sha2(F.concat_ws("\u0001", *opts, F.col("_terms")), 256)
+    )
+    representative = keyed.dropDuplicates(["qkey"]).select("qkey", "request_id", *key_cols, "n_terms")
+    sig = representative.join(counted, "request_id").select("qkey", *key_cols, "n_terms", "term", "qtf")
+    return keyed.select("request_id", "qkey"), sig
 
 
 def score_terms(sig: DataFrame, index: SearchIndex, *, nested: bool, require_all_col: str | None = None) -> DataFrame:

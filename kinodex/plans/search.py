@@ -132,6 +132,19 @@ class SearchContext:
     def query_terms(self) -> DataFrame:
         return self._written("query_terms", idx.query_terms(self.requests))
 
+    def prepare(self, *indexes: str) -> "SearchContext":
+        """Materialize the loaded targets, then the named indexes, the analyzed
+        queries and the valid requests concurrently (they are independent)."""
+        for t in TARGETS:
+            self.targets[t]
+        tasks = [lambda: self.query_terms, lambda: self.valid_requests]
+        if "movies" in indexes:
+            tasks.append(lambda: self.movie_index)
+        if "persons" in indexes:
+            tasks.append(lambda: self.person_index)
+        run_concurrently(*tasks)
+        return self
+
     def of(self, kind: str, target: str) -> DataFrame:
         return self.valid_requests.where((F.col("kind") == kind) & (F.col("target") == target))
 
@@ -328,13 +341,21 @@ def sorted_page_hits(ctx: SearchContext) -> DataFrame:
     return rows.select("request_id", "rank", "id", F.lit(None).cast("double").alias("score"), F.col("total").cast("bigint"))
 
 
+KIND_ANSWERS = (
+    match_bm25_hits, bool_must_hits, multi_match_hits, search_all_hits, nested_match_hits,
+    person_nested_hits, person_name_hits, term_hits, match_all_hits, facet_hits, sorted_page_hits,
+)
+
+
 def covered_hits(ctx: SearchContext) -> DataFrame:
-    """Hits of every request a search contract covers."""
-    parts = [
-        match_bm25_hits(ctx), bool_must_hits(ctx), multi_match_hits(ctx), search_all_hits(ctx),
-        nested_match_hits(ctx), person_nested_hits(ctx), person_name_hits(ctx), term_hits(ctx),
-        match_all_hits(ctx), facet_hits(ctx), sorted_page_hits(ctx),
-    ]
+    """Hits of every request a search contract covers.
+
+    Targets, indexes and analyzed requests are materialized first; then the
+    request kinds, each a chain of small jobs, are answered concurrently and
+    staged.
+    """
+    ctx.prepare("movies", "persons")
+    parts = run_concurrently(*[(lambda fn=fn: ctx.stage((fn.__name__, fn(ctx).select(*S.HIT_COLUMNS)))[0]) for fn in KIND_ANSWERS])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -370,36 +391,36 @@ def batch_hits(ctx: SearchContext) -> DataFrame:
 # ------------------------------------------------------------- job entry points
 
 def match_bm25(spark: SparkSession, source_dir: str) -> DataFrame:
-    return match_bm25_hits(SearchContext(spark, source_dir))
+    return match_bm25_hits(SearchContext(spark, source_dir).prepare("movies"))
 
 
 def bool_must(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bool_must_hits(SearchContext(spark, source_dir))
+    return bool_must_hits(SearchContext(spark, source_dir).prepare("movies"))
 
 
 def multi_match_fuzzy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return multi_match_hits(SearchContext(spark, source_dir))
+    return multi_match_hits(SearchContext(spark, source_dir).prepare("movies"))
 
 
 def search_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return search_all_hits(SearchContext(spark, source_dir))
+    return search_all_hits(SearchContext(spark, source_dir).prepare("movies"))
 
 
 def nested_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    return nested_match_hits(SearchContext(spark, source_dir))
+    return nested_match_hits(SearchContext(spark, source_dir).prepare("movies"))
 
 
 def person_nested_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    return person_nested_hits(SearchContext(spark, source_dir))
+    return person_nested_hits(SearchContext(spark, source_dir).prepare("persons"))
 
 
 def person_name_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    return person_name_hits(SearchContext(spark, source_dir))
+    return person_name_hits(SearchContext(spark, source_dir).prepare("persons"))
 
 
 def fuzzy_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expansions of the query terms of multi-field requests, per target index."""
-    ctx = SearchContext(spark, source_dir)
+    ctx = SearchContext(spark, source_dir).prepare("movies", "persons")
     out = None
     for target, index in (("movies", ctx.movie_index), ("persons", ctx.person_index)):
         queries = fuzzy_queries(ctx, ctx.of("multi_match", target))
