@@ -14,6 +14,22 @@ from kinodex.functions.ids import is_canonical_uuid
 from kinodex.operators.nesting import ROLES
 
 
+def with_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Add each absent field with its default value and type.
+
+    Only missing columns are filled: a column that exists keeps its values,
+    an explicit NULL included. ``defaults`` maps a name to (value, type).
+    """
+    for name, (value, dtype) in defaults.items():
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(value).cast(dtype))
+    return df
+
+
+# Defaults of the movies contract for fields a source may not provide.
+MOVIE_DEFAULTS = {"age_limit": (18, "int"), "description": (None, "string")}
+
+
 def _any_null(array_col: str, field: str) -> Column:
     return F.coalesce(F.exists(F.col(array_col), lambda x: x[field].isNull()), F.lit(False))
 

@@ -67,14 +67,10 @@ def genre_lists(genre_link: DataFrame, genre: DataFrame) -> DataFrame:
 
 def assemble_film_documents(film: DataFrame, people: DataFrame, genres: DataFrame) -> DataFrame:
     """Join per-film lists to the film rows; films without links get empty lists."""
-    base = film.select(
-        "id",
-        F.col("rating").alias("imdb_rating"),
-        F.lit(18).cast("int").alias("age_limit"),
-        "title",
-        "description",
-    )
-    doc = base.join(people, "id", "left").join(genres, "id", "left")
+    from kinodex.operators.contracts import MOVIE_DEFAULTS, with_defaults
+
+    base = film.select("id", F.col("rating").alias("imdb_rating"), "title", "description")
+    doc = with_defaults(base, MOVIE_DEFAULTS).join(people, "id", "left").join(genres, "id", "left")
     return doc.select(
         "id", "imdb_rating", "age_limit",
         or_empty(F.col("genres"), GENRE_REF).alias("genres"),
