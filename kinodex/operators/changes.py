@@ -175,6 +175,16 @@ def applicable_events(feed: DataFrame) -> DataFrame:
     return ok.withColumn("id", canonical_uuid(F.col("row_id")))
 
 
+def applicable_events_stream(feed: DataFrame) -> DataFrame:
+    """Applicable events of a stream with canonical ids.
+
+    Repeated deliveries are not removed here: the newest-version aggregation
+    that follows is unaffected by copies.
+    """
+    ok = feed_reasons(feed).where(F.size("reasons") == 0).drop("reasons")
+    return ok.withColumn("id", canonical_uuid(F.col("row_id")))
+
+
 def latest_by_key(feed: DataFrame) -> DataFrame:
     """Newest version of every changed row: greatest ``modified``, then greatest ``seq``.
 

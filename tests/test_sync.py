@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kinodex.operators import index as idx
@@ -79,28 +80,52 @@ def test_refreshed_index_equals_rebuild(spark, sf0001, tmp_path):
         assert spark_rows(spark.read.parquet(refreshed[table])) == spark_rows(spark.read.parquet(rebuilt[table])), table
 
 
-def test_stream_in_batches_equals_snapshot_build(spark, sf0001, tmp_path):
-    # the feed is split into three files so the stream folds it in several micro-batches
+def _split_feed_folder(spark, source, tmp_path, parts=3):
+    # the feed is split into several files so the stream folds it in several micro-batches
     src = tmp_path / "src"
     src.mkdir()
-    for path in glob.glob(os.path.join(sf0001, "*.parquet")):
+    for path in glob.glob(os.path.join(source, "*.parquet")):
         name = os.path.basename(path)
         if name.split(".")[0] in ("film_work", "person", "genre", "person_film_work", "genre_film_work"):
             shutil.copy(path, src / name)
-    feed = spark.read.parquet(os.path.join(sf0001, "content_changes.parquet"))
-    parts = feed.withColumn("_part", F.ntile(3).over(__import__("pyspark.sql").sql.Window.orderBy("seq")))
-    for i in (1, 2, 3):
-        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(str(tmp_path / f"feed{i}"))
+    feed = spark.read.parquet(os.path.join(source, "content_changes.parquet"))
+    numbered = feed.withColumn("_part", F.ntile(parts).over(Window.orderBy("seq")))
+    for i in range(1, parts + 1):
+        numbered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(str(tmp_path / f"feed{i}"))
         (part_file,) = glob.glob(str(tmp_path / f"feed{i}" / "*.parquet"))
         shutil.copy(part_file, src / f"content_changes-{i}.parquet")
+    return str(src)
+
 
+def test_stream_in_batches_equals_snapshot_build(spark, sf0001, tmp_path):
+    src = _split_feed_folder(spark, sf0001, tmp_path)
     store = targets.new_store(spark)
-    sync.run_pass(spark, store, read_catalog(spark, str(src)), sync.FULL)
+    sync.run_pass(spark, store, read_catalog(spark, src), sync.FULL)
     loaded = sync.current_target(spark, store, "movies")
-    query = stream_jobs.run_sync_stream(spark, store, str(src), str(src), str(tmp_path / "ckpt"))
+    query = stream_jobs.run_sync_stream(spark, store, src, src, str(tmp_path / "ckpt"))
     query.awaitTermination()
     assert store.current(spark).batch == 2
     streamed = sync.current_target(spark, store, "movies")
 
     fresh = targets.accepted_targets(snapshot_catalog(spark, sf0001))["movies"]
     assert spark_rows(streamed) == spark_rows(upsert(loaded, fresh))
+
+    # a restart over the same checkpoint finds nothing new and changes nothing
+    before = store.current(spark).version
+    stream_jobs.run_sync_stream(spark, store, src, src, str(tmp_path / "ckpt")).awaitTermination()
+    assert store.current(spark).version == before
+
+
+def test_streamed_index_equals_rebuild(spark, sf0001, tmp_path):
+    src = _split_feed_folder(spark, sf0001, tmp_path)
+    store = targets.new_store(spark)
+    sync.run_pass(spark, store, read_catalog(spark, src), sync.FULL)
+    initial = indexing.write_index(spark, sync.current_target(spark, store, "movies"), idx.MOVIE_FIELDS, str(tmp_path / "i0"))
+    query = stream_jobs.run_sync_stream(
+        spark, store, src, src, str(tmp_path / "ckpt"), initial_index=initial["postings"].rsplit("/", 1)[0]
+    )
+    query.awaitTermination()
+    kept = store.current(spark).movie_index
+    rebuilt = indexing.write_index(spark, sync.current_target(spark, store, "movies"), idx.MOVIE_FIELDS, str(tmp_path / "i1"))
+    for table in ("postings", "vocabulary", "field_statistics"):
+        assert spark_rows(spark.read.parquet(f"{kept}/{table}")) == spark_rows(spark.read.parquet(rebuilt[table])), table
