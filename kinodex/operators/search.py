@@ -81,8 +81,10 @@ def score_terms(sig: DataFrame, index: SearchIndex, *, nested: bool, require_all
         .withColumn("c", F.col("qtf") * bm25(F.col("tf"), F.col("dl"), F.col("avgdl"), F.col("df"), F.col("n")))
     )
     extra = [require_all_col] if require_all_col else []
+    # signature terms and postings are unique per (term) and (value, term), so
+    # each row is one distinct matched term of the value
     per_value = hits.groupBy("qkey", "id", "elem", "n_terms", *extra).agg(
-        F.sum("c").alias("s"), F.countDistinct("term").alias("matched")
+        F.sum("c").alias("s"), F.count(F.lit(1)).alias("matched")
     )
     if require_all_col:
         per_value = per_value.where(~F.col(require_all_col) | (F.col("matched") == F.col("n_terms")))

@@ -63,6 +63,13 @@ class _Targets:
         self._lazy = None
         self._done: dict[str, DataFrame] = {}
 
+    def preload(self) -> None:
+        """Write every target not yet written, concurrently."""
+        if self._lazy is None:
+            self._lazy = loaded_targets(self._ctx.spark, self._ctx.source_dir)
+        missing = [t for t in TARGETS if t not in self._done]
+        run_concurrently(*[(lambda t=t: self[t]) for t in missing])
+
     def __getitem__(self, target: str) -> DataFrame:
         if target not in self._done:
             if self._lazy is None:
@@ -135,8 +142,7 @@ class SearchContext:
     def prepare(self, *indexes: str) -> "SearchContext":
         """Materialize the loaded targets, then the named indexes, the analyzed
         queries and the valid requests concurrently (they are independent)."""
-        for t in TARGETS:
-            self.targets[t]
+        self.targets.preload()
         tasks = [lambda: self.query_terms, lambda: self.valid_requests]
         if "movies" in indexes:
             tasks.append(lambda: self.movie_index)

@@ -80,25 +80,25 @@ class Commit:
 class Store:
     root: str
 
-    def _p(self, *parts: str) -> str:
+    def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
     def new_tag(self, version: int) -> str:
         return f"{version:010d}-{uuid.uuid4().hex[:8]}"
 
     def target_path(self, target: str, tag: str) -> str:
-        return self._p("targets", target, tag)
+        return self.path("targets", target, tag)
 
     def ledger_path(self, tag: str) -> str:
-        return self._p("ledgers", tag)
+        return self.path("ledgers", tag)
 
     def staging_path(self, target: str, tag: str) -> str:
-        return self._p("staging", target, tag)
+        return self.path("staging", target, tag)
 
     # ---------------------------------------------------------------- commits
     def current(self, spark: SparkSession, version: int | None = None) -> Commit | None:
         """The newest committed version (or the given one), or None for an empty store."""
-        path = self._p("commits")
+        path = self.path("commits")
         if not path_exists(spark, path):
             return None
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(path)
@@ -130,7 +130,7 @@ class Store:
             + [ledgers]
             + [sources, feed_state, movie_index, batch, stream_base, dt.datetime.now(dt.timezone.utc)]
         )
-        spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._p("commits"))
+        spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
 
     # ----------------------------------------------------------------- tables
     def ensure_targets(self, spark: SparkSession) -> Commit:
@@ -156,7 +156,7 @@ class Store:
         return spark.read.schema(LEDGER_SCHEMA).parquet(commit.ledgers)
 
     def append_report(self, spark: SparkSession, report: DataFrame) -> None:
-        report.coalesce(1).write.mode("append").parquet(self._p("runs"))
+        report.coalesce(1).write.mode("append").parquet(self.path("runs"))
 
     def reports(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(REPORT_SCHEMA).parquet(self._p("runs"))
+        return spark.read.schema(REPORT_SCHEMA).parquet(self.path("runs"))

@@ -28,7 +28,7 @@ class PassStopped(RuntimeError):
     """Raised by a pass told to stop part-way (used to exercise recovery)."""
 
 
-def _restrict_films(cat: Catalog, ids: DataFrame) -> Catalog:
+def restrict_films(cat: Catalog, ids: DataFrame) -> Catalog:
     keys = ids.select(F.col("id").alias("_k"))
     return replace(
         cat,
@@ -38,7 +38,7 @@ def _restrict_films(cat: Catalog, ids: DataFrame) -> Catalog:
     )
 
 
-def _restrict_persons(cat: Catalog, ids: DataFrame) -> Catalog:
+def restrict_persons(cat: Catalog, ids: DataFrame) -> Catalog:
     keys = ids.select(F.col("id").alias("_k"))
     return replace(
         cat,
@@ -56,12 +56,12 @@ def checked_documents(cat: Catalog, mode: str, lo=None, hi=None) -> dict[str, Da
     elif mode == MATCHED_ROWS:
         movies = nesting.build_film_documents_matched_rows(cat, lo)
         own = cat.person.where(nesting.changed(F.col("modified"), lo)).select("id")
-        person_cat = _restrict_persons(cat, own)
+        person_cat = restrict_persons(cat, own)
         genres = nesting.build_genre_documents(cat.genre, lo)
     else:
-        film_cat = _restrict_films(cat, changes.affected_films(cat, lo, hi))
+        film_cat = restrict_films(cat, changes.affected_films(cat, lo, hi))
         movies = nesting.build_film_documents(film_cat)
-        person_cat = _restrict_persons(cat, changes.affected_persons(cat, lo, hi))
+        person_cat = restrict_persons(cat, changes.affected_persons(cat, lo, hi))
         genres = nesting.build_genre_documents(
             cat.genre.where(F.col("modified") <= F.lit(hi)) if hi is not None else cat.genre, lo
         )

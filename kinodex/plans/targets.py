@@ -138,7 +138,7 @@ def upsert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     latest = changes.latest_by_key(read_table(spark, source_dir, "content_changes"))
     touched = changes.feed_affected_films(cat, latest)
     current = snapshot_catalog(spark, source_dir)
-    rebuilt = nesting.build_film_documents(sync._restrict_films(current, touched))
+    rebuilt = nesting.build_film_documents(sync.restrict_films(current, touched))
     accepted = contracts.classify(rebuilt, "movies").where(F.col("status") == "accepted").select(*stored.columns)
     path = fresh_folder(spark, "movies-upserted")
     upsert(stored, accepted).write.parquet(path)
