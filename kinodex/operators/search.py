@@ -214,19 +214,26 @@ def score_fuzzy(sig: DataFrame, expansions: DataFrame, index: SearchIndex) -> Da
     """(qkey, id, score) for fuzzy multi-field signatures (qkey, field, term, qtf, fuzziness).
 
     An expansion contributes its weight times BM25, using the largest df
-    among the expansions of its query term in that field. A field score sums
-    over query terms and expansions; a document keeps its best field score.
+    among the expansions of its query term in that field. The expansion sum
+    per (field, term, fuzziness, document) is computed once, however many
+    signatures share the term; a field score sums term scores (times their
+    count in the query); a document keeps its best field score.
     """
-    exp_df = expansions.join(
+    wanted = sig.select("field", "term", "fuzziness").distinct()
+    exp = wanted.join(expansions, ["field", "term", "fuzziness"]).join(
         index.vocabulary.select("field", F.col("term").alias("expansion"), "df"), ["field", "expansion"]
     )
-    group_df = exp_df.groupBy("field", "term", "fuzziness").agg(F.max("df").alias("df_max"))
-    e = sig.join(expansions, ["field", "term", "fuzziness"]).join(group_df, ["field", "term", "fuzziness"])
+    df_max = exp.groupBy("field", "term", "fuzziness").agg(F.max("df").alias("df_max"))
     stats = index.statistics.select("field", "n", "avgdl")
     post = index.postings.withColumnRenamed("term", "expansion")
-    hits = e.join(stats, "field").join(post, ["field", "expansion"]).withColumn(
-        "c", F.col("qtf") * F.col("weight") * bm25(F.col("tf"), F.col("dl"), F.col("avgdl"), F.col("df_max"), F.col("n"))
+    term_hits = (
+        exp.join(df_max, ["field", "term", "fuzziness"])
+        .join(stats, "field")
+        .join(post, ["field", "expansion"])
+        .withColumn("c", F.col("weight") * bm25(F.col("tf"), F.col("dl"), F.col("avgdl"), F.col("df_max"), F.col("n")))
     )
+    term_scores = term_hits.groupBy("field", "term", "fuzziness", "id").agg(F.sum("c").alias("ts"))
+    hits = sig.join(term_scores, ["field", "term", "fuzziness"]).withColumn("c", F.col("qtf") * F.col("ts"))
     per_field = hits.groupBy("qkey", "id", "field").agg(F.sum("c").alias("s"))
     return per_field.groupBy("qkey", "id").agg(F.max("s").alias("score"))
 

@@ -112,6 +112,56 @@ def test_nested_match(spark, sf0001, world):
     assert got_hits(search.nested_match(spark, sf0001)) == expected_hits(world, "nested", "movies", None, field, True)
 
 
+def _osa(a, b):
+    from kinodex.functions.analyzer import osa_distance
+
+    return osa_distance(a, b)
+
+
+def test_multi_match_fuzzy(spark, sf0001, world):
+    expected = set()
+    vocab = {f: set(c) for f, c in world["df"].items()}
+    for rid, req in world["requests"].items():
+        if req["kind"] != "multi_match" or req["target"] != "movies":
+            continue
+        terms = world["qterms"].get(rid, [])
+        fuzz = req["fuzziness"]
+        fields = sorted({f for f in req["fields"] if "." not in f})
+        per_doc = defaultdict(dict)
+        for field in fields:
+            if field not in world["values"] or not terms:
+                continue
+            n, avgdl = world["stats"][field]
+            field_scores = defaultdict(float)
+            for term, qtf in Counter(terms).items():
+                k = (0 if len(term) <= 2 else 1 if len(term) <= 5 else 2) if fuzz == "AUTO" else (int(fuzz) if fuzz in ("0", "1", "2") else 0)
+                cands = []
+                for v in vocab[field]:
+                    d = _osa(term, v)
+                    if d <= k:
+                        cands.append((1 - d / min(len(term), len(v)), v))
+                cands = sorted(cands, key=lambda x: (-x[0], x[1]))[:50]
+                if not cands:
+                    continue
+                df_max = max(world["df"][field][v] for _, v in cands)
+                weights = dict((v, w) for w, v in cands)
+                for doc_id, _, vterms in world["values"][field]:
+                    tf = Counter(vterms)
+                    s = sum(weights[v] * bm25(tf[v], len(vterms), avgdl, df_max, n) for v in weights if v in tf)
+                    if any(v in tf for v in weights):
+                        field_scores[doc_id] += qtf * s
+            for doc_id, s in field_scores.items():
+                per_doc[doc_id][field] = s
+        scored = {d: max(v.values()) for d, v in per_doc.items()}
+        size = 10 if req["page_size"] is None else req["page_size"]
+        ranked = sorted(scored.items(), key=lambda kv: (-kv[1], kv[0]))
+        if size == 0:
+            expected.add((rid, 0, None, None, len(scored)))
+        for i, (d, sc) in enumerate(ranked[:size]):
+            expected.add((rid, i + 1, d, round(sc, 6), len(scored)))
+    assert got_hits(search.multi_match_fuzzy(spark, sf0001)) == expected
+
+
 def test_tokens_match_python(spark, sf0001):
     movies = [r.asDict(recursive=True) for r in targets.loaded_targets(spark, sf0001)["movies"].collect()]
     expected = set()
