@@ -56,9 +56,15 @@ def apply_conf(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, from ``spark.checkpoint.dir``."""
+    """The shared folder for written tables, from ``spark.checkpoint.dir``.
+
+    In local mode an unset setting gets a fresh local folder; on a cluster
+    the setting must name a folder every executor can reach.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a shared folder (for example on the cluster's file system)")
         root = tempfile.mkdtemp(prefix="kinodex-")
         spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
