@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kinodex.functions.ids import canonical_uuid
 from kinodex.operators.nesting import ROLES, changed, changed_flag
+from kinodex.operators.skew import join_splitting_hot_keys
 from kinodex.sources.tables import Catalog
 
 ENTITY_SOURCES = ("film_work", "person", "genre")
@@ -67,8 +68,9 @@ def affected_films(cat: Catalog, since, until=None) -> DataFrame:
 
     films = cat.film.select("id")
     own = window(cat.film).select("id")
-    via_person = cat.credit.join(
-        window(cat.person).select(F.col("id").alias("pid")), F.col("person_id") == F.col("pid"), "left_semi"
+    via_person = join_splitting_hot_keys(
+        cat.credit.select("film_work_id", "person_id"), window(cat.person).select(F.col("id").alias("pid")),
+        "person_id", "pid", "left_semi",
     ).select(F.col("film_work_id").alias("id"))
     via_genre = cat.genre_link.join(
         window(cat.genre).select(F.col("id").alias("gid")), F.col("genre_id") == F.col("gid"), "left_semi"

@@ -34,13 +34,15 @@ def or_empty(c: Column, element_type) -> Column:
 
 
 def credited_people(credit: DataFrame, person: DataFrame) -> DataFrame:
-    """Credits in a declared role with the person's id and name (NULL, NULL if missing)."""
+    """Credits in a declared role with the person's id and name (NULL, NULL if missing).
+
+    A prolific person's credits are split off the shuffle (see ``operators.skew``).
+    """
+    from kinodex.operators.skew import join_splitting_hot_keys
+
     people = person.select(F.col("id").alias("p_id"), "full_name")
-    return (
-        credit.where(F.col("role").isin(*ROLES))
-        .select("film_work_id", "person_id", "role")
-        .join(people, F.col("person_id") == F.col("p_id"), "left")
-    )
+    credits = credit.where(F.col("role").isin(*ROLES)).select("film_work_id", "person_id", "role")
+    return join_splitting_hot_keys(credits, people, "person_id", "p_id", "left")
 
 
 def people_lists(credited: DataFrame) -> DataFrame:

@@ -91,3 +91,17 @@ def test_fuzzy_expansions_against_all_pairs(spark):
         if osa_distance(q, t) <= allowed(q, f)
     }
     assert got == expected
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from kinodex.operators.skew import hot_keys, join_splitting_hot_keys
+
+    # one made-up key holds a third of the rows
+    big_rows = [(i, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(600)] + [(1000, None), (1001, "missing")]
+    big = spark.createDataFrame(big_rows, "n int, k string")
+    small = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(50)], "sk string, v string")
+    assert hot_keys(big, "k") == ["hot"]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        split = join_splitting_hot_keys(big, small, "k", "sk", how)
+        plain = big.join(small, big["k"] == small["sk"], how)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect())), how
