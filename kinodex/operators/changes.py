@@ -70,7 +70,7 @@ def affected_films(cat: Catalog, since, until=None) -> DataFrame:
     own = window(cat.film).select("id")
     via_person = join_splitting_hot_keys(
         cat.credit.select("film_work_id", "person_id"), window(cat.person).select(F.col("id").alias("pid")),
-        "person_id", "pid", "left_semi",
+        "person_id", "pid", "left_semi", hot=cat.hot_person_ids(),
     ).select(F.col("film_work_id").alias("id"))
     via_genre = cat.genre_link.join(
         window(cat.genre).select(F.col("id").alias("gid")), F.col("genre_id") == F.col("gid"), "left_semi"

@@ -33,7 +33,7 @@ def or_empty(c: Column, element_type) -> Column:
     return F.coalesce(c, F.array().cast(f"array<{element_type.simpleString()}>"))
 
 
-def credited_people(credit: DataFrame, person: DataFrame) -> DataFrame:
+def credited_people(credit: DataFrame, person: DataFrame, hot: list | None = None) -> DataFrame:
     """Credits in a declared role with the person's id and name (NULL, NULL if missing).
 
     A prolific person's credits are split off the shuffle (see ``operators.skew``).
@@ -42,7 +42,7 @@ def credited_people(credit: DataFrame, person: DataFrame) -> DataFrame:
 
     people = person.select(F.col("id").alias("p_id"), "full_name")
     credits = credit.where(F.col("role").isin(*ROLES)).select("film_work_id", "person_id", "role")
-    return join_splitting_hot_keys(credits, people, "person_id", "p_id", "left")
+    return join_splitting_hot_keys(credits, people, "person_id", "p_id", "left", hot=hot)
 
 
 def people_lists(credited: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def assemble_film_documents(film: DataFrame, people: DataFrame, genres: DataFram
 
 def build_film_documents(cat: Catalog) -> DataFrame:
     """One document per film row, before validation."""
-    people = people_lists(credited_people(cat.credit, cat.person))
+    people = people_lists(credited_people(cat.credit, cat.person, cat.hot_person_ids()))
     genres = genre_lists(cat.genre_link, cat.genre)
     return assemble_film_documents(cat.film, people, genres)
 

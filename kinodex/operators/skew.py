@@ -15,22 +15,32 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, max_hot: int = 32) -> list:
-    """Keys holding more than 1/max_hot of the rows of ``df`` (at most max_hot)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.desc("_n")).limit(max_hot).collect()
-    total = df.count()
-    return [r[key] for r in top if r["_n"] * max_hot > total]
+    """Keys holding more than 1/max_hot of the rows of ``df`` (at most max_hot).
+
+    One job: the top keys by count and the total share the counting stage.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = counts.where(F.col(key).isNotNull()).orderBy(F.desc("_n")).limit(max_hot).select(
+        F.lit("top").alias("_kind"), F.col(key).cast("string").alias("_key"), "_n"
+    )
+    total = counts.agg(F.sum("_n").alias("_n")).select(F.lit("total").alias("_kind"), F.lit(None).cast("string").alias("_key"), "_n")
+    rows = top.unionByName(total).collect()
+    n = next((r["_n"] for r in rows if r["_kind"] == "total"), 0) or 0
+    return [r["_key"] for r in rows if r["_kind"] == "top" and r["_n"] * max_hot > n]
 
 
 def join_splitting_hot_keys(
-    big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner", max_hot: int = 32
+    big: DataFrame, small: DataFrame, big_key: str, small_key: str, how: str = "inner",
+    max_hot: int = 32, hot: list | None = None,
 ) -> DataFrame:
     """``big.join(small, big[big_key] == small[small_key], how)`` with hot keys split off.
 
     ``how`` is inner, left, left_semi or left_anti (the big side is kept).
+    ``hot`` may pass keys found earlier (for example on the unfiltered
+    table); any list gives the same result.
     """
     cond = F.col(big_key) == F.col(small_key)
-    hot = hot_keys(big, big_key, max_hot)
+    hot = hot if hot is not None else hot_keys(big, big_key, max_hot)
     if not hot:
         return big.join(small, cond, how)
     is_hot = F.coalesce(F.col(big_key).isin(hot), F.lit(False))

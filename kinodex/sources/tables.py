@@ -10,7 +10,7 @@ projection.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +84,16 @@ class Catalog:
     genre: DataFrame
     credit: DataFrame  # person_film_work
     genre_link: DataFrame  # genre_film_work
+    _cache: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def hot_person_ids(self) -> list:
+        """Persons holding a large share of all credits (computed once, shared by
+        restricted copies of this catalog)."""
+        if "hot_persons" not in self._cache:
+            from kinodex.operators.skew import hot_keys
+
+            self._cache["hot_persons"] = hot_keys(self.credit.select("person_id"), "person_id")
+        return self._cache["hot_persons"]
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
