@@ -69,7 +69,7 @@ class Commit:
     watermark: dt.datetime | None
     targets: dict[str, str]
     ledgers: str
-    sources: str | None = None  # folder of the five source tables, for streamed syncs
+    sources: str | None = None  # JSON map of source table → path, for streamed syncs
     feed_state: str | None = None  # latest applied version per changed row
     movie_index: str | None = None  # folder of the maintained movies index
     batch: int | None = None  # last streamed micro-batch folded into this version

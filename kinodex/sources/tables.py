@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kinodex.sources.schemas import DECLARED
+from kinodex.sources.schemas import DECLARED, SOURCE_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -106,12 +106,20 @@ class Catalog:
 
 
 def read_catalog(spark: SparkSession, root: str) -> Catalog:
+    return read_catalog_paths(spark, {name: table_path(root, name) for name in SOURCE_TABLES})
+
+
+def read_catalog_paths(spark: SparkSession, paths: dict[str, str]) -> Catalog:
+    """The five tables, each from its own path (table versions may differ in folder)."""
+    def read(name):
+        return conform(spark.read.parquet(paths[name]), name, DECLARED[name])
+
     return Catalog(
-        film=read_table(spark, root, "film_work"),
-        person=read_table(spark, root, "person"),
-        genre=read_table(spark, root, "genre"),
-        credit=read_table(spark, root, "person_film_work"),
-        genre_link=read_table(spark, root, "genre_film_work"),
+        film=read("film_work"),
+        person=read("person"),
+        genre=read("genre"),
+        credit=read("person_film_work"),
+        genre_link=read("genre_film_work"),
     )
 
 
