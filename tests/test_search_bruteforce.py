@@ -162,6 +162,44 @@ def test_multi_match_fuzzy(spark, sf0001, world):
     assert got_hits(search.multi_match_fuzzy(spark, sf0001)) == expected
 
 
+def test_search_all(spark, sf0001, world):
+    fields = ("title", "description", "actors_names", "writers_names", "directors_names")
+    movies = targets.loaded_targets(spark, sf0001)["movies"].select("id", "title").collect()
+    by_id = {r["id"] for r in movies}
+    by_title = defaultdict(list)
+    for r in movies:
+        by_title[r["title"]].append(r["id"])
+    per_field_tf = {f: {(d, e): (Counter(v), len(v)) for d, e, v in world["values"].get(f, [])} for f in fields}
+    expected = set()
+    for rid, req in world["requests"].items():
+        if req["kind"] != "query_string" or req["target"] != "movies":
+            continue
+        scores = defaultdict(float)
+        for term in world["qterms"].get(rid, []):
+            best = {}
+            for f in fields:
+                if f not in world["stats"] or term not in world["df"][f]:
+                    continue
+                n, avgdl = world["stats"][f]
+                for (doc_id, _), (tf, dl) in per_field_tf[f].items():
+                    if term in tf:
+                        c = bm25(tf[term], dl, avgdl, world["df"][f][term], n)
+                        best[doc_id] = max(best.get(doc_id, 0.0), c)
+            for doc_id, c in best.items():
+                scores[doc_id] += c
+        for word in (req["query"] or "").split():
+            hits = ([word] if word in by_id else []) + by_title.get(word, [])
+            for doc_id in hits:
+                scores[doc_id] += 1.0
+        size = 10 if req["page_size"] is None else req["page_size"]
+        ranked = sorted(scores.items(), key=lambda kv: (-kv[1], kv[0]))
+        if size == 0:
+            expected.add((rid, 0, None, None, len(scores)))
+        for i, (d, sc) in enumerate(ranked[:size]):
+            expected.add((rid, i + 1, d, round(sc, 6), len(scores)))
+    assert got_hits(search.search_all(spark, sf0001)) == expected
+
+
 def test_tokens_match_python(spark, sf0001):
     movies = [r.asDict(recursive=True) for r in targets.loaded_targets(spark, sf0001)["movies"].collect()]
     expected = set()
