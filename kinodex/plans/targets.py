@@ -121,7 +121,7 @@ def _differing(stored: DataFrame, fresh: DataFrame, fields) -> DataFrame:
 
 
 def target_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Films whose stored document (after a reference-parity pass) differs from a fresh build."""
+    """Films whose stored document (after a matched-rows pass) differs from a fresh build."""
     store, current, _ = _loaded_then_synced(spark, source_dir, sync.MATCHED_ROWS)
     stored = sync.current_target(spark, store, "movies")
     fresh = accepted_targets(current)["movies"]
