@@ -42,6 +42,11 @@ def bm25(tf: Column, dl: Column, avgdl: Column, df: Column, n: Column) -> Column
     return idf(df, n) * tf * F.lit(K1 + 1.0) / (tf + norm)
 
 
+def signature_key(text: Column) -> Column:
+    """A 128-bit key of a signature text: two 64-bit hashes of differently prefixed text."""
+    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.concat(F.lit("\u0002"), text)).alias("h2"))
+
+
 def term_signatures(requests: DataFrame, terms: DataFrame, key_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Reduce requests to signatures.
 
@@ -58,7 +63,7 @@ def term_signatures(requests: DataFrame, terms: DataFrame, key_cols: list[str])
     )
     opts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key_cols]
     keyed = requests.join(per_request, "request_id", "inner").withColumn(
-        "qkey", F.sha2(F.concat_ws("\u0001", *opts, F.col("_terms")), 256)
+        "qkey", signature_key(F.concat_ws("\u0001", *opts, F.col("_terms")))
     )
     representative = keyed.dropDuplicates(["qkey"]).select("qkey", "request_id", *key_cols, "n_terms")
     sig = representative.join(counted, "request_id").select("qkey", *key_cols, "n_terms", "term", "qtf")

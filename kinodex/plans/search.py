@@ -233,7 +233,7 @@ def person_name_hits(ctx: SearchContext) -> DataFrame:
 
 def search_all_hits(ctx: SearchContext) -> DataFrame:
     """Free text over the top-level text fields, plus exact id or title words."""
-    reqs = ctx.of("query_string", "movies").withColumn("qkey", F.sha2(F.col("query"), 256))
+    reqs = ctx.of("query_string", "movies").withColumn("qkey", S.signature_key(F.col("query")))
     keys = reqs.select("request_id", "qkey")
     counted = ctx.query_terms.join(reqs.select("request_id", "qkey"), "request_id").groupBy("request_id", "qkey", "term").agg(
         F.count(F.lit(1)).alias("qtf")

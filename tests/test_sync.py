@@ -31,8 +31,18 @@ def test_replay_after_stop_equals_one_pass(spark, sf0001):
     sync.run_pass(spark, store, current, sync.INCREMENTAL)
     expected = spark_rows(sync.current_target(spark, store, "movies"))
     expected_ledgers = spark_rows(sync.current_ledgers(spark, store))
+    expected_watermark = store.current(spark).watermark
     for stop in ("targets", "ledgers"):
         assert spark_rows(targets.sync_resume_after_failure(spark, sf0001, stop_after=stop)) == expected
+        replayed = targets.new_store(spark)
+        sync.run_pass(spark, replayed, read_catalog(spark, sf0001), sync.FULL)
+        try:
+            sync.run_pass(spark, replayed, current, sync.INCREMENTAL, stop_after=stop)
+        except sync.PassStopped:
+            pass
+        sync.run_pass(spark, replayed, current, sync.INCREMENTAL)
+        assert spark_rows(sync.current_ledgers(spark, replayed)) == expected_ledgers
+        assert replayed.current(spark).watermark == expected_watermark
 
 
 def test_stopped_pass_leaves_previous_version(spark, sf0001):
