@@ -105,3 +105,20 @@ def test_hot_key_join_equals_plain_join(spark):
         split = join_splitting_hot_keys(big, small, "k", "sk", how)
         plain = big.join(small, big["k"] == small["sk"], how)
         assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect())), how
+
+
+def test_checked_read_names_table_and_column(spark, tmp_path):
+    import pytest
+
+    from kinodex.sources.tables import SchemaMismatch, read_table
+
+    # a made-up genre table that lacks the description column
+    spark.createDataFrame([("g", "Drama")], "id string, name string").write.parquet(str(tmp_path / "genre.parquet"))
+    with pytest.raises(SchemaMismatch, match="genre.description"):
+        read_table(spark, str(tmp_path), "genre")
+    # a made-up person table whose modified column holds text
+    spark.createDataFrame([("p", "A", "x", "y")], "id string, full_name string, created string, modified string").write.parquet(
+        str(tmp_path / "person.parquet")
+    )
+    with pytest.raises(SchemaMismatch, match="person.created"):
+        read_table(spark, str(tmp_path), "person")

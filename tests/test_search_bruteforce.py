@@ -223,3 +223,23 @@ def test_nested_field_kinds_are_declared():
     assert {f.name for f in MOVIE_FIELDS if f.kind == NESTED} == {
         "genres.name", "actors.full_name", "writers.full_name", "directors.full_name"
     }
+
+
+def test_person_nested_search(spark, sf0001, world):
+    persons = [r.asDict(recursive=True) for r in targets.loaded_targets(spark, sf0001)["persons"].collect()]
+    values = defaultdict(list)
+    for doc in persons:
+        for role in ("actor", "writer", "director"):
+            for i, film in enumerate(doc["films"][role]):
+                terms = analyze(film["title"])
+                if terms:
+                    values[f"films.{role}.title"].append((doc["id"], i, terms))
+    stats = {f: (len(v), sum(len(x[2]) for x in v) / len(v)) for f, v in values.items()}
+    dfs = {f: Counter(t for x in v for t in set(x[2])) for f, v in values.items()}
+    person_world = dict(world, values=values, stats=stats, df=dfs)
+
+    def field(req):
+        return f"{req['path']}.title" if req["path"] in ("films.actor", "films.writer", "films.director") else None
+
+    expected = expected_hits(person_world, "nested", "persons", None, field, True)
+    assert got_hits(search.person_nested_search(spark, sf0001)) == expected
