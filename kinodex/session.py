@@ -114,6 +114,8 @@ def run_concurrently(*tasks):
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    if not tasks:
+        return []
     if len(tasks) == 1:
         return [tasks[0]()]
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
