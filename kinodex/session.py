@@ -2,15 +2,16 @@
 
 Jobs that write (targets, ledgers, staged tables) put their output under the
 folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is
-absent, as in local tests, a folder is created and recorded in the session.
+absent, as in local tests, a folder is created and remembered by the context.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -46,28 +47,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kinod
     return spark
 
 
-def apply_conf(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs need to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            pass
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, from ``spark.checkpoint.dir``.
 
     In local mode an unset setting gets a fresh local folder; on a cluster
     the setting must name a folder every executor can reach.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local(\[|$)", sc.master):
             raise ValueError(f"set {CHECKPOINT_KEY} to a shared folder (for example on the cluster's file system)")
-        root = tempfile.mkdtemp(prefix="kinodex-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+        # the setting is fixed once a session runs; the context remembers the folder instead
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kinodex-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -79,6 +72,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write a table into the shared work folder and read it back.
+
+    This cuts the lineage: later jobs and retries after a lost executor read
+    the stored rows instead of computing them again.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (once per application).
 
