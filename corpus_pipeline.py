@@ -15,16 +15,16 @@ from kinodex.session import staged
 
 
 def keep_first(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that their class names by ``doc_id = keep_id``.
+    """``docs`` without the rows whose class ``(doc_id, keep_id)`` names another document.
 
     Of repeated rows with one doc_id, one stays. Documents without an id cannot be
     told apart, so all of them stay.
     """
-    kept = classes.where("doc_id = keep_id").groupBy("doc_id").agg(F.count("*").alias("times"))
-    marked = staged(kept, "kept")
-    once = docs.join(marked.where("times = 1"), "doc_id", "left_semi")
-    more = docs.join(marked.where("times > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.union(more).union(docs.where("doc_id is null"))
+    ids = classes.where("doc_id is not null").groupBy("doc_id").agg((F.col("doc_id") != F.min("keep_id")).alias("gone"), F.count("*").alias("times"))
+    marked = staged(ids.where("gone or times > 1"), "dropped")
+    kept = docs.join(marked, "doc_id", "left_anti")
+    again = marked.where("not gone")
+    return kept if again.isEmpty() else kept.union(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
