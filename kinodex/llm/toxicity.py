@@ -52,10 +52,10 @@ class FactorizationMachine:
 
 def choose_buckets(texts: list[np.ndarray], toxic: np.ndarray, count: int) -> np.ndarray:
     """The buckets most associated with a label, by chi-squared (3 texts and a value of 10 at least)."""
-    rows = np.repeat(toxic, [len(t) for t in texts])
-    flat = np.concatenate(texts) if texts else np.empty(0, np.int64)
-    held = np.bincount(flat, minlength=BUCKETS).astype(float)
-    bad = np.bincount(flat[rows], minlength=BUCKETS)
+    held, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for text, label in zip(texts, toxic):
+        held[text] += 1
+        bad[text] += label
     n, p = len(texts), toxic.mean()
     spread = held * p * (1 - p) * (1 - held / n)
     value = np.where((held >= 3) & (spread > 0), (bad - held * p) ** 2 / np.maximum(spread, 1e-9), 0)
@@ -106,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Factoriza
         return pd.Series([np.array(sorted({b for w in set(WORD.findall((t or "").lower())) for b in term_buckets(w)}), np.int32) for t in texts])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(held("text").alias("held"), "toxic").toPandas()
-    return fit([np.asarray(h, np.int64) for h in rows.held], rows.toxic.to_numpy(bool))
+    return fit(list(rows.held), rows.toxic.to_numpy(bool))
 
 
 def scorer(model: FactorizationMachine) -> Callable[[Column], Column]:
