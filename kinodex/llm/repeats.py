@@ -221,7 +221,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     later = staged(joined.where("key <> first").select("key").distinct(), "later")
     single = docs.select(F.coalesce("doc_id", F.xxhash64(data)).cast("long").alias("key"), data.alias("text")).join(later, "key", "left_anti")
     found = repeated_passages(single, window)
-    removed = staged(found.select("key", F.size("spans").cast("long").alias("runs"), F.octet_length("kept").cast("long").alias("left"), F.sha2("kept", 256).alias("kept")), "removed")
+    removed = staged(found.select("key", F.size("spans").cast("long").alias("runs"), F.octet_length("kept").cast("long").alias("left"), F.sha2("kept", 256).alias("kept")).dropDuplicates(["key"]), "removed")
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= window)
     return joined.join(removed, "key", "left").select(
         "doc_id",
