@@ -106,7 +106,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Factoriza
         return pd.Series([np.array(sorted({b for w in set(WORD.findall((t or "").lower())) for b in term_buckets(w)}), np.int32) for t in texts])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(held("text").alias("held"), "toxic").toPandas()
-    return fit(list(rows.held), rows.toxic.to_numpy(bool))
+    return fit([np.asarray(h, np.int32) for h in rows.held], rows.toxic.to_numpy(bool))
 
 
 def scorer(model: FactorizationMachine) -> Callable[[Column], Column]:
