@@ -101,12 +101,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Factoriza
     fraction = min(1.0, sample / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(fraction * (1 << 20)))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def held(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(sorted({b for w in set(WORD.findall((t or "").lower())) for b in term_buckets(w)}), np.int32) for t in texts])
+        terms = ({b for w in set(WORD.findall((t or "").lower())) for b in term_buckets(w)} for t in texts)
+        return pd.Series([np.array(sorted(t), "<i4").tobytes() for t in terms], dtype=object)
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(held("text").alias("held"), "toxic").toPandas()
-    return fit([np.asarray(h, np.int32) for h in rows.held], rows.toxic.to_numpy(bool))
+    return fit([np.frombuffer(h, "<i4") for h in rows.held], rows.toxic.to_numpy(bool))
 
 
 def scorer(model: FactorizationMachine) -> Callable[[Column], Column]:
