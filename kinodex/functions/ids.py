@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+CANONICAL_UUID = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 
 def is_canonical_uuid(c: Column) -> Column:
@@ -22,10 +22,10 @@ def canonical_uuid(c: Column) -> Column:
     """
     s = F.lower(c)
     s = F.regexp_replace(s, r"^urn:uuid:", "")
-    s = F.regexp_replace(s, r"(?s)^\{(.*)\}$", "$1")
+    s = F.regexp_replace(s, r"(?s)^\{(.*)\}\z", "$1")
     hexes = F.replace(s, F.lit("-"), F.lit(""))
     return F.when(
-        hexes.rlike("^[0-9a-f]{32}$"),
+        hexes.rlike(r"^[0-9a-f]{32}\z"),
         F.concat_ws(
             "-",
             F.substring(hexes, 1, 8),

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = (
     r"[\p{L}\p{M}\p{N}_]++(?:(?:(?<=\p{L})['’.:](?=\p{L})|(?<=\p{N})['’.,;](?=\p{N}))[\p{L}\p{M}\p{N}_]++)*+"
 )
-TOKEN_PATTERN_RE2 = r"(?:\p{L}(?:['’.:]\p{L})*|\p{N}(?:['’.,;]\p{N})*|[\p{M}_])+"
 
 # English stop words of the analyzer, in alphabetical order.
 ENGLISH_STOP_WORDS = (

@@ -223,7 +223,8 @@ def apply_changes(cat: Catalog, latest: DataFrame) -> Catalog:
 
     Entity images replace the stored row unless the stored row is newer (a
     NULL stored time counts as older); columns the feed lacks keep their
-    stored values. Link inserts add rows, link deletes remove them.
+    stored values. Link inserts add rows, link deletes remove them; other link
+    events change nothing.
     """
     def merge_entity(stored: DataFrame, source: str, image_cols: list[str]) -> DataFrame:
         img = latest.where((F.col("source") == source) & F.col("op").isin("insert", "update")).select(
@@ -247,7 +248,7 @@ def apply_changes(cat: Catalog, latest: DataFrame) -> Catalog:
     links = canonical_links(latest)
 
     def merge_links(stored: DataFrame, source: str, ref: str, extra: list[str]) -> DataFrame:
-        events = links.where(F.col("source") == source)
+        events = links.where((F.col("source") == source) & F.col("op").isin("insert", "delete"))
         kept = stored.join(events.select(F.col("id").alias("_id")), F.col("id") == F.col("_id"), "left_anti")
         inserts = events.where(F.col("op") == "insert").select(
             "id", "film_work_id", ref, *extra, F.col("modified").alias("created")

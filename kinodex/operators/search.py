@@ -98,8 +98,27 @@ def score_terms(sig: DataFrame, index: SearchIndex, *, nested: bool, require_all
     return per_value.groupBy("qkey", "id").agg(F.sum("s").alias("score"))
 
 
-def rank_hits(scored: DataFrame, request_keys: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, rank, id, score, total) from signature hits.
+def page_length(requests: DataFrame) -> int:
+    """Hits of the longest page that any request asks for, at least 1."""
+    longest = requests.agg(F.max(F.coalesce(F.col("page_size"), F.lit(DEFAULT_PAGE)))).first()[0]
+    return max(1, longest or 1)
+
+
+def bucket_best(scored: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` best hits of each query in each bucket of documents, with the bucket's number of hits.
+
+    Only these leave a bucket, however many documents a query matches.
+    """
+    bucket = Window.partitionBy("qkey", "bucket")
+    return (
+        scored.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(TOPK_BUCKETS)).cast("int"))
+        .withColumns({"place": F.row_number().over(bucket.orderBy(F.desc("score"), F.asc("id"))), "hits": F.count(F.lit(1)).over(bucket)})
+        .where(F.col("place") <= keep)
+    )
+
+
+def rank_hits(best: DataFrame, request_keys: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, rank, id, score, total) from the best hits per signature and bucket.
 
     Per signature: total = number of hits; the best hits by score desc, id
     asc, as many as its largest page. Each request keeps its own page;
@@ -108,12 +127,10 @@ def rank_hits(scored: DataFrame, request_keys: DataFrame, requests: DataFrame) -
     pages = requests.select("request_id", F.coalesce(F.col("page_size"), F.lit(DEFAULT_PAGE)).alias("size"))
     want = request_keys.join(pages, "request_id")
     k = want.groupBy("qkey").agg(F.max("size").alias("k"))
-    totals = scored.groupBy("qkey").agg(F.count(F.lit(1)).alias("total"))
+    totals = best.where(F.col("place") == 1).groupBy("qkey").agg(F.sum("hits").alias("total"))
 
     order = [F.desc("score"), F.asc("id")]
-    bucketed = scored.join(k, "qkey").withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(TOPK_BUCKETS)))
-    first = bucketed.withColumn("_r", F.row_number().over(Window.partitionBy("qkey", "_b").orderBy(*order)))
-    first = first.where(F.col("_r") <= F.col("k"))
+    first = best.join(k, "qkey").where(F.col("place") <= F.col("k"))
     top = first.withColumn("rank", F.row_number().over(Window.partitionBy("qkey").orderBy(*order)))
     top = top.where(F.col("rank") <= F.col("k")).select("qkey", "rank", "id", "score")
 

@@ -25,11 +25,6 @@ def merge_first_wins(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFra
     return old.unionByName(fresh.select(*old.columns))
 
 
-def merge_sets(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Union of two id sets; entries are never removed."""
-    return old.unionByName(new.select(*old.columns)).distinct()
-
-
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The row with the greatest ``order`` values per key (last write wins)."""
     others = [c for c in df.columns if c not in key and c not in order]

@@ -43,7 +43,7 @@ FACET_SIZE = 100
 def request_rejects(requests: DataFrame) -> DataFrame:
     """Requests no search contract can answer: (request_id, reasons)."""
     r = idx.distinct_requests(requests)
-    blank = F.coalesce(F.trim(F.col("query")) == "", F.lit(True))
+    blank = F.coalesce(~F.col("query").rlike(r"(?U)\S"), F.lit(True))
     rules = [
         ("fuzziness", F.col("fuzziness").isNotNull() & ~F.col("fuzziness").isin(*FUZZINESS)),
         ("kind", ~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))),
@@ -107,6 +107,10 @@ class SearchContext:
         run_concurrently(*[(lambda df=df, p=p: df.write.parquet(p)) for (_, df), p in zip(named, paths)])
         return [self.spark.read.schema(df.schema).parquet(p) for (_, df), p in zip(named, paths)]
 
+    def best_hits(self, scored: DataFrame, reqs: DataFrame) -> DataFrame:
+        """What can appear on a page of ``reqs``, written; other hits are only counted."""
+        return self.stage(("best", S.bucket_best(scored, S.page_length(reqs))))[0]
+
     @cached_property
     def targets(self) -> "_Targets":
         return _Targets(self)
@@ -162,13 +166,13 @@ def _match(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex, *, nested:
     terms = ctx.query_terms.join(reqs.select("request_id"), "request_id", "left_semi")
     keys, sig = S.term_signatures(reqs.select("request_id", "field", "operator"), terms, ["field", "operator"])
     keys, sig = ctx.stage(("keys", keys), ("signatures", sig.withColumn("_all", F.col("operator") == "and")))
-    scored = ctx.stage(("scored", S.score_terms(sig, index, nested=nested, require_all_col="_all")))[0]
+    scored = ctx.best_hits(S.score_terms(sig, index, nested=nested, require_all_col="_all"), reqs)
     return S.rank_hits(scored, keys, reqs)
 
 
 def movie_match_requests(ctx: SearchContext, operator: str) -> DataFrame:
     reqs = ctx.of("match", "movies").where(F.col("operator") == operator)
-    field = F.col("fields")[0]
+    field = F.get("fields", F.lit(0))
     return reqs.withColumn("field", F.when(field.isin(*MOVIE_MATCH_FIELDS), field).otherwise(F.lit("\u0000unmapped")))
 
 
@@ -216,7 +220,7 @@ def _multi(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex) -> DataFra
     sig = sig.withColumn("field", F.explode(F.split(F.col("_fields"), ","))).where(F.col("field") != "")
     keys, sig = ctx.stage(("keys", keys), ("signatures", sig))
     expansions = ctx.stage(("expansions", S.fuzzy_expansions(sig.select("field", "term", "fuzziness"), index.vocabulary)))[0]
-    scored = ctx.stage(("scored", S.score_fuzzy(sig, expansions, index)))[0]
+    scored = ctx.best_hits(S.score_fuzzy(sig, expansions, index), reqs)
     return S.rank_hits(scored, keys, reqs)
 
 
@@ -225,7 +229,7 @@ def multi_match_hits(ctx: SearchContext) -> DataFrame:
 
 
 def person_name_hits(ctx: SearchContext) -> DataFrame:
-    on_name = F.col("fields")[0] == "full_name"
+    on_name = F.get("fields", F.lit(0)) == "full_name"
     match = ctx.of("match", "persons").where(on_name).withColumn("field", F.lit("full_name"))
     multi = ctx.of("multi_match", "persons").where(on_name).withColumn("fields", F.array(F.lit("full_name")))
     return _match(ctx, match, ctx.person_index, nested=False).unionByName(_multi(ctx, multi, ctx.person_index))
@@ -248,8 +252,8 @@ def search_all_hits(ctx: SearchContext) -> DataFrame:
     by_title = words.join(movies.select("id", F.col("title").alias("word")), "word")
     exact = by_id.unionByName(by_title).groupBy("qkey", "id").agg(F.count(F.lit(1)).cast("double").alias("score"))
     scored = text.unionByName(exact).groupBy("qkey", "id").agg(F.sum("score").alias("score"))
-    keys, scored = ctx.stage(("keys", keys), ("scored", scored))
-    return S.rank_hits(scored, keys, reqs)
+    keys = ctx.stage(("keys", keys))[0]
+    return S.rank_hits(ctx.best_hits(scored, reqs), keys, reqs)
 
 
 # ------------------------------------------------------------- exact kinds
@@ -261,7 +265,7 @@ def term_matches(ctx: SearchContext) -> DataFrame:
     """(request_id, id) for exact-value lookups; the query is compared as is."""
     out = None
     for target, field, column in TERM_FIELDS:
-        reqs = ctx.of("term", target).where(F.col("fields")[0] == field).select("request_id", F.col("query").alias("_v"))
+        reqs = ctx.of("term", target).where(F.get("fields", F.lit(0)) == field).select("request_id", F.col("query").alias("_v"))
         docs = ctx.targets[target].select("id", F.col(column).alias("_v"))
         part = reqs.join(docs, "_v").select("request_id", "id")
         out = part if out is None else out.unionByName(part)
@@ -269,20 +273,27 @@ def term_matches(ctx: SearchContext) -> DataFrame:
 
 
 def term_hits(ctx: SearchContext) -> DataFrame:
-    reqs = ctx.valid_requests.where(F.col("kind") == "term")
-    keys = reqs.select("request_id", F.col("request_id").cast("string").alias("qkey"))
-    scored = term_matches(ctx).select(F.col("request_id").cast("string").alias("qkey"), "id", F.lit(1.0).alias("score"))
-    return S.rank_hits(scored, keys, reqs)
+    """Every match of a lookup, numbered by id; lookups have no pages."""
+    one = Window.partitionBy("request_id")
+    return term_matches(ctx).select(
+        "request_id", F.row_number().over(one.orderBy("id")).cast("int").alias("rank"), "id",
+        F.lit(1.0).alias("score"), F.count(F.lit(1)).over(one).alias("total"),
+    )
 
 
 def match_all_hits(ctx: SearchContext) -> DataFrame:
-    reqs = ctx.valid_requests.where(F.col("kind") == "match_all")
-    keys = reqs.select("request_id", F.col("target").alias("qkey"))
-    scored = None
+    """Every document of the target, numbered by id. Each target is numbered once, not per request."""
+    out = None
     for t in TARGETS:
-        part = ctx.targets[t].select(F.lit(t).alias("qkey"), "id", F.lit(1.0).alias("score"))
-        scored = part if scored is None else scored.unionByName(part)
-    return S.rank_hits(scored, keys, reqs)
+        docs = ctx.targets[t].select("id")
+        ranked = global_rank(ctx.spark, docs, [F.asc("id")], f"{ctx.folder}/all-{t}-{uuid.uuid4().hex[:8]}")
+        part = (
+            ctx.of("match_all", t).select("request_id", "target")
+            .join(ranked.withColumns({"target": F.lit(t), "total": F.lit(docs.count()).cast("bigint")}), "target")
+            .select("request_id", F.col("rank").cast("int").alias("rank"), "id", F.lit(1.0).alias("score"), "total")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def global_rank(spark: SparkSession, docs: DataFrame, order, folder: str) -> DataFrame:
@@ -332,7 +343,7 @@ def facet_hits(ctx: SearchContext) -> DataFrame:
 
     The facet has at most ``FACET_SIZE`` rows, so it is broadcast to the requests.
     """
-    reqs = ctx.of("terms_facet", "movies").where(F.col("fields")[0] == "genres.name")
+    reqs = ctx.of("terms_facet", "movies").where(F.get("fields", F.lit(0)) == "genres.name")
     facet = genre_facet_rows(ctx.targets["movies"])
     sized = facet.withColumn("total", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))).withColumn("_k", F.lit(1))
     return reqs.select("request_id", F.lit(1).alias("_k")).join(F.broadcast(sized), "_k").select(
@@ -371,7 +382,7 @@ def covered_hits(ctx: SearchContext) -> DataFrame:
 def covered_requests(ctx: SearchContext) -> DataFrame:
     """Valid requests whose kind and target (and field or path) a contract answers."""
     v = ctx.valid_requests
-    f0 = F.col("fields")[0]
+    f0 = F.get("fields", F.lit(0))
     k, t = F.col("kind"), F.col("target")
     cond = (
         ((k == "match") & (t == "movies"))
@@ -389,8 +400,12 @@ def covered_requests(ctx: SearchContext) -> DataFrame:
 
 
 def batch_hits(ctx: SearchContext) -> DataFrame:
-    """Ranked hits of every logged request; uncovered requests get one empty row."""
-    uncovered = ctx.requests.join(covered_requests(ctx), "request_id", "left_anti")
+    """Ranked hits of every logged request; uncovered requests get one empty row.
+
+    A sorted page with an unknown order is covered, and empty.
+    """
+    listings = F.coalesce((F.col("kind") == "sorted_page") & (F.col("target") == "movies"), F.lit(False))
+    uncovered = ctx.requests.where(~listings).join(covered_requests(ctx), "request_id", "left_anti")
     return covered_hits(ctx).unionByName(S.no_hit_rows(uncovered)).select(*S.HIT_COLUMNS)
 
 

@@ -42,8 +42,8 @@ COMMIT_SCHEMA = T.StructType(
     + [T.StructField("ledgers", T.StringType())]
     + [
         T.StructField("sources", T.StringType()),
-        T.StructField("feed_state", T.StringType()),
         T.StructField("movie_index", T.StringType()),
+        T.StructField("stream", T.StringType()),
         T.StructField("batch", T.LongType()),
         T.StructField("stream_base", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
@@ -54,6 +54,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()), T.StructField("target", T.StringType()),
     T.StructField("loaded", T.LongType()), T.StructField("rejected", T.LongType()),
     T.StructField("refused", T.LongType()), T.StructField("accepted_total", T.LongType()),
+    T.StructField("validate_seconds", T.DoubleType()), T.StructField("load_seconds", T.DoubleType()),
 ])
 
 
@@ -70,8 +71,8 @@ class Commit:
     targets: dict[str, str]
     ledgers: str
     sources: str | None = None  # JSON map of source table → path, for streamed syncs
-    feed_state: str | None = None  # latest applied version per changed row
     movie_index: str | None = None  # folder of the maintained movies index
+    stream: str | None = None  # the stream that batch belongs to
     batch: int | None = None  # last streamed micro-batch folded into this version
     stream_base: int | None = None  # version the stream started from
 
@@ -114,21 +115,21 @@ class Store:
             targets={t: r[f"target_{t}"] for t in TARGETS},
             ledgers=r["ledgers"],
             sources=r["sources"],
-            feed_state=r["feed_state"],
             movie_index=r["movie_index"],
+            stream=r["stream"],
             batch=r["batch"],
             stream_base=r["stream_base"],
         )
 
     def commit(
         self, spark: SparkSession, version: int, watermark, targets: dict, ledgers: str,
-        *, sources=None, feed_state=None, movie_index=None, batch=None, stream_base=None,
+        *, sources=None, movie_index=None, stream=None, batch=None, stream_base=None,
     ) -> None:
         row = (
             [version, watermark]
             + [targets[t] for t in TARGETS]
             + [ledgers]
-            + [sources, feed_state, movie_index, batch, stream_base, dt.datetime.now(dt.timezone.utc)]
+            + [sources, movie_index, stream, batch, stream_base, dt.datetime.now(dt.timezone.utc)]
         )
         spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
 

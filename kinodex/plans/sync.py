@@ -9,6 +9,8 @@ table, so no step recomputes the joins.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +76,16 @@ def checked_documents(cat: Catalog, mode: str, lo=None, hi=None) -> dict[str, Da
     }
 
 
+def timed_by_target(step: Callable[[str], None]) -> dict[str, float]:
+    """Run a step for every target concurrently; the seconds each took."""
+    def timed(target: str) -> float:
+        start = time.monotonic()
+        step(target)
+        return round(time.monotonic() - start, 2)
+
+    return dict(zip(TARGETS, run_concurrently(*[(lambda t=t: timed(t)) for t in TARGETS])))
+
+
 def run_pass(
     spark: SparkSession,
     store: Store,
@@ -108,9 +120,7 @@ def run_pass(
 
     chosen = documents if documents is not None else checked_documents(cat, mode, lo, hi)
     staged_paths = {t: store.staging_path(t, tag) for t in TARGETS}
-    run_concurrently(*[
-        (lambda t=t: chosen[t].write.partitionBy("status").parquet(staged_paths[t])) for t in TARGETS
-    ])
+    validated = timed_by_target(lambda t: chosen[t].write.partitionBy("status").parquet(staged_paths[t]))
     staged = {t: spark.read.schema(chosen[t].schema).parquet(staged_paths[t]) for t in TARGETS}
 
     new_targets = {t: store.target_path(t, tag) for t in TARGETS}
@@ -125,7 +135,7 @@ def run_pass(
             result = result.join(failed, "id", "left_anti").unionByName(restored)
         result.write.parquet(new_targets[target])
 
-    run_concurrently(*[(lambda t=t: write_target(t)) for t in TARGETS])
+    loaded = timed_by_target(write_target)
     if stop_after == "targets":
         raise PassStopped("stopped after writing the targets")
 
@@ -155,13 +165,19 @@ def run_pass(
         .groupBy("target")
         .agg(F.count(F.lit(1)).alias("accepted_total"))
     )
-    names = spark.createDataFrame([(t,) for t in TARGETS], "target string")
+    names = spark.createDataFrame(
+        [(t, validated[t], loaded[t]) for t in TARGETS], "target string, validate_seconds double, load_seconds double"
+    )
     report = names.join(counts, "target", "left").join(totals, "target", "left").select(
         F.lit(version).cast("bigint").alias("version"),
         "target",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("loaded", "rejected", "refused", "accepted_total")],
+        "validate_seconds",
+        "load_seconds",
     )
-    extra = dict(extra_commit or {})
+    # a pass outside the stream leaves the stream's place in the feed as it was
+    extra = {name: getattr(commit, name) for name in ("sources", "movie_index", "stream", "batch", "stream_base")}
+    extra.update(extra_commit or {})
     if on_upserted is not None:
         extra.update(on_upserted(tag, staged) or {})
     store.commit(spark, version, hi, new_targets, new_ledgers, **extra)

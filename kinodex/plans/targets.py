@@ -6,6 +6,8 @@ its scenario in a fresh store under the shared work folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from kinodex.operators.upsert import upsert
 from kinodex.plans import sync
 from kinodex.plans.catalog import snapshot_catalog
 from kinodex.plans.store import Store
-from kinodex.session import fresh_folder
+from kinodex.session import fresh_folder, staged
 from kinodex.sources.schemas import TARGET_SCHEMAS
 from kinodex.sources.tables import Catalog, read_catalog, read_table
 
@@ -42,6 +44,14 @@ def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return sync.report_rows(sync.run_pass(spark, store, read_catalog(spark, source_dir), sync.FULL))
 
 
+def run_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reports of a full load, a pass over the changed tables, and a pass that finds nothing new."""
+    store, current, _ = _loaded_then_synced(spark, source_dir, sync.INCREMENTAL)
+    sync.run_pass(spark, store, current, sync.INCREMENTAL)
+    reports = store.reports(spark)
+    return reports.select(F.col("version").cast("int").alias("pass"), *sync.REPORT_COLUMNS, "validate_seconds", "load_seconds")
+
+
 def _loaded_then_synced(spark: SparkSession, source_dir: str, mode: str):
     store = new_store(spark)
     sync.run_pass(spark, store, read_catalog(spark, source_dir), sync.FULL)
@@ -79,12 +89,12 @@ def sync_resume_after_failure(spark: SparkSession, source_dir: str, stop_after:
     return sync.current_target(spark, store, "movies")
 
 
-def sync_cycles(spark: SparkSession, source_dir: str, max_passes: int = 10) -> DataFrame:
+def sync_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passes over unchanged tables until one finds nothing to do."""
     store = new_store(spark)
     cat = read_catalog(spark, source_dir)
     reports = []
-    for n in range(1, max_passes + 1):
+    for n in count(1):
         before = store.current(spark)
         report = sync.run_pass(spark, store, cat, sync.FULL if n == 1 else sync.INCREMENTAL)
         reports.append(report.select(F.lit(n).alias("pass"), *sync.REPORT_COLUMNS))
@@ -163,7 +173,7 @@ def bulk_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bulk index actions for the three loaded targets, also written as NDJSON files."""
     from kinodex.sources.sinks import bulk_actions, write_bulk
 
-    targets = loaded_targets(spark, source_dir)
+    targets = {t: staged(df, f"export-{t}") for t, df in loaded_targets(spark, source_dir).items()}
     actions = None
     for t in ("movies", "persons", "genres"):
         part = bulk_actions(targets[t], t)

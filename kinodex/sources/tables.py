@@ -70,6 +70,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` with its declared schema."""
     return conform(spark.read.parquet(table_path(root, name)), name, DECLARED[name])
@@ -123,16 +129,6 @@ def read_catalog_paths(spark: SparkSession, paths: dict[str, str]) -> Catalog:
     )
 
 
-def catalog_from_tables(tables: dict[str, DataFrame]) -> Catalog:
-    return Catalog(
-        film=conform(tables["film_work"], "film_work", DECLARED["film_work"]),
-        person=conform(tables["person"], "person", DECLARED["person"]),
-        genre=conform(tables["genre"], "genre", DECLARED["genre"]),
-        credit=conform(tables["person_film_work"], "person_film_work", DECLARED["person_film_work"]),
-        genre_link=conform(tables["genre_film_work"], "genre_film_work", DECLARED["genre_film_work"]),
-    )
-
-
 def write_catalog(catalog: Catalog, folder: str) -> None:
     """Write the five tables under ``folder`` (concurrently; they are independent)."""
     from kinodex.session import run_concurrently
@@ -171,12 +167,11 @@ def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read table ``name`` of folder ``root`` as a stream of its files.
 
-    New files matching the table's name are picked up as they arrive,
-    ``files_per_batch`` per micro-batch.
+    A table stored as a folder of part files is streamed from that folder. Otherwise
+    files in ``root`` whose names start with the table's name are. Files are picked up
+    as they arrive, ``files_per_batch`` per micro-batch.
     """
-    return (
-        spark.readStream.schema(DECLARED[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
-    )
+    reader = spark.readStream.schema(DECLARED[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, table_path(root, name)):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
