@@ -8,7 +8,7 @@ row would not push down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinodex.functions.ids import canonical_uuid
@@ -208,6 +208,47 @@ def latest_of(events: DataFrame) -> DataFrame:
     )
 
 
+def late_changes(cat: Catalog, feed: DataFrame, every_seconds: int = 120) -> DataFrame:
+    """Changes that timestamp polling misses: ``(seq, source, id, modified, behind)``.
+
+    A pass runs at every multiple of ``every_seconds`` and sees the stored rows and
+    all events committed by then; its watermark is the greatest ``modified`` it sees.
+    An event is late when the pass before the first that sees it had a watermark at or
+    past the event's ``modified``, unless a newer version of the row is seen with it.
+    ``behind`` is how many seconds the watermark was ahead.
+    """
+    step = every_seconds * 1_000_000
+    stored = None
+    for source, table in (("film_work", cat.film), ("person", cat.person), ("genre", cat.genre)):
+        part = table.where("modified is not null").select(F.lit(source).alias("source"), "id", F.col("modified").alias("stored"))
+        stored = part if stored is None else stored.unionByName(part)
+    events = applicable_events(feed).where(F.col("source").isin(*ENTITY_SOURCES)).select(
+        "seq", "source", "id", "modified", F.ceil(F.unix_micros("committed_at") / F.lit(step)).alias("pass")
+    )
+    # watermarks run on within blocks of passes, and from block to block
+    block = F.floor(F.col("pass") / 720).alias("block")
+    passes = events.groupBy("pass", block).agg(F.max("modified").alias("high"))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = passes.groupBy("block").agg(F.max("high").alias("high")).select(
+        "block", F.max("high").over(Window.orderBy("block").rowsBetween(*earlier)).alias("before_block")
+    )
+    marks = passes.withColumn("before", F.max("high").over(Window.partitionBy("block").orderBy("pass").rowsBetween(*earlier)))
+    marks = marks.join(blocks, "block").crossJoin(F.broadcast(stored.agg(F.max("stored").alias("loaded")))).select(
+        "pass", F.greatest("before", "before_block", "loaded").alias("watermark")
+    )
+    seen = Window.partitionBy("source", "id").orderBy("pass").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = events.withColumn("newest", F.max(F.struct("modified", "seq")).over(seen)).where(
+        (F.col("newest.seq") == F.col("seq")) & (F.col("newest.modified") == F.col("modified"))
+    )
+    return (
+        newest.join(marks, "pass")
+        .where(F.col("modified") <= F.col("watermark"))
+        .join(stored, ["source", "id"], "left")
+        .where(F.coalesce(F.col("stored") <= F.col("modified"), F.lit(True)))
+        .select("seq", "source", "id", "modified", ((F.unix_micros("watermark") - F.unix_micros("modified")) / 1e6).alias("behind"))
+    )
+
+
 def canonical_links(latest: DataFrame) -> DataFrame:
     """Latest link events with canonical film, person and genre ids."""
     return latest.where(F.col("source").isin(*LINK_SOURCES)).select(

@@ -80,6 +80,11 @@ def link_change_affected_films(spark: SparkSession, source_dir: str) -> DataFram
     return changes.feed_affected_films(cat, latest)
 
 
+def late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed events that polling every two minutes never picks up."""
+    return changes.late_changes(read_catalog(spark, source_dir), read_table(spark, source_dir, "content_changes"))
+
+
 def snapshot_catalog(spark: SparkSession, source_dir: str) -> Catalog:
     """Write the five tables with the change feed applied and read them back."""
     cat = read_catalog(spark, source_dir)

@@ -358,13 +358,15 @@ def sorted_page_hits(ctx: SearchContext) -> DataFrame:
     return rows.select("request_id", "rank", "id", F.lit(None).cast("double").alias("score"), F.col("total").cast("bigint"))
 
 
+TEXT_ANSWERS = (
+    match_bm25_hits, bool_must_hits, multi_match_hits, search_all_hits, nested_match_hits, person_nested_hits, person_name_hits,
+)
 KIND_ANSWERS = (
-    match_bm25_hits, bool_must_hits, multi_match_hits, search_all_hits, nested_match_hits,
-    person_nested_hits, person_name_hits, term_hits, match_all_hits, facet_hits, sorted_page_hits,
+    *TEXT_ANSWERS, term_hits, match_all_hits, facet_hits, sorted_page_hits,
 )
 
 
-def covered_hits(ctx: SearchContext) -> DataFrame:
+def covered_hits(ctx: SearchContext, answers=KIND_ANSWERS) -> DataFrame:
     """Hits of every request a search contract covers.
 
     Targets, indexes and analyzed requests are materialized first; then the
@@ -372,7 +374,7 @@ def covered_hits(ctx: SearchContext) -> DataFrame:
     staged.
     """
     ctx.prepare("movies", "persons")
-    parts = run_concurrently(*[(lambda fn=fn: ctx.stage((fn.__name__, fn(ctx).select(*S.HIT_COLUMNS)))[0]) for fn in KIND_ANSWERS])
+    parts = run_concurrently(*[(lambda fn=fn: ctx.stage((fn.__name__, fn(ctx).select(*S.HIT_COLUMNS)))[0]) for fn in answers])
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -409,8 +411,26 @@ def batch_hits(ctx: SearchContext) -> DataFrame:
     return covered_hits(ctx).unionByName(S.no_hit_rows(uncovered)).select(*S.HIT_COLUMNS)
 
 
+def search_log_rows(ctx: SearchContext) -> DataFrame:
+    """(target, terms, requests, unanswered): what was searched for, and how often nothing matched."""
+    answered = covered_hits(ctx, TEXT_ANSWERS).where("total > 0").select("request_id").distinct().withColumn("found", F.lit(True))
+    terms = ctx.query_terms.groupBy("request_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "term"))), lambda x: x["term"]), " ").alias("terms")
+    )
+    log = ctx.requests.select("request_id", "target").join(terms, "request_id", "left").join(answered, "request_id", "left")
+    return log.groupBy("target", F.coalesce("terms", F.lit("")).alias("terms")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("found").isNull()).alias("unanswered")
+    )
+
+
 # ------------------------------------------------------------- job entry points
 
+def search_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Searches by their analyzed words; one hit is enough to count as answered."""
+    log = read_table(spark, source_dir, "search_requests").where(F.col("kind").isin("match", "multi_match", "query_string", "nested"))
+    return search_log_rows(SearchContext(spark, source_dir, log.withColumn("page_size", F.lit(1))))
+
+
 def match_bm25(spark: SparkSession, source_dir: str) -> DataFrame:
     return match_bm25_hits(SearchContext(spark, source_dir).prepare("movies"))
 

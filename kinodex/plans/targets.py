@@ -6,6 +6,7 @@ its scenario in a fresh store under the shared work folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from kinodex.operators.upsert import upsert
 from kinodex.plans import sync
 from kinodex.plans.catalog import snapshot_catalog
 from kinodex.plans.store import Store
-from kinodex.session import fresh_folder, staged
+from kinodex.session import fresh_folder, run_concurrently, staged
 from kinodex.sources.schemas import TARGET_SCHEMAS
+from kinodex.sources.sinks import bulk_actions, documents_from_json, read_bulk, write_bulk
 from kinodex.sources.tables import Catalog, read_catalog, read_table
 
 
@@ -169,15 +171,72 @@ def placeholder_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return contracts.placeholder_audit(loaded_targets(spark, source_dir)["movies"])
 
 
-def bulk_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bulk index actions for the three loaded targets, also written as NDJSON files."""
-    from kinodex.sources.sinks import bulk_actions, write_bulk
-
-    targets = {t: staged(df, f"export-{t}") for t, df in loaded_targets(spark, source_dir).items()}
+def export_loaded(spark: SparkSession, source_dir: str) -> tuple[DataFrame, str]:
+    """Bulk actions of the three loaded targets, and the folder of their files."""
     actions = None
-    for t in ("movies", "persons", "genres"):
-        part = bulk_actions(targets[t], t)
+    for t, df in loaded_targets(spark, source_dir).items():
+        part = bulk_actions(staged(df, f"export-{t}"), t)
         actions = part if actions is None else actions.unionByName(part)
     folder = fresh_folder(spark, "bulk")
     write_bulk(actions, folder)
-    return actions
+    return actions, folder
+
+
+def bulk_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bulk index actions for the three loaded targets, also written as NDJSON files."""
+    return export_loaded(spark, source_dir)[0]
+
+
+def restore_targets(spark: SparkSession, folder: str) -> Store:
+    """A new store with the targets that the bulk action files in ``folder`` hold."""
+    store = new_store(spark)
+    empty = store.ensure_targets(spark)
+    actions = read_bulk(spark, folder)
+    tag = store.new_tag(1)
+    paths = {t: store.target_path(t, tag) for t in TARGET_SCHEMAS}
+    run_concurrently(*[
+        (lambda t=t: documents_from_json(actions, t, TARGET_SCHEMAS[t]).write.parquet(paths[t])) for t in TARGET_SCHEMAS
+    ])
+    store.commit(spark, 1, None, paths, empty.ledgers)
+    return store
+
+
+def bulk_restore(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The persons target, restored with the others from exported files alone."""
+    store = restore_targets(spark, export_loaded(spark, source_dir)[1])
+    films = F.struct(*[F.array_sort(F.col(f"films.{r}")).alias(r) for r in nesting.ROLES])
+    return sync.current_target(spark, store, "persons").withColumn("films", films)
+
+
+def retry_failed(spark: SparkSession, store: Store, cat: Catalog) -> DataFrame:
+    """(target, id, outcome, reasons) for every id in the reject and refusal ledgers, built and checked anew.
+
+    Documents that pass now are stored; all others stay as they are.
+    """
+    failed = staged(sync.current_ledgers(spark, store).where("ledger <> 'accepted'").select("target", "id").distinct(), "failed")
+    ids = {t: failed.where(F.col("target") == t).select("id") for t in TARGET_SCHEMAS}
+    again = sync.checked_documents(
+        replace(
+            sync.restrict_persons(cat, ids["persons"]),
+            genre=cat.genre.join(ids["genres"], "id", "left_semi"),
+        ),
+        sync.FULL,
+    )
+    again["movies"] = sync.checked_documents(sync.restrict_films(cat, ids["movies"]), sync.FULL)["movies"]
+    checked = {t: staged(df, f"retried-{t}") for t, df in again.items()}
+    sync.run_pass(spark, store, cat, documents=checked)
+    results = None
+    for t, df in checked.items():
+        outcome = F.when(F.col("status") == "accepted", "stored").otherwise(F.col("status"))
+        reasons = F.when(F.col("status") == "rejected", F.col("errors")).when(F.col("status") == "refused", F.col("roles"))
+        part = df.select(F.lit(t).alias("target"), "id", outcome.alias("outcome"), reasons.alias("reasons"))
+        results = part if results is None else results.unionByName(part)
+    return failed.join(results, ["target", "id"], "left").select(
+        "target", "id", F.coalesce("outcome", F.lit("gone")).alias("outcome"), F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons")
+    )
+
+
+def retry_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retry what a full load and an incremental pass could not store."""
+    store, current, _ = _loaded_then_synced(spark, source_dir, sync.INCREMENTAL)
+    return retry_failed(spark, store, current)
