@@ -75,22 +75,23 @@ def reply_order(replies: DataFrame) -> DataFrame:
     """Messages with ``root`` (the turn that began their exchange) and ``depth`` (replies since then).
 
     Reading a conversation by root, depth and turn puts every message after the one
-    it answers. Each pass doubles how far back every message looks.
+    it answers. Each pass doubles how far back a message looks, until it sees the
+    beginning.
     """
-    start = F.coalesce("reply_to", "turn")
     far = staged(
         replies.where("conv_id is not null and turn is not null")
         .groupBy("conv_id", "turn")
-        .agg(F.min(start).alias("root"))
-        .withColumn("depth", (F.col("root") != F.col("turn")).cast("long")),
+        .agg(F.min(F.coalesce("reply_to", "turn")).alias("root"))
+        .withColumn("depth", (F.col("root") != F.col("turn")).cast("long"))
+        .withColumn("open", F.col("depth") > 0),
         "depths",
     )
-    while True:
+    while not far.where("open").isEmpty():
         back = far.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
-        moved = staged(far.join(back, ["conv_id", "root"]), "depths")
-        far = moved.select("conv_id", "turn", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
-        if moved.where("more > 0").isEmpty():
-            return replies.join(far, ["conv_id", "turn"], "left").select(*replies.columns, "root", "depth")
+        moved = far.where("open").join(back, ["conv_id", "root"])
+        steps = moved.select("conv_id", "turn", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("open"))
+        far = staged(far.where("not open").union(steps), "depths")
+    return replies.join(far.drop("open"), ["conv_id", "turn"], "left").select(*replies.columns, "root", "depth")
 
 
 def unquoted_conversations(messages: DataFrame) -> DataFrame:
