@@ -144,7 +144,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pd.DataFrame({"key": key, "place": places, "anchor": hashes})
 
     found = staged(docs.mapInPandas(find, "key long, place int, anchor long"), "anchors")
-    repeated = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = staged(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated")  # stored: Spark can then split common anchors
     places = found.join(repeated, "anchor").groupBy("key").agg(F.collect_list("place").alias("places"), F.collect_list("anchor").alias("anchors"))
     texts = staged(docs.join(places, "key"), "candidates")
 
