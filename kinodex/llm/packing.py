@@ -33,7 +33,7 @@ class WordTokens(dict):
     ids are those of its words in a row.
     """
 
-    LIMIT = 600_000
+    LIMIT = 200_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -84,6 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence: int =
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = word_tokens(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        table = lambda rows: pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.doc_id, batch.text):
@@ -91,7 +92,10 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, sequence: int =
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     out.append((doc_id, piece, at // 4, len(part) // 4, part))
-            yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+                    if len(out) == 1000:  # ids take more room than texts
+                        yield table(out)
+                        out = []
+            yield table(out)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 

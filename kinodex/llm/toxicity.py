@@ -117,7 +117,7 @@ def scorer(model: FactorizationMachine) -> Callable[[Column], Column]:
 
     def terms(word: str) -> tuple[int, ...]:
         found = tuple(place[b] for b in term_buckets(word) if b in place)
-        if len(known) > 500_000:
+        if len(known) > 100_000:
             known.clear()
         known[word] = found
         return found
