@@ -8,8 +8,8 @@ Layout under the store root::
     commits/                                      one row per committed pass
     runs/                                         run reports
 
-A pass writes new version folders and then appends one commit row naming
-them and the new watermark. Readers follow the newest commit, so a pass that
+A pass writes new version folders for the tables it changes and then appends one
+commit row naming every current folder and the new watermark. Readers follow the newest commit, so a pass that
 stops before its commit leaves the previous version current, and a replay
 writes fresh folders instead of touching the half-written ones.
 """

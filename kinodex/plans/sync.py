@@ -103,8 +103,9 @@ def run_pass(
     ``stop_after`` names a step (``targets`` or ``ledgers``) after which the
     pass raises ``PassStopped`` before committing, as a crash would.
     ``documents`` replaces the selection of what to rebuild (used by the
-    streamed sync); ``on_upserted(tag, staged)`` runs after the targets are
-    written and may return extra commit fields (the refreshed index).
+    streamed sync); ``on_upserted(target_paths, staged)`` runs after the targets
+    are written and may return extra commit fields (the refreshed index).
+    A target or ledger table that gets nothing new keeps its folder.
     With ``base``, an id rejected or refused in this pass gets back its
     document of the base version (or none), so a streamed result does not
     depend on how the feed was cut into batches.
@@ -128,6 +129,9 @@ def run_pass(
     def write_target(target: str) -> None:
         fields = TARGET_SCHEMAS[target].fieldNames()
         accepted = staged[target].where(F.col("status") == "accepted").select(*fields)
+        if (accepted if base is None else staged[target]).isEmpty():
+            new_targets[target] = commit.targets[target]
+            return
         result = upsert(store.read_target(spark, commit, target), accepted)
         if base is not None:
             failed = staged[target].where(F.col("status") != "accepted").select("id")
@@ -150,9 +154,11 @@ def run_pass(
         F.explode(ledger).alias("ledger"), "target", "id",
         F.when(F.col("status") == "rejected", F.col("errors")).alias("errors"),
     )
-    new_ledgers = store.ledger_path(tag)
-    merged = merge_first_wins(store.read_ledgers(spark, commit), new_entries, ["ledger", "target", "id"])
-    merged.write.parquet(new_ledgers)
+    new_ledgers = commit.ledgers
+    if not entries.isEmpty():
+        new_ledgers = store.ledger_path(tag)
+        merged = merge_first_wins(store.read_ledgers(spark, commit), new_entries, ["ledger", "target", "id"])
+        merged.write.parquet(new_ledgers)
     if stop_after == "ledgers":
         raise PassStopped("stopped after merging the ledgers")
 
@@ -179,7 +185,7 @@ def run_pass(
     extra = {name: getattr(commit, name) for name in ("sources", "movie_index", "stream", "batch", "stream_base")}
     extra.update(extra_commit or {})
     if on_upserted is not None:
-        extra.update(on_upserted(tag, staged) or {})
+        extra.update(on_upserted(new_targets, staged) or {})
     store.commit(spark, version, hi, new_targets, new_ledgers, **extra)
     store.append_report(spark, report)
     return store.reports(spark).where(F.col("version") == version).select(*REPORT_SCHEMA.fieldNames())

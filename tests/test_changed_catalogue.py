@@ -1,13 +1,16 @@
-"""The change feed and restored targets over the hand-made catalogue and a hand-made change feed."""
+"""The change feed, sync jobs, restarted streams and restored targets over a hand-made catalogue and feed."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from kinodex.plans import catalog, sync, targets
-from kinodex.sources.schemas import DECLARED
+from kinodex.plans import catalog, search, sync, targets
+from kinodex.sources.schemas import DECLARED, TARGET_SCHEMAS
+from kinodex.sources.tables import read_catalog
+from kinodex.streaming import search_stream, sync_stream
 from tests.fixture_catalog import G, M, P, T1, requests_rows, uid, write_fixture
+from tests.helpers import spark_rows
 
 HOUR = dt.timedelta(hours=1)
 
@@ -73,3 +76,101 @@ def test_late_changes(spark, folder):
     found = [(r["seq"], r["source"], r["id"], r["behind"]) for r in catalog.late_changes(spark, folder).collect()]
     # the film event is an hour older than the watermark; the person event has a newer version before it
     assert sorted(found) == [(1, "film_work", M["m2"], 0.0), (5, "person", P["p5"], 0.0), (7, "film_work", M["m4"], 3600.0)]
+
+
+# the second film lost its rating, so its update is rejected and the old document stays;
+# the film without a rating and the one with a dangling credit were never accepted
+SYNCED = {M["m1"]: ("Star Camp Two", 9.0), M["m2"]: ("Звёздные войны", 7.0), M["m4"]: ("Lonely", 5.5)}
+
+
+def titles(df):
+    return {r["id"]: (r["title"], r["imdb_rating"]) for r in df.collect()}
+
+
+@pytest.mark.parametrize("job", [targets.full_rebuild, targets.upsert_documents, sync_stream.sync_stream])
+def test_rejected_update_keeps_the_old_document(spark, folder, job):
+    found = job(spark, folder)
+    assert titles(found) == SYNCED
+    first = stored(found)[M["m1"]]
+    assert first["description"] == "New" and [g["name"] for g in first["genres"]] == ["Action"]
+
+
+def loaded_store(spark, folder):
+    store = targets.new_store(spark)
+    sync.run_pass(spark, store, read_catalog(spark, folder), sync.FULL)
+    return store
+
+
+def test_unchanged_tables_keep_their_folders(spark, folder):
+    store = loaded_store(spark, folder)
+    before = store.current(spark)
+    sync.run_pass(spark, store, read_catalog(spark, folder))
+    idle = store.current(spark)
+    assert (idle.version, idle.targets, idle.ledgers) == (before.version + 1, before.targets, before.ledgers)
+    sync.run_pass(spark, store, catalog.snapshot_catalog(spark, folder))
+    after = store.current(spark)
+    assert {t for t, path in after.targets.items() if path != before.targets[t]} == {"movies", "persons"}
+    assert titles(sync.current_target(spark, store, "movies")) == SYNCED
+
+
+def run_stream(spark, store, folder, checkpoint):
+    sync_stream.run_sync_stream(spark, store, folder, folder, str(checkpoint)).awaitTermination()
+    return titles(sync.current_target(spark, store, "movies"))
+
+
+def test_batch_replayed_after_its_commit_changes_nothing(spark, folder, tmp_path, monkeypatch):
+    store, fold = loaded_store(spark, folder), sync_stream.fold_batch
+
+    def crash_after(*args, **kwargs):
+        fold(*args, **kwargs)
+        raise RuntimeError("stopped after the store's commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sync_stream, "fold_batch", crash_after)
+        with pytest.raises(Exception, match="stopped after the store's commit"):
+            run_stream(spark, store, folder, tmp_path / "one")
+    assert store.current(spark).batch == 0
+    assert run_stream(spark, store, folder, tmp_path / "one") == SYNCED
+    # a new checkpoint starts at batch 0 again and reads the whole feed
+    assert run_stream(spark, store, folder, tmp_path / "two") == SYNCED
+    assert store.current(spark).stream == str(tmp_path / "two")
+
+
+def test_polling_pass_between_streamed_batches(spark, folder, tmp_path, monkeypatch):
+    store, fold = loaded_store(spark, folder), sync_stream.fold_batch
+
+    def crash_before_second(spark, store, winners, batch_id, *args, **kwargs):
+        if batch_id == 1:
+            raise RuntimeError("stopped before the second batch")
+        fold(spark, store, winners, batch_id, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sync_stream, "fold_batch", crash_before_second)
+        with pytest.raises(Exception, match="stopped before the second batch"):
+            run_stream(spark, store, folder, tmp_path / "one")
+    streamed = store.current(spark)
+    sync.run_pass(spark, store, read_catalog(spark, folder))
+    polled = store.current(spark)
+    assert (polled.batch, polled.sources, polled.stream_base) == (0, streamed.sources, streamed.stream_base)
+    assert run_stream(spark, store, folder, tmp_path / "one") == SYNCED
+
+
+def test_half_written_answers_are_replaced(spark, folder, tmp_path):
+    log = spark.read.parquet(f"{folder}/search_requests.parquet").where("kind = 'term'")
+    ctx = search.SearchContext(spark, folder).prepare("movies", "persons")
+    expected = spark_rows(search.batch_hits(ctx.for_requests(log)))
+    half = tmp_path / "batch=0"
+    half.mkdir()
+    (half / "part-00000.parquet").write_bytes(b"PAR1")  # made up: a file cut off by a crash
+    for _ in range(2):
+        search_stream.answer_batch(spark, ctx, str(tmp_path), log, 0)
+        assert spark_rows(search_stream.finished_answers(spark, str(tmp_path))) == expected
+
+
+def test_lookup_returns_every_match(spark, folder):
+    request = dict(zip(DECLARED["search_requests"].fieldNames(), requests_rows()[5])) | {"fields": ["title.raw"], "query": "Twin"}
+    ctx = search.SearchContext(spark, folder, spark.createDataFrame([tuple(request.values())], DECLARED["search_requests"]))
+    twins = spark.range(25).select(F.format_string("%02d", "id").alias("id"), F.lit("Twin").alias("title"))
+    ctx.__dict__["targets"] = {t: spark.createDataFrame([], s) for t, s in TARGET_SCHEMAS.items()} | {"movies": twins}
+    found = search.term_hits(ctx).orderBy("rank").collect()
+    assert [(r["rank"], r["id"], r["total"]) for r in found] == [(i + 1, f"{i:02d}", 25) for i in range(25)]
