@@ -95,19 +95,18 @@ def affected_persons(cat: Catalog, since, until=None) -> DataFrame:
 
 def stale_person_documents(cat: Catalog, since) -> DataFrame:
     """(person, film) pairs where only the credited film changed after ``since``."""
-    unchanged = cat.person.where(~changed_flag(F.col("modified"), since)).select(F.col("id").alias("person_id"))
+    unchanged = cat.person.where(~changed_flag(F.col("modified"), since)).select(F.col("id").alias("pid"))
     films = cat.film.where(changed(F.col("modified"), since)).select(F.col("id").alias("film_id"))
     credits = cat.credit.where(F.col("role").isin(*ROLES)).select("person_id", F.col("film_work_id").alias("film_id"))
-    return credits.join(films, "film_id", "inner").join(unchanged, "person_id", "inner").select(
-        "person_id", "film_id"
-    ).distinct()
+    pairs = credits.join(films, "film_id", "left_semi").select("person_id", "film_id").distinct()
+    return join_splitting_hot_keys(pairs, unchanged, "person_id", "pid", "left_semi", hot=cat.hot_person_ids())
 
 
 def dangling_links(cat: Catalog) -> DataFrame:
     """Link rows naming a film, person or genre that does not exist."""
-    def missing(links, link_table, column, target_table, target):
+    def missing(links, link_table, column, target_table, target, hot=()):
         ids = target.select(F.col("id").alias("_ref"))
-        return links.join(ids, F.col(column) == F.col("_ref"), "left_anti").select(
+        return join_splitting_hot_keys(links, ids, column, "_ref", "left_anti", hot=list(hot)).select(
             F.lit(link_table).alias("link_table"),
             F.col("id").alias("link_id"),
             F.lit(target_table).alias("missing"),
@@ -116,7 +115,7 @@ def dangling_links(cat: Catalog) -> DataFrame:
 
     return (
         missing(cat.credit, "person_film_work", "film_work_id", "film_work", cat.film)
-        .unionByName(missing(cat.credit, "person_film_work", "person_id", "person", cat.person))
+        .unionByName(missing(cat.credit, "person_film_work", "person_id", "person", cat.person, cat.hot_person_ids()))
         .unionByName(missing(cat.genre_link, "genre_film_work", "film_work_id", "film_work", cat.film))
         .unionByName(missing(cat.genre_link, "genre_film_work", "genre_id", "genre", cat.genre))
     )
@@ -322,9 +321,9 @@ def feed_affected_films(cat: Catalog, latest: DataFrame) -> DataFrame:
     )
     persons = latest.where(F.col("source") == "person").select(F.col("id").alias("_pid"))
     genres = latest.where(F.col("source") == "genre").select(F.col("id").alias("_gid"))
-    via_person = credit_pairs.join(persons, F.col("person_id") == F.col("_pid"), "left_semi").select(
-        F.col("film_work_id").alias("id")
-    )
+    via_person = join_splitting_hot_keys(
+        credit_pairs, persons, "person_id", "_pid", "left_semi", hot=cat.hot_person_ids()
+    ).select(F.col("film_work_id").alias("id"))
     via_genre = genre_pairs.join(genres, F.col("genre_id") == F.col("_gid"), "left_semi").select(
         F.col("film_work_id").alias("id")
     )

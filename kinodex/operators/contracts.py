@@ -116,11 +116,33 @@ def classify(docs: DataFrame, target: str, refusals: DataFrame | None = None) ->
     return out.withColumn("status", status)
 
 
-def strict_refusals(person_docs: DataFrame, credit: DataFrame, film: DataFrame) -> DataFrame:
+def person_rejects(credit: DataFrame, film: DataFrame, person: DataFrame) -> DataFrame:
+    """One row per person whose document fails its contract: id and the failing paths.
+
+    Only credits of films that lack a required field are joined; no document
+    is built, so a prolific person costs no more than others.
+    """
+    missing = [F.when(F.col(c).isNull(), F.lit(f)) for f, c in (("title", "title"), ("imdb_rating", "rating"))]
+    films = film.where("title is null or rating is null").select(
+        F.col("id").alias("f_id"), F.explode(F.array_compact(F.array(*missing))).alias("field")
+    )
+    by_film = (
+        credit.where(F.col("role").isin(*ROLES))
+        .join(films, F.col("film_work_id") == F.col("f_id"))
+        .select(F.col("person_id").alias("id"), F.concat_ws(".", F.lit("films"), "role", "field").alias("path"))
+    )
+    unnamed = person.where("full_name is null").select("id", F.lit("full_name").alias("path"))
+    failing = by_film.unionByName(unnamed).groupBy("id").agg(F.array_sort(F.collect_set("path")).alias("errors"))
+    return failing.join(person.select("id"), "id", "left_semi")
+
+
+def strict_refusals(credit: DataFrame, film: DataFrame, person: DataFrame) -> DataFrame:
     """Accepted persons refused by the strict target, with the offending roles."""
-    accepted = with_errors(person_docs, "persons").where(F.size("errors") == 0).select("id")
-    return accepted.join(undeclared_roles(credit, film), "id", "inner").select(
-        F.lit("persons").alias("target"), "id", "roles"
+    return (
+        undeclared_roles(credit, film)
+        .join(person.select("id"), "id", "left_semi")
+        .join(person_rejects(credit, film, person), "id", "left_anti")
+        .select(F.lit("persons").alias("target"), "id", "roles")
     )
 
 

@@ -124,22 +124,20 @@ def term_map(token_stream: DataFrame) -> DataFrame:
 def value_token_counts(token_stream: DataFrame) -> DataFrame:
     """(id, field, elem, token, n): occurrences of each token per field value.
 
-    Rows are hash-partitioned once on the field value (id, field, elem); the
-    later term count and value length reuse that partitioning. A value with
-    very many elements (a prolific person's films) spreads over partitions
-    by elem.
+    A value's tokens lie in one task, so they are combined before the shuffle.
     """
     values = token_stream.select("id", "field", F.when(F.col("nested"), F.col("entry")).alias("elem"), "token")
-    return values.repartition("id", "field", "elem").groupBy("id", "field", "elem", "token").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    return values.groupBy("id", "field", "elem", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
 def postings(token_stream: DataFrame, terms: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """(id, field, elem, term, tf, dl) from a token stream (or its per-value counts).
 
     The token → term map is small next to the stream; Spark broadcasts it
-    when its measured size allows and shuffles otherwise.
+    when its measured size allows and shuffles otherwise. Rows are then
+    partitioned on the field value (id, field, elem), which serves both the term
+    count and the value length; a value with very many elements (a prolific
+    person's films) spreads over partitions by elem.
     """
     counts = counts if counts is not None else value_token_counts(token_stream)
     terms = terms if terms is not None else term_map(counts)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kinodex.operators.skew import join_splitting_hot_keys
 from kinodex.sources.schemas import FILM_REF, GENRE_REF, NAMED
 from kinodex.sources.tables import Catalog
 
@@ -38,8 +39,6 @@ def credited_people(credit: DataFrame, person: DataFrame, hot: list | None = Non
 
     A prolific person's credits are split off the shuffle (see ``operators.skew``).
     """
-    from kinodex.operators.skew import join_splitting_hot_keys
-
     people = person.select(F.col("id").alias("p_id"), "full_name")
     credits = credit.where(F.col("role").isin(*ROLES)).select("film_work_id", "person_id", "role")
     return join_splitting_hot_keys(credits, people, "person_id", "p_id", "left", hot=hot)
@@ -111,6 +110,13 @@ def person_film_lists(credit: DataFrame, film: DataFrame) -> DataFrame:
     )
 
 
+def person_film_counts(credit: DataFrame, film: DataFrame) -> DataFrame:
+    """Per person: the number of distinct existing films in each declared role."""
+    links = credit.where(F.col("role").isin(*ROLES)).select("person_id", "film_work_id", "role").distinct()
+    existing = links.join(film.select(F.col("id").alias("f_id")), F.col("film_work_id") == F.col("f_id"), "left_semi")
+    return existing.groupBy(F.col("person_id").alias("id")).agg(*[F.count_if(F.col("role") == r).alias(r) for r in ROLES])
+
+
 def build_person_documents(cat: Catalog, persons: DataFrame | None = None) -> DataFrame:
     """One document per person row (or per row of ``persons``), films grouped by role."""
     people = (persons if persons is not None else cat.person).select("id", "full_name")
@@ -145,10 +151,10 @@ def build_film_documents_matched_rows(cat: Catalog, since) -> DataFrame:
     """
     film_changed = cat.film.where(changed(F.col("modified"), since)).select(F.col("id").alias("fid"))
 
-    credit_rows = cat.credit.select("film_work_id", "person_id", "role").join(
+    credit_rows = join_splitting_hot_keys(
+        cat.credit.select("film_work_id", "person_id", "role"),
         cat.person.select(F.col("id").alias("p_id"), "full_name", F.col("modified").alias("p_mod")),
-        F.col("person_id") == F.col("p_id"),
-        "left",
+        "person_id", "p_id", "left", hot=cat.hot_person_ids(),
     ).withColumn("p_changed", changed_flag(F.col("p_mod"), since))
     link_rows = cat.genre_link.select("film_work_id", "genre_id").join(
         cat.genre.select(F.col("id").alias("g_id"), "name", F.col("modified").alias("g_mod")),

@@ -100,11 +100,9 @@ def change_feed_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def oversized_documents(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
-    """Person documents with more than ``limit`` film entries, reported whole."""
-    docs = nesting.build_person_documents(read_catalog(spark, source_dir))
-    sizes = docs.select(
-        "id", *[F.size(F.col(f"films.{r}")).cast("bigint").alias(r) for r in nesting.ROLES]
-    )
+    """Persons whose documents hold more than ``limit`` film entries."""
+    cat = read_catalog(spark, source_dir)
+    sizes = nesting.person_film_counts(cat.credit, cat.film).join(cat.person.select("id"), "id", "left_semi")
     total = sum((F.col(r) for r in nesting.ROLES), F.lit(0).cast("bigint"))
     # ties go to the alphabetically first role name
     ordered = sorted(nesting.ROLES)
@@ -151,7 +149,8 @@ def film_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def person_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return contracts.rejects(person_documents(spark, source_dir), "persons")
+    cat = read_catalog(spark, source_dir)
+    return contracts.person_rejects(cat.credit, cat.film, cat.person)
 
 
 def genre_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +159,7 @@ def genre_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def strict_refusals(spark: SparkSession, source_dir: str) -> DataFrame:
     cat = read_catalog(spark, source_dir)
-    return contracts.strict_refusals(nesting.build_person_documents(cat), cat.credit, cat.film)
+    return contracts.strict_refusals(cat.credit, cat.film, cat.person)
 
 
 def dangling_links(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinodex.operators import changes, contracts, nesting
+from kinodex.operators.skew import join_splitting_hot_keys
 from kinodex.operators.upsert import merge_first_wins, upsert
 from kinodex.plans.store import LEDGER_SCHEMA, REPORT_SCHEMA, TARGETS, Commit, Store
 from kinodex.session import run_concurrently
@@ -45,7 +46,7 @@ def restrict_persons(cat: Catalog, ids: DataFrame) -> Catalog:
     return replace(
         cat,
         person=cat.person.join(keys, F.col("id") == F.col("_k"), "left_semi"),
-        credit=cat.credit.join(keys, F.col("person_id") == F.col("_k"), "left_semi"),
+        credit=join_splitting_hot_keys(cat.credit, keys, "person_id", "_k", "left_semi", hot=cat.hot_person_ids()),
     )
 
 
