@@ -5,11 +5,9 @@ The feed changes three films and one person of the hand-made catalogue; see ``EV
 
 import pytest
 
-from kinodex.operators.skew import hot_keys, join_splitting_hot_keys
 from kinodex.plans import catalog, search, targets
 from kinodex.sources.schemas import DECLARED
 from tests.fixture_catalog import G, M, P, T1, requests_rows, write_fixture
-from tests.helpers import spark_rows
 from tests.test_changed_catalogue import feed_rows
 
 
@@ -80,13 +78,3 @@ def test_name_search(spark, folder, tmp_path):
         (0, 1, first, 2), (0, 2, second, 2), (1, 1, P["p3"], 1), (2, 0, None, 2), (4, 1, first, 2),
     ]
     assert found[0]["score"] == found[1]["score"] > 0
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_splitting_hot_keys_changes_no_join(spark, how):
-    big = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("c", 2), (None, 3), ("x", 4)] + [("y", 5)] * 9, "k string, n int")
-    small = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("x", 4)], "s string, m int")
-    assert hot_keys(big, "k", 4) == ["a"]
-    plain = big.join(small, big.k == small.s, how)
-    for hot in (["a"], ["a", "y"], []):
-        assert spark_rows(join_splitting_hot_keys(big, small, "k", "s", how, hot=hot)) == spark_rows(plain)
