@@ -35,8 +35,8 @@ def quote_levels(text: Column) -> Column:
 
 
 def at_level(lines: Column, level: Column) -> Column:
-    """The text of one quotation level; level 0 is the message's own, without the line that announces a quotation."""
-    kept = F.filter(lines, lambda x: (x["level"] == level) & ~((x["level"] == 0) & x["line"].rlike(ATTRIBUTION)))
+    """The text of one quotation level, without lines that announce a quotation; level 0 is the message's own."""
+    kept = F.filter(lines, lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION))
     return F.trim(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
 
 

@@ -66,6 +66,19 @@ def test_quotations_link_messages(spark):
     assert [(*g[:2], g[2].strip(), *g[3:]) for g in got] == sorted(expected, key=str)
 
 
+def test_nested_replies_with_announced_quotations(spark):
+    # made-up turns
+    rows = [
+        (1, 0, "user", "Lunch?"),
+        (1, 1, "user", "On Mon, A wrote:\n> Lunch?\nWhere?"),
+        (1, 2, "user", "On Tue, B wrote:\n> On Mon, A wrote:\n> > Lunch?\n> Where?\nAt the port."),
+        (1, 3, "user", "On Wed, A wrote:\n> On Tue, B wrote:\n> > On Mon, A wrote:\n> > > Lunch?\n> > Where?\n> At the port.\nFine."),
+    ]
+    found = quotations.unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    got = sorted((r["turn"], r["text"], r["reply_to"], r["depth"]) for r in found if r["turn"])
+    assert got == [(1, "Where?", 0, 1), (2, "At the port.", 1, 2), (3, "Fine.", 2, 3)]
+
+
 def test_long_reply_chains_keep_their_order(spark):
     rows = [(7, i, "user", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(40)]
     found = quotations.unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
