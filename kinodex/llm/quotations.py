@@ -8,7 +8,7 @@ read in reply order with the quotations taken out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinodex.session import staged
@@ -44,25 +44,25 @@ def linked_replies(messages: DataFrame) -> DataFrame:
     """``(conv_id, turn, role, text, reply_to, quote_level)`` without quotations in the text.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``reply_to`` is the
-    turn that wrote what the message quotes at its lowest level found: the first
-    turn of the conversation with that text, if it comes before the message. It is
-    null for messages that quote nothing known. Null texts count as empty. Repeated
+    turn that wrote what the message quotes at its lowest level found: of several
+    with that text, the latest before the message. It is null for messages that
+    quote nothing known. Null texts count as empty. Repeated
     rows stay, and are linked alike.
     """
     parsed = messages.select("conv_id", "turn", "role", quote_levels(F.col("text")).alias("lines"))
-    levels = F.array_max(F.transform("lines", lambda x: x["level"]))
-    quoted = F.when(levels > 0, F.transform(F.sequence(F.lit(1), F.greatest(levels, F.lit(1))), lambda n: passage_hash(at_level(F.col("lines"), n))))
-    own = staged(
-        parsed.select("conv_id", "turn", "role", at_level(F.col("lines"), F.lit(0)).alias("text"), quoted.alias("quoted")).withColumn("passage", passage_hash(F.col("text"))),
-        "messages",
+    own = parsed.select("conv_id", "turn", "role", at_level(F.col("lines"), F.lit(0)).alias("text"))
+    passages = (
+        parsed.where("conv_id is not null and turn is not null")
+        .select("conv_id", "turn", "lines", F.explode(F.array_distinct(F.transform("lines", lambda x: x["level"]))).alias("level"))
+        .select("conv_id", "turn", "level", passage_hash(at_level(F.col("lines"), F.col("level"))).alias("passage"))
+        .where("passage is not null")
     )
-    originals = own.where("passage is not null").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quotes = own.where("quoted is not null").select("conv_id", "turn", F.posexplode("quoted").alias("level", "passage")).distinct()
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     links = staged(
-        quotes.join(originals, ["conv_id", "passage"])
-        .where("source < turn")
+        passages.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+        .where("level > 0 and source is not null")
         .groupBy("conv_id", "turn")
-        .agg(F.min(F.struct((F.col("level") + 1).alias("level"), F.col("source"))).alias("link")),
+        .agg(F.min(F.struct("level", "source")).alias("link")),
         "replies",
     )
     return (

@@ -79,6 +79,13 @@ def test_nested_replies_with_announced_quotations(spark):
     assert got == [(1, "Where?", 0, 1), (2, "At the port.", 1, 2), (3, "Fine.", 2, 3)]
 
 
+def test_replies_to_repeated_texts_find_the_latest(spark):
+    # made-up turns
+    texts = ["Tea?", "> Tea?\nYes.", "> Yes.\nMilk?", "> Milk?\nYes.", "> Yes.\nHere.", "> Here.\nYes."]
+    found = quotations.unquoted_conversations(spark.createDataFrame([(1, i, "user", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string"))
+    assert sorted((r["turn"], r["root"], r["depth"]) for r in found.collect()) == [(i, 0, i) for i in range(6)]
+
+
 def test_long_reply_chains_keep_their_order(spark):
     rows = [(7, i, "user", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(40)]
     found = quotations.unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
