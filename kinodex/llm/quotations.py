@@ -1,13 +1,16 @@
 """Rebuild conversations from messages that quote each other.
 
 Lines that start with ``>`` are quotations, one level per sign. What a message
-quotes at a level is hashed and joined to the message of the same thread that
-wrote it. So each message finds what it replies to, and the conversation can be
-read in reply order with the quotations taken out.
+quotes at a level is hashed, whole and by paragraph, line and sentence, and meets
+the same passages of earlier messages of the thread. So each message finds what it
+replies to, and the conversation can be read in reply order with the quotations
+taken out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +18,21 @@ from kinodex.session import staged
 
 QUOTE = r"^((?:\s*>)*)"
 ATTRIBUTION = r"^On .+ wrote:\s*$"
+#: White space after a closing sign, but not after the number of a list item; nothing need follow a full-width sign.
+SENTENCE_END = r"""(?<=[.!?…]["'”’)]{0,2})(?<!^\s{0,9}\d{1,3}\.)\s+|(?<=[。！？])"""
+
 
+def passages(text: Column) -> Column:
+    """The text, its paragraphs, lines and sentences, without regard to case and white space.
 
-def passage_hash(text: Column) -> Column:
-    """Hash of a passage, without regard to case and white space; null if nothing is left."""
-    plain = F.lower(F.regexp_replace(text, r"\s+", ""))
-    return F.when(plain != "", F.sha2(plain, 256))
+    A sentence may run over several lines or end with its line. Parts without a
+    letter or digit don't count, but a whole text may be a mere sign.
+    """
+    paragraphs, lines = F.split(text, r"\n\s*\n"), F.split(text, r"\n")
+    sentences = [F.flatten(F.transform(parts, lambda part: F.split(part, SENTENCE_END))) for parts in (paragraphs, lines)]
+    parts = F.filter(F.concat(paragraphs, lines, *sentences), lambda part: part.rlike(r"[\p{L}\p{N}]"))
+    plain = F.transform(F.concat(F.array(text), parts), lambda part: F.lower(F.regexp_replace(part, r"\s+", "")))
+    return F.array_distinct(F.filter(plain, lambda part: part != ""))
 
 
 def quote_levels(text: Column) -> Column:
@@ -36,33 +48,43 @@ def quote_levels(text: Column) -> Column:
 
 def at_level(lines: Column, level: Column) -> Column:
     """The text of one quotation level, without lines that announce a quotation; level 0 is the message's own."""
-    kept = F.filter(lines, lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION))
-    return F.trim(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
+    return F.trim(F.array_join(F.transform(F.filter(lines, written_at(level)), lambda x: x["line"]), "\n"))
+
+
+def spaced_at_level(lines: Column, level: Column) -> Column:
+    """Like at_level, with empty lines in place of all others, so that they part paragraphs."""
+    held = written_at(level)
+    return F.array_join(F.transform(lines, lambda x: F.when(held(x), x["line"]).otherwise("")), "\n")
+
+
+def written_at(level: Column) -> Callable[[Column], Column]:
+    return lambda x: (x["level"] == level) & ~x["line"].rlike(ATTRIBUTION)
 
 
 def linked_replies(messages: DataFrame) -> DataFrame:
     """``(conv_id, turn, role, text, reply_to, quote_level)`` without quotations in the text.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``reply_to`` is the
-    turn that wrote what the message quotes at its lowest level found: of several
-    with that text, the latest before the message. It is null for messages that
-    quote nothing known. Null texts count as empty. Repeated
+    turn that wrote what the message quotes at its lowest level found. The longest
+    passage found there decides, so a stock phrase doesn't outweigh the rest; of
+    several turns with that passage, it is the latest before the message. It is null
+    for messages that quote nothing known. Null texts count as empty. Repeated
     rows stay, and are linked alike.
     """
     parsed = messages.select("conv_id", "turn", "role", quote_levels(F.col("text")).alias("lines"))
     own = parsed.select("conv_id", "turn", "role", at_level(F.col("lines"), F.lit(0)).alias("text"))
-    passages = (
+    held = (
         parsed.where("conv_id is not null and turn is not null")
         .select("conv_id", "turn", "lines", F.explode(F.array_distinct(F.transform("lines", lambda x: x["level"]))).alias("level"))
-        .select("conv_id", "turn", "level", passage_hash(at_level(F.col("lines"), F.col("level"))).alias("passage"))
-        .where("passage is not null")
+        .select("conv_id", "turn", "level", F.explode(passages(spaced_at_level(F.col("lines"), F.col("level")))).alias("passage"))
+        .select("conv_id", "turn", "level", F.length("passage").alias("size"), F.unhex(F.sha2("passage", 256)).alias("passage"))
     )
     earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     links = staged(
-        passages.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+        held.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
         .where("level > 0 and source is not null")
         .groupBy("conv_id", "turn")
-        .agg(F.min(F.struct("level", "source")).alias("link")),
+        .agg(F.min_by(F.struct("level", "source"), F.struct("level", -F.col("size"), -F.col("source"))).alias("link")),
         "replies",
     )
     return (

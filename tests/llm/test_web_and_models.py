@@ -86,6 +86,23 @@ def test_replies_to_repeated_texts_find_the_latest(spark):
     assert sorted((r["turn"], r["root"], r["depth"]) for r in found.collect()) == [(i, 0, i) for i in range(6)]
 
 
+def test_quoted_parts_link_messages(spark):
+    # made-up turns
+    rows = [
+        (0, "Yes. The boat leaves at noon. Bring a coat.\n\nTickets:\n1. adults\n2. children", None),
+        (1, "Yes. Who brings the\nbread?", None),
+        (2, "> The boat leaves\n> at noon.\nFrom where?", 0),
+        (3, "> 2. children\nTwo of them.", 0),
+        (4, "> Yes. The boat leaves at noon.\nGood.", 0),
+        (5, "> Who brings the bread?\nI do.\n> Bring a coat.\nOf course.", 1),
+        (6, "On Mon, A wrote:\n> From where?\nOn Tue, B wrote:\n> Two of them.\nPier 4, and fine.", 3),
+        (7, "> Of course.\nGreat.", 5),
+        (8, "> 1. never said\nWhat?", None),
+    ]
+    found = quotations.linked_replies(spark.createDataFrame([(1, i, "user", t) for i, t, _ in rows], "conv_id long, turn long, role string, text string"))
+    assert sorted((r["turn"], r["reply_to"]) for r in found.collect()) == [(i, source) for i, _, source in rows]
+
+
 def test_long_reply_chains_keep_their_order(spark):
     rows = [(7, i, "user", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(40)]
     found = quotations.unquoted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
