@@ -8,6 +8,7 @@ id, so a rerun writes the same records.
 
 from __future__ import annotations
 
+import codecs
 import re
 from base64 import b32encode
 from collections.abc import Iterator
@@ -25,6 +26,18 @@ BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|hea
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*(?:>|\Z)")
 TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 
+HEADER_CHARSET = re.compile(r"""^content-type[ \t]*:.*?\bcharset\s*=\s*["']?([^\s"';,]+)""", re.M | re.I)
+META = re.compile(rb"<!--.*?(?:-->|\Z)|<meta\b[^>]*", re.S | re.I)
+META_CHARSET = re.compile(rb"""\bcharset\s*=\s*["']?\s*([^\s"'/;,]+)""", re.I)
+MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+#: Charsets that pages name when they use a larger one, as browsers read them.
+WIDER = {
+    "ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254", "iso8859-11": "cp874", "tis-620": "cp874",
+    "shift_jis": "cp932", "euc_kr": "cp949", "gb2312": "gb18030", "gbk": "gb18030", "big5": "big5hkscs",
+}
+#: Python's codecs for text that aren't charsets of pages.
+NOT_CHARSETS = {"idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape", "utf-7"}
+
 DERIVED = (
     "record_id string, refers_to string, warc_type string, target_uri string, content_type string, "
     "source_digest string, block_digest string, block string, record binary"
@@ -42,6 +55,32 @@ def plain_text(html: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def codec(label: str) -> str | None:
+    """Python's codec for a charset as pages name it; null if there is none."""
+    label = re.sub(r"^windows-(\d+)$", r"cp\1", label.lower().removeprefix("x-").removesuffix("-i"))
+    try:
+        name = codecs.lookup(label).name
+        b"x".decode(name, "replace")  # fails for codecs that don't make text
+    except (LookupError, UnicodeError, ValueError):
+        return None
+    return None if name in NOT_CHARSETS else WIDER.get(name, name)
+
+
+def decoded(body: bytes, headers: str) -> str:
+    """A page's text, by its byte order mark, the Content-Type header, its meta tag, or else as UTF-8."""
+    for mark, name in MARKS.items():
+        if body.startswith(mark):
+            return body.decode(name, "replace")
+    sent = HEADER_CHARSET.search(headers)
+    name = codec(sent[1]) if sent else None
+    if not name:
+        stated = (META_CHARSET.search(tag[0]) for tag in META.finditer(body) if not tag[0].startswith(b"<!"))
+        name = next((codec(found[1].decode("latin-1")) for found in stated if found), None)
+        if name and name.startswith(("utf-16", "utf-32")):  # such a tag couldn't be read as single bytes
+            name = None
+    return body.decode(name or "utf-8", "replace")
+
+
 def one_line(value: str) -> str:
     return " ".join(value.split())
 
@@ -69,7 +108,7 @@ def derive(record_id: str | None, uri: str | None, date: str | None, headers: st
     body = body or b""
     status, *rest = [line for line in (headers or "").splitlines() if line.strip()] or [""]
     source = digest(body)
-    html = body.decode("utf-8", "replace")
+    html = decoded(body, headers or "")
     title = TITLE.search(html)
     known = [("source-status", status), *(("source-header", line) for line in rest), ("source-payload-digest", source)]
     if title:
@@ -100,7 +139,8 @@ def derived_records(responses: DataFrame) -> DataFrame:
 
     ``date`` is text in WARC form and ``http_headers`` the status line and header
     lines as received. Nulls are left out of the records; a null body counts as
-    empty. Bytes that aren't UTF-8 are replaced in the text, not in the digests.
+    empty. Bodies are decoded by the charset they are sent with or name themselves,
+    else as UTF-8; bytes outside it are replaced in the text, not in the digests.
     Repeated rows give repeated records. ``record`` holds each record ready to be
     written to a WARC file.
     """

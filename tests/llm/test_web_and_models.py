@@ -123,6 +123,25 @@ def test_warc_records_come_back(spark):
     assert "source-header: X-A: b\r\n" in first["metadata"] and f"source-payload-digest: {warc.digest(page.encode())}" in first["metadata"]
 
 
+@pytest.mark.parametrize(
+    "charset, header, tag, text",
+    [
+        ("cp1251", "Content-Type: text/html; charset=windows-1251", "<meta charset=utf-8>", "Привет"),
+        ("cp932", 'content-type: text/html;charset="Shift_JIS"', "", "日本語①"),
+        ("cp1252", "Content-Type: text/html; charset=ISO-8859-1", "", "café – 5 €"),
+        ("koi8-r", "Content-Type: text/html", '<!-- <meta charset="utf-8"> --><meta http-equiv="Content-Type" content="text/html; charset=koi8-r">', "Привет"),
+        ("gb18030", "Content-Type: text/html; charset=none", "<META CHARSET='gb2312'/>", "镕基"),
+        ("utf-8", "Content-Type: text/html; charset=hex", "<meta charset=utf-16>", "Привет"),
+        ("utf-16", "Content-Type: text/html", "", "Привет"),
+        ("utf-8", "X-Note: charset=koi8-r", "", "Привет"),
+    ],
+)
+def test_pages_are_read_in_their_charset(charset, header, tag, text):
+    page = f"<html><head>{tag}<title>{text}</title></head><body>{text}</body></html>".encode(charset)
+    metadata, conversion = warc.derive("<urn:uuid:1>", "http://a/", None, f"HTTP/1.1 200 OK\r\n{header}\r\nX-A: b", page)
+    assert f"title: {text}\r\n" in metadata[7] and conversion[7] == f"{text}\n{text}"
+
+
 def test_pairs_of_terms_decide_toxicity():
     rng = np.random.default_rng(5)
     texts, toxic = [], []
