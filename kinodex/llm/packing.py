@@ -29,8 +29,9 @@ END_ID = 1
 class WordTokens(dict):
     """Token ids of words (little-endian bytes), each word tokenised once.
 
-    The tokenizer never joins text across a space and ignores case, so a text's
-    ids are those of its words in a row.
+    The tokenizer never joins text across a space, so a text's ids are those of its
+    words in a row. Words are kept as written: the tokenizer composes letters and
+    marks before it lower-cases them, and some exist composed in lower case only.
     """
 
     LIMIT = 200_000
@@ -52,11 +53,11 @@ class WordTokens(dict):
         return ids
 
     def text_ids(self, text: str) -> bytes:
-        if "<|" in text or "Σ" in text:  # special tokens, and a letter whose lower case depends on its place
+        if "<|" in text:  # special tokens
             return self.encode(text)
         if len(self) > self.LIMIT:
             self.clear()
-        return b"".join(map(self.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _TOKENS: dict[str, WordTokens] = {}

@@ -54,6 +54,13 @@ def test_pieces_hold_the_tokenizer_ids(spark):
         assert r["start"] == 1000 * r["piece"] and r["length"] == len(r["ids"]) // 4
 
 
+def test_words_get_the_ids_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordTokens(path)
+    for text in ("H\u0331amza and J\u030cx, H\u0331.", "\u039f\u0394\u039f\u03a3. \u03a3\u0391\u03a3, \u03a3", "\u0130stanbul A\u030a \u0301e"):
+        assert np.frombuffer(words.text_ids(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_has_no_gaps_and_few_sequences(spark):
     lengths = [int(x) for x in np.random.default_rng(1).integers(1, 60, 700)] + [100] * 5 + [33] * 300
     pieces = spark.createDataFrame([(i, 0, n, "x") for i, n in enumerate(lengths)], "doc_id long, piece int, length long, offset string")
