@@ -50,8 +50,8 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[held].sum() + pairs, -30, 30))))
 
 
-def choose_buckets(texts: list[np.ndarray], toxic: np.ndarray, count: int) -> np.ndarray:
-    """The buckets most associated with a label, by chi-squared (3 texts and a value of 10 at least)."""
+def choose_buckets(texts: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """All buckets associated with a label, by chi-squared (3 texts and a value of 10 at least)."""
     held, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for text, label in zip(texts, toxic):
         held[text] += 1
@@ -59,29 +59,58 @@ def choose_buckets(texts: list[np.ndarray], toxic: np.ndarray, count: int) -> np
     n, p = len(texts), toxic.mean()
     spread = held * p * (1 - p) * (1 - held / n)
     value = np.where((held >= 3) & (spread > 0), (bad - held * p) ** 2 / np.maximum(spread, 1e-9), 0)
-    best = np.argsort(-value, kind="stable")[:count]
-    return np.sort(best[value[best] >= 10])
-
-
-def fit(texts: list[np.ndarray], toxic: np.ndarray, terms: int = 512, rank: int = 8, steps: int = 300, decay: float = 1e-4) -> FactorizationMachine:
+    return np.flatnonzero(value >= 10)
+
+
+class HeldTerms:
+    """A matrix of texts by chosen buckets, 1 where a text holds one; only these places are stored."""
+
+    def __init__(self, texts: list[np.ndarray], buckets: np.ndarray):
+        place = np.full(BUCKETS, -1, np.int32)
+        place[buckets] = np.arange(len(buckets))
+        held = [found[found >= 0] for found in (place[text] for text in texts)]
+        sizes = np.array([len(h) for h in held])
+        self.shape = len(texts), len(buckets)
+        self.column = np.concatenate(held)
+        row = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        self.row = row[np.argsort(self.column, kind="stable")]
+        self.filled, self.row_starts = np.flatnonzero(sizes), (np.cumsum(sizes) - sizes)[sizes > 0]
+        self.column_starts = np.searchsorted(np.sort(self.column), np.arange(len(buckets)))
+
+    def times(self, values: np.ndarray) -> np.ndarray:
+        """Sums of the values (one row a bucket) that each text holds."""
+        out = np.zeros((self.shape[0], values.shape[1]), np.float32)
+        if len(self.column):
+            out[self.filled] = np.add.reduceat(values[self.column], self.row_starts, axis=0)
+        return out
+
+    def turned_times(self, values: np.ndarray) -> np.ndarray:
+        """Sums of the values (one row a text) over the texts that hold each bucket."""
+        if not len(self.column):
+            return np.zeros((self.shape[1], values.shape[1]), np.float32)
+        return np.add.reduceat(values[self.row], self.column_starts, axis=0)
+
+
+def fit(texts: list[np.ndarray], toxic: np.ndarray, rank: int = 8, steps: int = 300, decay: float = 1e-4) -> FactorizationMachine:
     """Fit by Adam on the log loss. Without both labels, the score is the share of toxic texts."""
     share = float(np.clip(toxic.mean(), 1e-6, 1 - 1e-6)) if len(toxic) else 1e-6
     bias = float(np.log(share / (1 - share)))
     if not 1e-6 < share < 1 - 1e-6:
         return FactorizationMachine(np.empty(0, np.int64), bias, np.zeros(0), np.zeros((0, rank)))
-    buckets = choose_buckets(texts, toxic, terms)
-    x = np.zeros((len(texts), len(buckets)), np.float32)
-    for row, held in zip(x, texts):
-        row[np.searchsorted(buckets, held[np.isin(held, buckets)])] = 1
+    buckets = choose_buckets(texts, toxic)
+    x = HeldTerms(texts, buckets)
     y = toxic.astype(np.float32)
     params = np.concatenate([np.zeros((len(buckets), 1)), np.random.default_rng(0).normal(0, 0.05, (len(buckets), rank))], axis=1).astype(np.float32)
     mean, square, bias_mean, bias_square = np.zeros_like(params), np.zeros_like(params), 0.0, 0.0
     for step in range(1, steps + 1):
         v = params[:, 1:]
-        xv = x @ v
-        logit = bias + x @ params[:, 0] + ((xv**2).sum(axis=1) - x @ (v**2).sum(axis=1)) / 2  # x is 0 or 1
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) / len(y)
-        grad = np.concatenate([(x.T @ error)[:, None], x.T @ (error[:, None] * xv) - v * (x.T @ error)[:, None]], axis=1) + decay * params
+        sums = x.times(np.concatenate([params[:, :1] - (v**2).sum(axis=1, keepdims=True) / 2, v], axis=1))  # x is 0 or 1
+        xv = sums[:, 1:]
+        logit = bias + sums[:, 0] + (xv**2).sum(axis=1) / 2
+        error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) / len(y)).astype(np.float32)
+        grad = x.turned_times(np.concatenate([error[:, None], error[:, None] * xv], axis=1))
+        grad[:, 1:] -= v * grad[:, :1]
+        grad += decay * params
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
         bias_mean, bias_square = 0.9 * bias_mean + 0.1 * error.sum(), 0.99 * bias_square + 0.01 * error.sum() ** 2
         warm, warm_square = 1 - 0.9**step, 1 - 0.99**step

@@ -155,6 +155,15 @@ def test_pairs_of_terms_decide_toxicity():
     assert score("fool", "group") > 0.7 and max(score("fool"), score("group"), score()) < 0.3
 
 
+def test_every_telling_term_counts():
+    # 700 telling terms, each in 4 of the toxic texts and in no other
+    texts = [np.array([i % 700 + 1]) for i in range(2800)] + [np.array([0])] * 11_200 + [np.array([], int)] * 100
+    model = toxicity.fit(texts, np.arange(14_100) < 2800)
+    place = {int(b): i for i, b in enumerate(model.buckets)}
+    rare = [b for b in range(1, 701) if b not in place or model.score([place[b]]) < 0.7]
+    assert not rare and model.score([place[0]]) < 0.3
+
+
 def test_toxicity_on_odd_rows(spark):
     # made-up texts
     rows = [(i, sentence(i, 30) + (" awfulword" if i % 3 == 0 else "")) for i in range(300)] + [(900, None), (901, ""), (902, "awfulword " * 5000), (902, "awfulword")]
