@@ -24,7 +24,7 @@ TOKEN_PATTERN = (
 # English stop words of the analyzer, in alphabetical order.
 ENGLISH_STOP_WORDS = (
     "a an and are as at be but by for if in into is it no not of on or such "
-    "that the their then these they this to was will with"
+    "that the their then there these they this to was will with"
 ).split()
 
 # Snowball Russian stop-word list, in its published order.

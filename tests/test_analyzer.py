@@ -70,7 +70,10 @@ def test_russian_stop_words_drop():
 
 
 def test_english_stop_list_is_the_analyzer_list():
-    assert len(ENGLISH_STOP_WORDS) == 32 and "the" in ENGLISH_STOP_WORDS and "there" not in ENGLISH_STOP_WORDS
+    assert sorted(ENGLISH_STOP_WORDS) == [
+        "a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "if", "in", "into", "is", "it", "no", "not",
+        "of", "on", "or", "such", "that", "the", "their", "then", "there", "these", "they", "this", "to", "was", "will", "with",
+    ]
 
 
 @pytest.mark.parametrize(
