@@ -42,6 +42,7 @@ LETTER, DIGIT, SIGN, SPACE = "letter", "digit", "sign", "space"
 END = "</w>"
 FEW = 16
 STATES = 400_000
+WORDS_KEPT = 100_000
 SPACES = re.compile("[ \n]")
 #: Texts of these letters alone are composed already, and each letter has one lower-case form.
 PLAIN = re.compile("[\\x00-\u012f\u0131-\u02ff\u0400-\u0482\u048a-\u052f\u2010-\u2027\u4e00-\u9fff]*").fullmatch
@@ -269,8 +270,10 @@ class Transducer:
 
     def count(self, text: str) -> int:
         """Tokens of a whole text; special tokens' own texts count as one token."""
-        if len(self.states) > STATES or len(self.words) > STATES:
+        if len(self.states) > STATES:
             self.restart()
+        if len(self.words) > WORDS_KEPT:
+            self.words.clear()
         parts = self.special.split(text) if "<" in text else [text]
         return len(parts) - 1 + sum(sum(map(self.words.__getitem__, self.normalised(part).replace("\n", " ").split(" "))) for part in parts)
 
