@@ -15,6 +15,7 @@ and the second pass shuffles more.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ MASS = 1 << 24
 #: Counters of a summary, as a multiple of its mass divided by the threshold.
 SPARE = 4
 #: Bytes of text that a task looks at together, unless a single text is longer.
-SLICE = 1 << 23
+SLICE = 1 << 22
 LOWER = bytes(range(256)).lower()
 GAP = np.isin(np.arange(256), list(b" \t.,;:!?\n\v\f\r"))
 STOP = GAP & ~np.isin(np.arange(256), list(b" \t"))
@@ -51,7 +52,7 @@ class Words:
         first = int(gap[0])
         self.vocabulary = coded.dictionary
         self.ids = coded.indices.to_numpy()[first::2].astype(np.int64)
-        self.piece = np.cumsum(STOP[signs], dtype=np.int64)[edges[:-1][first::2]]
+        self.piece = np.searchsorted(np.flatnonzero(STOP[signs]), edges[:-1][first::2])
 
     def phrases(self, length: int) -> np.ndarray:
         """Where phrases of so many words start."""
@@ -86,17 +87,15 @@ class Words:
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
     """The words of ``(lang, text)`` rows, by language and in slices of bounded size."""
     for batch in batches:
-        by_lang: dict[str, list[bytes]] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-            texts = by_lang.setdefault(lang, [])
-            texts.append(text)
-            if sum(map(len, texts[-1:])) > SLICE:
-                yield lang, Words(by_lang.pop(lang))
-        for lang, texts in by_lang.items():
-            size = np.cumsum([len(t) for t in texts]) // SLICE
-            for part in np.unique(size):
-                a, b = np.searchsorted(size, [part, part + 1])
-                yield lang, Words(texts[a:b])
+        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE
+        for start, end in pairwise([*np.unique(part, return_index=True)[1].tolist(), len(part)]):
+            rows = batch.slice(start, end - start)
+            by_lang: dict[str, list[bytes]] = {}
+            for lang, text in zip(rows["lang"].to_pylist(), rows["text"].cast(pa.binary()).to_pylist()):
+                by_lang.setdefault(lang, []).append(text)
+            while by_lang:
+                lang, texts = by_lang.popitem()
+                yield lang, Words(texts)
 
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +145,7 @@ def frequent_filter(texts: DataFrame, longest: int, threshold: int, filter_bits:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = min(max(size * longest // 2 // mass, 1).bit_length(), filter_bits - 3)
-    flush = 1 << 22
+    flush = 1 << 21
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summed(hashes: list[np.ndarray]) -> pa.RecordBatch:

@@ -42,7 +42,6 @@ LETTER, DIGIT, SIGN, SPACE = "letter", "digit", "sign", "space"
 END = "</w>"
 FEW = 16
 STATES = 400_000
-WORDS_KEPT = 100_000
 SPACES = re.compile("[ \n]")
 #: Texts of these letters alone are composed already, and each letter has one lower-case form.
 PLAIN = re.compile("[\\x00-\u012f\u0131-\u02ff\u0400-\u0482\u048a-\u052f\u2010-\u2027\u4e00-\u9fff]*").fullmatch
@@ -124,19 +123,6 @@ class State(dict):
         return found
 
 
-class Words(dict):
-    """Tokens of what stands between white space, each remembered if short."""
-
-    def __init__(self, count):
-        self.count = count
-
-    def __missing__(self, word: str) -> int:
-        tokens = self.count(word)
-        if len(word) < 32:
-            self[word] = tokens
-        return tokens
-
-
 class Transducer:
     """A tokenizer file as a transducer over normalised text.
 
@@ -171,7 +157,6 @@ class Transducer:
         """Forget all transitions, which keeps memory bounded under texts of random letters."""
         self.states: dict[tuple, State] = {}
         self.start = self._state(None, ((self.tree, None, 0),))
-        self.words = Words(self.run)
 
     def _below(self, node: dict) -> list[str] | None:
         """Tokens that go on from a node, where they are few."""
@@ -272,10 +257,8 @@ class Transducer:
         """Tokens of a whole text; special tokens' own texts count as one token."""
         if len(self.states) > STATES:
             self.restart()
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
         parts = self.special.split(text) if "<" in text else [text]
-        return len(parts) - 1 + sum(sum(map(self.words.__getitem__, self.normalised(part).replace("\n", " ").split(" "))) for part in parts)
+        return len(parts) - 1 + sum(self.run(self.normalised(part)) for part in parts)
 
     def state_map(self, chunk: str) -> StateMap:
         """What a chunk does to any state before it. The text since the last white space names the state after it."""
