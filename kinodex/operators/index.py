@@ -167,10 +167,24 @@ def field_statistics(post: DataFrame) -> DataFrame:
     )
 
 
-def refresh_postings(old: DataFrame, replaced_ids: DataFrame, new_docs_postings: DataFrame) -> DataFrame:
-    """Postings after documents were upserted: old rows of replaced ids go, new rows come."""
-    kept = old.join(replaced_ids.select("id"), "id", "left_anti")
-    return kept.unionByName(new_docs_postings.select(*old.columns))
+def sum_vocabulary(parts: DataFrame) -> DataFrame:
+    """One vocabulary from several, or from one and later changes to it; terms that no value holds any more go."""
+    return parts.groupBy("field", "term").agg(F.sum("df").alias("df"), F.sum("cf").alias("cf")).where("df > 0")
+
+
+def vocabulary_change(change: DataFrame) -> DataFrame:
+    """Change of each term's df and cf by postings that come (``sign`` 1) and go (-1)."""
+    sums = change.groupBy("field", "term").agg(F.sum("sign").alias("df"), F.sum(F.col("sign") * F.col("tf")).alias("cf"))
+    return sums.where("df <> 0 or cf <> 0")
+
+
+def updated_statistics(old: DataFrame, change: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Field statistics after postings came and went, without reading the others."""
+    values = change.groupBy("field", "id", "elem", "sign").agg(F.first("dl").alias("dl"))
+    moved = values.select("field", F.col("sign").cast("long").alias("n"), (F.col("sign") * F.col("dl")).cast("long").alias("total_dl"))
+    sizes = old.select("field", "n", "total_dl").unionByName(moved).groupBy("field").agg(F.sum("n").alias("n"), F.sum("total_dl").alias("total_dl"))
+    terms = vocab.groupBy("field").agg(F.count(F.lit(1)).alias("distinct_terms"))
+    return sizes.join(terms, "field").select("field", "n", "total_dl", (F.col("total_dl") / F.col("n")).alias("avgdl"), "distinct_terms")
 
 
 ANALYZED_KINDS = ("match", "multi_match", "query_string", "nested")

@@ -3,9 +3,9 @@
 Requests are reduced to query signatures first (the analyzed terms plus the
 options that change the answer), so a query logged thousands of times is
 scored once. Scoring is BM25 over postings joined with per-field statistics;
-ranking is a two-level top-k (per hash bucket of the document id, then per
-signature), so a query matching most of the corpus never sorts all its hits
-in one task. Totals are plain counts with map-side partial aggregation.
+each task keeps only its own best hits of a signature before they are ranked
+together, so a query matching most of the corpus never sorts all its hits in
+one task. Totals are plain counts with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from kinodex.session import ship_package
 
 K1, B = 1.2, 0.75
 DEFAULT_PAGE = 10
-TOPK_BUCKETS = 64
 MAX_EXPANSIONS = 50
 
 HIT_COLUMNS = ("request_id", "rank", "id", "score", "total")
@@ -104,38 +103,27 @@ def page_length(requests: DataFrame) -> int:
     return max(1, longest or 1)
 
 
-def bucket_best(scored: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` best hits of each query in each bucket of documents, with the bucket's number of hits.
+def best_hits(hits: DataFrame, keep: int) -> DataFrame:
+    """(qkey, rank, id, score): the ``keep`` best hits of each query, by score, then id.
 
-    Only these leave a bucket, however many documents a query matches.
+    The window holds nothing but the rank, so each task drops all but its own best hits
+    before the shuffle, however many documents a query matches.
     """
-    bucket = Window.partitionBy("qkey", "bucket")
-    return (
-        scored.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(TOPK_BUCKETS)).cast("int"))
-        .withColumns({"place": F.row_number().over(bucket.orderBy(F.desc("score"), F.asc("id"))), "hits": F.count(F.lit(1)).over(bucket)})
-        .where(F.col("place") <= keep)
-    )
+    order = Window.partitionBy("qkey").orderBy(F.desc("score"), F.asc("id"))
+    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep).select("qkey", "rank", "id", "score")
 
 
-def rank_hits(best: DataFrame, request_keys: DataFrame, requests: DataFrame) -> DataFrame:
-    """(request_id, rank, id, score, total) from the best hits per signature and bucket.
+def rank_hits(hits: DataFrame, request_keys: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, rank, id, score, total) from the hits (qkey, id, score) of each signature.
 
-    Per signature: total = number of hits; the best hits by score desc, id
-    asc, as many as its largest page. Each request keeps its own page;
-    page_size 0 gives one row with rank 0 and no id.
+    total = number of hits of the signature. Each request gets its own page of the
+    best; page_size 0 gives one row with rank 0 and no id. ``hits`` are read twice, so
+    they should be stored.
     """
     pages = requests.select("request_id", F.coalesce(F.col("page_size"), F.lit(DEFAULT_PAGE)).alias("size"))
-    want = request_keys.join(pages, "request_id")
-    k = want.groupBy("qkey").agg(F.max("size").alias("k"))
-    totals = best.where(F.col("place") == 1).groupBy("qkey").agg(F.sum("hits").alias("total"))
-
-    order = [F.desc("score"), F.asc("id")]
-    first = best.join(k, "qkey").where(F.col("place") <= F.col("k"))
-    top = first.withColumn("rank", F.row_number().over(Window.partitionBy("qkey").orderBy(*order)))
-    top = top.where(F.col("rank") <= F.col("k")).select("qkey", "rank", "id", "score")
-
-    paged = want.join(top, "qkey").where(F.col("rank") <= F.col("size"))
-    paged = paged.join(totals, "qkey").select(
+    totals = hits.groupBy("qkey").agg(F.count(F.lit(1)).alias("total"))
+    top = best_hits(hits, page_length(requests)).join(totals, "qkey")
+    paged = request_keys.join(pages, "request_id").join(top, "qkey").where(F.col("rank") <= F.col("size")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "id", F.col("score").cast("double").alias("score"),
         F.col("total").cast("bigint").alias("total"),
     )

@@ -8,6 +8,10 @@ vocabulary map and the postings read it instead of re-tokenizing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from kinodex.operators import index
 from kinodex.plans import sync
 from kinodex.plans.catalog import snapshot_catalog
 from kinodex.plans.targets import loaded_targets, new_store
-from kinodex.session import fresh_folder, run_concurrently
+from kinodex.session import fresh_folder, run_concurrently, staged
 from kinodex.sources.tables import read_catalog, read_table
 
 TOKEN_COLUMNS = ("id", "field", "entry", "position", "token")
@@ -55,7 +59,44 @@ def query_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return index.query_terms(read_table(spark, source_dir, "search_requests"))
 
 
-def write_index(spark: SparkSession, docs: DataFrame, fields, folder: str) -> dict[str, str]:
+@dataclass(frozen=True)
+class SegmentedIndex:
+    """A written index that grows by segments, oldest first.
+
+    A segment's folder is never changed. It holds the ``postings`` of the documents it
+    brought, the ids it ``replaced``, and what it added to the counts of the
+    ``vocabulary`` and of each field (``sizes``), less what the replaced documents
+    had there. The first segment is a whole index and replaces nothing.
+    """
+
+    segments: tuple[str, ...]
+
+    def _read(self, spark: SparkSession, table: str, segments: Iterable[str]) -> DataFrame:
+        return spark.read.parquet(*[f"{s}/{table}" for s in segments])
+
+    def postings(self, spark: SparkSession) -> DataFrame:
+        """Postings of each document's newest version."""
+        first, *later = self.segments
+        found = spark.read.parquet(f"{first}/postings")
+        if not later:
+            return found
+        numbered = lambda table: [spark.read.parquet(f"{s}/{table}").withColumn("segment", F.lit(i)) for i, s in enumerate(later, 1)]
+        newest = reduce(DataFrame.unionByName, numbered("replaced")).groupBy(F.col("id").alias("replaced")).agg(F.max("segment").alias("newest"))
+        rows = reduce(DataFrame.unionByName, numbered("postings"), found.withColumn("segment", F.lit(0)))
+        stale = (F.col("id") == F.col("replaced")) & (F.col("segment") < F.col("newest"))
+        return rows.join(newest, stale, "left_anti").select(*found.columns)
+
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        if len(self.segments) == 1:
+            return self._read(spark, "vocabulary", self.segments)
+        return index.sum_vocabulary(self._read(spark, "vocabulary", self.segments))
+
+    def field_statistics(self, spark: SparkSession) -> DataFrame:
+        """Statistics as the newest segment wrote them."""
+        return self._read(spark, "field_statistics", self.segments[-1:])
+
+
+def write_index(spark: SparkSession, docs: DataFrame, fields, folder: str) -> SegmentedIndex:
     """Write postings, vocabulary and statistics of ``docs`` under ``folder``.
 
     Token occurrences are counted per field value and staged once, so the
@@ -71,57 +112,60 @@ def write_index(spark: SparkSession, docs: DataFrame, fields, folder: str) -> di
         lambda: index.vocabulary(post).write.parquet(paths["vocabulary"]),
         lambda: index.field_statistics(post).write.parquet(paths["field_statistics"]),
     )
-    return paths
+    return SegmentedIndex((folder,))
 
 
 def index_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the movies index and return its field statistics."""
-    paths = write_index(spark, loaded_targets(spark, source_dir)["movies"], index.MOVIE_FIELDS, fresh_folder(spark, "movies-index"))
-    return spark.read.parquet(paths["field_statistics"])
+    built = write_index(spark, loaded_targets(spark, source_dir)["movies"], index.MOVIE_FIELDS, fresh_folder(spark, "movies-index"))
+    return built.field_statistics(spark)
 
 
 def person_index_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the persons index (names and film titles) and return its field statistics."""
-    paths = write_index(spark, loaded_targets(spark, source_dir)["persons"], index.PERSON_FIELDS, fresh_folder(spark, "persons-index"))
-    return spark.read.parquet(paths["field_statistics"])
+    built = write_index(spark, loaded_targets(spark, source_dir)["persons"], index.PERSON_FIELDS, fresh_folder(spark, "persons-index"))
+    return built.field_statistics(spark)
 
 
 def refresh_index(
-    spark: SparkSession, paths: dict[str, str], upserted: DataFrame, fields, folder: str,
-    replaced_ids: DataFrame | None = None,
-) -> dict[str, str]:
-    """Refresh a written index after ``upserted`` documents replaced or joined the target.
-
-    Postings of replaced ids (by default the upserted ones) are dropped and
-    those of the new versions added; vocabulary and statistics are
-    recomputed from the refreshed postings.
+    spark: SparkSession, current: SegmentedIndex, upserted: DataFrame, fields, folder: str,
+    replaced_ids: DataFrame | None = None, merge_after: int = 16,
+) -> SegmentedIndex:
+    """The index after ``upserted`` documents replaced or joined the target.
+
+    Writes one segment with the new versions' postings; old postings stay where they
+    are. ``replaced_ids`` (by default the upserted ones) lose their earlier postings.
+    After ``merge_after`` segments, the live postings are written anew as one.
     """
-    out = {name: f"{folder}/{name}" for name in ("token_counts", "terms", "postings", "vocabulary", "field_statistics")}
+    out = {name: f"{folder}/{name}" for name in ("token_counts", "terms", "postings", "replaced", "vocabulary", "field_statistics")}
     index.value_token_counts(index.tokens(upserted, fields)).write.parquet(out["token_counts"])
     counts = spark.read.parquet(out["token_counts"])
     index.term_map(counts).write.parquet(out["terms"])
-    fresh = index.postings(None, spark.read.parquet(out["terms"]), counts)
-    old = spark.read.parquet(paths["postings"])
-    replaced = replaced_ids if replaced_ids is not None else upserted.select("id")
-    index.refresh_postings(old, replaced, fresh).write.parquet(out["postings"])
-    post = spark.read.parquet(out["postings"])
     run_concurrently(
-        lambda: index.vocabulary(post).write.parquet(out["vocabulary"]),
-        lambda: index.field_statistics(post).write.parquet(out["field_statistics"]),
+        lambda: index.postings(None, spark.read.parquet(out["terms"]), counts).write.parquet(out["postings"]),
+        lambda: (replaced_ids if replaced_ids is not None else upserted).select("id").distinct().write.parquet(out["replaced"]),
     )
-    return out
+    gone = current.postings(spark).join(spark.read.parquet(out["replaced"]), "id", "left_semi")
+    come = spark.read.parquet(out["postings"])
+    change = staged(come.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1))), "index-change")
+    index.vocabulary_change(change).write.parquet(out["vocabulary"])
+    refreshed = SegmentedIndex((*current.segments, folder))
+    index.updated_statistics(current.field_statistics(spark), change, refreshed.vocabulary(spark)).write.parquet(out["field_statistics"])
+    if len(refreshed.segments) <= merge_after:
+        return refreshed
+    merged = f"{folder}/merged"
+    run_concurrently(*[
+        (lambda name=name: getattr(refreshed, name)(spark).write.parquet(f"{merged}/{name}")) for name in ("postings", "vocabulary", "field_statistics")
+    ])
+    return SegmentedIndex((merged,))
 
 
 def index_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Index of the full load, refreshed with the documents one incremental pass upserted."""
     store = new_store(spark)
     sync.run_pass(spark, store, read_catalog(spark, source_dir), sync.FULL)
-    before = sync.current_target(spark, store, "movies")
-    paths = write_index(spark, before, index.MOVIE_FIELDS, fresh_folder(spark, "movies-index"))
+    built = write_index(spark, sync.current_target(spark, store, "movies"), index.MOVIE_FIELDS, fresh_folder(spark, "movies-index"))
     current = snapshot_catalog(spark, source_dir)
     sync.run_pass(spark, store, current, sync.INCREMENTAL)
-    commit = store.current(spark)
-    staged = spark.read.parquet(store.staging_path("movies", commit.targets["movies"].rsplit("/", 1)[-1]))
-    upserted = staged.where(F.col("status") == "accepted").select(*before.columns)
-    out = refresh_index(spark, paths, upserted, index.MOVIE_FIELDS, fresh_folder(spark, "movies-index"))
-    return spark.read.parquet(out["field_statistics"])
+    upserted = store.accepted_documents(spark, store.current(spark), "movies")
+    return refresh_index(spark, built, upserted, index.MOVIE_FIELDS, fresh_folder(spark, "movies-index")).field_statistics(spark)

@@ -107,18 +107,13 @@ class SearchContext:
         run_concurrently(*[(lambda df=df, p=p: df.write.parquet(p)) for (_, df), p in zip(named, paths)])
         return [self.spark.read.schema(df.schema).parquet(p) for (_, df), p in zip(named, paths)]
 
-    def best_hits(self, scored: DataFrame, reqs: DataFrame) -> DataFrame:
-        """What can appear on a page of ``reqs``, written; other hits are only counted."""
-        return self.stage(("best", S.bucket_best(scored, S.page_length(reqs))))[0]
-
     @cached_property
     def targets(self) -> "_Targets":
         return _Targets(self)
 
     def _index(self, target: str, fields) -> S.SearchIndex:
-        paths = write_index(self.spark, self.targets[target], fields, f"{self.folder}/index/{target}")
-        read = self.spark.read.parquet
-        return S.SearchIndex(read(paths["postings"]), read(paths["vocabulary"]), read(paths["field_statistics"]))
+        built = write_index(self.spark, self.targets[target], fields, f"{self.folder}/index/{target}")
+        return S.SearchIndex(built.postings(self.spark), built.vocabulary(self.spark), built.field_statistics(self.spark))
 
     @cached_property
     def movie_index(self) -> S.SearchIndex:
@@ -166,8 +161,8 @@ def _match(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex, *, nested:
     terms = ctx.query_terms.join(reqs.select("request_id"), "request_id", "left_semi")
     keys, sig = S.term_signatures(reqs.select("request_id", "field", "operator"), terms, ["field", "operator"])
     keys, sig = ctx.stage(("keys", keys), ("signatures", sig.withColumn("_all", F.col("operator") == "and")))
-    scored = ctx.best_hits(S.score_terms(sig, index, nested=nested, require_all_col="_all"), reqs)
-    return S.rank_hits(scored, keys, reqs)
+    hits = ctx.stage(("hits", S.score_terms(sig, index, nested=nested, require_all_col="_all")))[0]
+    return S.rank_hits(hits, keys, reqs)
 
 
 def movie_match_requests(ctx: SearchContext, operator: str) -> DataFrame:
@@ -220,8 +215,8 @@ def _multi(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex) -> DataFra
     sig = sig.withColumn("field", F.explode(F.split(F.col("_fields"), ","))).where(F.col("field") != "")
     keys, sig = ctx.stage(("keys", keys), ("signatures", sig))
     expansions = ctx.stage(("expansions", S.fuzzy_expansions(sig.select("field", "term", "fuzziness"), index.vocabulary)))[0]
-    scored = ctx.best_hits(S.score_fuzzy(sig, expansions, index), reqs)
-    return S.rank_hits(scored, keys, reqs)
+    hits = ctx.stage(("hits", S.score_fuzzy(sig, expansions, index)))[0]
+    return S.rank_hits(hits, keys, reqs)
 
 
 def multi_match_hits(ctx: SearchContext) -> DataFrame:
@@ -252,8 +247,8 @@ def search_all_hits(ctx: SearchContext) -> DataFrame:
     by_title = words.join(movies.select("id", F.col("title").alias("word")), "word")
     exact = by_id.unionByName(by_title).groupBy("qkey", "id").agg(F.count(F.lit(1)).cast("double").alias("score"))
     scored = text.unionByName(exact).groupBy("qkey", "id").agg(F.sum("score").alias("score"))
-    keys = ctx.stage(("keys", keys))[0]
-    return S.rank_hits(ctx.best_hits(scored, reqs), keys, reqs)
+    keys, hits = ctx.stage(("keys", keys), ("hits", scored))
+    return S.rank_hits(hits, keys, reqs)
 
 
 # ------------------------------------------------------------- exact kinds

@@ -2,29 +2,31 @@
 
 Layout under the store root::
 
-    targets/<movies|persons|genres>/<version>/   documents, keyed by id
-    ledgers/<version>/                            cumulative ledgers (rejects, accepted, refused)
-    staging/<target>/<version>/status=.../        checked documents of one pass
-    commits/                                      one row per committed pass
-    runs/                                         run reports
-
-A pass writes new version folders for the tables it changes and then appends one
-commit row naming every current folder and the new watermark. Readers follow the newest commit, so a pass that
-stops before its commit leaves the previous version current, and a replay
-writes fresh folders instead of touching the half-written ones.
+    targets/<movies|persons|genres>/<version>/bucket=<n>/   documents, keyed by id
+    ledgers/<version>/bucket=<n>/                            cumulative ledgers (rejects, accepted, refused)
+    staging/<target>/<version>/status=.../                   checked documents of one pass
+    commits/                                                 one row per committed pass
+    runs/                                                    run reports
+
+Targets and ledgers are kept in buckets by a hash of the id. A pass reads and writes
+only the buckets that hold ids it changes; its work grows with these, not with the
+table. Then it appends one commit row naming the current folder of every bucket and
+the new watermark. Readers follow the newest commit, so a pass that stops before its
+commit leaves the previous version current, and a replay writes fresh folders instead
+of touching the half-written ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kinodex.session import run_concurrently
 from kinodex.sources.schemas import TARGET_SCHEMAS
 
 TARGETS = ("movies", "persons", "genres")
@@ -37,9 +39,9 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("watermark", T.TimestampType())]
-    + [T.StructField(f"target_{t}", T.StringType()) for t in TARGETS]
-    + [T.StructField("ledgers", T.StringType())]
+    [T.StructField("version", T.LongType()), T.StructField("tag", T.StringType()), T.StructField("watermark", T.TimestampType())]
+    + [T.StructField(f"target_{t}", T.ArrayType(T.StringType())) for t in TARGETS]
+    + [T.StructField("ledgers", T.ArrayType(T.StringType()))]
     + [
         T.StructField("sources", T.StringType()),
         T.StructField("movie_index", T.StringType()),
@@ -64,12 +66,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names in a folder; none if it doesn't exist."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in files.listStatus(place)} if files.exists(place) else set()
+
+
+# The folder of each bucket of a table; None for a bucket without rows.
+Buckets = tuple[str | None, ...]
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 @dataclass
 class Commit:
     version: int
+    tag: str  # names the folders this pass wrote
     watermark: dt.datetime | None
-    targets: dict[str, str]
-    ledgers: str
+    targets: dict[str, Buckets]
+    ledgers: Buckets
     sources: str | None = None  # JSON map of source table → path, for streamed syncs
     movie_index: str | None = None  # folder of the maintained movies index
     stream: str | None = None  # the stream that batch belongs to
@@ -79,7 +97,11 @@ class Commit:
 
 @dataclass
 class Store:
+    """A folder of targets and ledgers. ``buckets`` is how many parts a new table gets: enough
+    that one part fits a few tasks."""
+
     root: str
+    buckets: int = 16
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -111,9 +133,10 @@ class Store:
         r = rows[0]
         return Commit(
             version=r["version"],
+            tag=r["tag"],
             watermark=r["watermark"],
-            targets={t: r[f"target_{t}"] for t in TARGETS},
-            ledgers=r["ledgers"],
+            targets={t: tuple(r[f"target_{t}"]) for t in TARGETS},
+            ledgers=tuple(r["ledgers"]),
             sources=r["sources"],
             movie_index=r["movie_index"],
             stream=r["stream"],
@@ -122,39 +145,58 @@ class Store:
         )
 
     def commit(
-        self, spark: SparkSession, version: int, watermark, targets: dict, ledgers: str,
+        self, spark: SparkSession, version: int, tag: str, watermark, targets: dict[str, Buckets], ledgers: Buckets,
         *, sources=None, movie_index=None, stream=None, batch=None, stream_base=None,
     ) -> None:
         row = (
-            [version, watermark]
-            + [targets[t] for t in TARGETS]
-            + [ledgers]
+            [version, tag, watermark]
+            + [list(targets[t]) for t in TARGETS]
+            + [list(ledgers)]
             + [sources, movie_index, stream, batch, stream_base, dt.datetime.now(dt.timezone.utc)]
         )
         spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("commits"))
 
     # ----------------------------------------------------------------- tables
     def ensure_targets(self, spark: SparkSession) -> Commit:
-        """Create empty typed targets and ledgers when the store has none."""
-        found = self.current(spark)
-        if found is not None:
-            return found
-        tag = self.new_tag(0)
-        targets = {t: self.target_path(t, tag) for t in TARGETS}
-        ledgers = self.ledger_path(tag)
-        writes = [
-            (lambda t=t: spark.createDataFrame([], TARGET_SCHEMAS[t]).write.mode("ignore").parquet(targets[t]))
-            for t in TARGETS
-        ]
-        writes.append(lambda: spark.createDataFrame([], LEDGER_SCHEMA).write.mode("ignore").parquet(ledgers))
-        run_concurrently(*writes)
-        return Commit(version=0, watermark=None, targets=targets, ledgers=ledgers)
+        """The newest version, or empty typed targets and ledgers when the store has none.
+
+        An empty table has no folders and reads as no rows of its declared types.
+        """
+        empty = (None,) * self.buckets
+        return self.current(spark) or Commit(version=0, tag=self.new_tag(0), watermark=None, targets={t: empty for t in TARGETS}, ledgers=empty)
+
+    def read_buckets(self, spark: SparkSession, folders: Iterable[str | None], schema: T.StructType) -> DataFrame:
+        paths = [f for f in folders if f is not None]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    def write_buckets(self, rows: DataFrame, folder: str, buckets: int) -> Buckets:
+        """Write rows by the bucket of their id; a large bucket is shared out over several tasks."""
+        rows.withColumn("bucket", bucket_of("id", buckets)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        written = folder_names(rows.sparkSession, folder)
+        return tuple(f"{folder}/bucket={b}" if f"bucket={b}" in written else None for b in range(buckets))
+
+    def rewrite_buckets(
+        self, spark: SparkSession, current: Buckets, schema: T.StructType, ids: DataFrame, folder: str,
+        update: Callable[[DataFrame], DataFrame],
+    ) -> Buckets:
+        """The table after ``update`` of those buckets that ``ids`` fall into; the others keep their folders."""
+        touched = {r["bucket"] for r in ids.select(bucket_of("id", len(current)).alias("bucket")).distinct().collect()}
+        if not touched:
+            return current
+        old = self.read_buckets(spark, (current[b] for b in touched), schema)
+        new = self.write_buckets(update(old), folder, len(current))
+        return tuple(new[b] if b in touched else path for b, path in enumerate(current))
 
     def read_target(self, spark: SparkSession, commit: Commit, target: str) -> DataFrame:
-        return spark.read.schema(TARGET_SCHEMAS[target]).parquet(commit.targets[target])
+        return self.read_buckets(spark, commit.targets[target], TARGET_SCHEMAS[target])
 
     def read_ledgers(self, spark: SparkSession, commit: Commit) -> DataFrame:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(commit.ledgers)
+        return self.read_buckets(spark, commit.ledgers, LEDGER_SCHEMA)
+
+    def accepted_documents(self, spark: SparkSession, commit: Commit, target: str) -> DataFrame:
+        """What the pass of this commit upserted."""
+        staged = spark.read.parquet(self.staging_path(target, commit.tag))
+        return staged.where("status = 'accepted'").select(*TARGET_SCHEMAS[target].fieldNames())
 
     def append_report(self, spark: SparkSession, report: DataFrame) -> None:
         report.coalesce(1).write.mode("append").parquet(self.path("runs"))

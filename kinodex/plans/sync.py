@@ -106,7 +106,7 @@ def run_pass(
     ``documents`` replaces the selection of what to rebuild (used by the
     streamed sync); ``on_upserted(target_paths, staged)`` runs after the targets
     are written and may return extra commit fields (the refreshed index).
-    A target or ledger table that gets nothing new keeps its folder.
+    A bucket of a target or ledger that gets nothing new keeps its folder.
     With ``base``, an id rejected or refused in this pass gets back its
     document of the base version (or none), so a streamed result does not
     depend on how the feed was cut into batches.
@@ -125,20 +125,23 @@ def run_pass(
     validated = timed_by_target(lambda t: chosen[t].write.partitionBy("status").parquet(staged_paths[t]))
     staged = {t: spark.read.schema(chosen[t].schema).parquet(staged_paths[t]) for t in TARGETS}
 
-    new_targets = {t: store.target_path(t, tag) for t in TARGETS}
+    new_targets = dict(commit.targets)
 
     def write_target(target: str) -> None:
-        fields = TARGET_SCHEMAS[target].fieldNames()
-        accepted = staged[target].where(F.col("status") == "accepted").select(*fields)
-        if (accepted if base is None else staged[target]).isEmpty():
-            new_targets[target] = commit.targets[target]
-            return
-        result = upsert(store.read_target(spark, commit, target), accepted)
-        if base is not None:
-            failed = staged[target].where(F.col("status") != "accepted").select("id")
+        accepted = staged[target].where(F.col("status") == "accepted").select(*TARGET_SCHEMAS[target].fieldNames())
+        failed = staged[target].where(F.col("status") != "accepted").select("id")
+
+        def update(stored: DataFrame) -> DataFrame:
+            result = upsert(stored, accepted)
+            if base is None:
+                return result
             restored = store.read_target(spark, base, target).join(failed, "id", "left_semi")
-            result = result.join(failed, "id", "left_anti").unionByName(restored)
-        result.write.parquet(new_targets[target])
+            return result.join(failed, "id", "left_anti").unionByName(restored)
+
+        new_targets[target] = store.rewrite_buckets(
+            spark, commit.targets[target], TARGET_SCHEMAS[target], accepted if base is None else staged[target],
+            store.target_path(target, tag), update,
+        )
 
     loaded = timed_by_target(write_target)
     if stop_after == "targets":
@@ -155,11 +158,10 @@ def run_pass(
         F.explode(ledger).alias("ledger"), "target", "id",
         F.when(F.col("status") == "rejected", F.col("errors")).alias("errors"),
     )
-    new_ledgers = commit.ledgers
-    if not entries.isEmpty():
-        new_ledgers = store.ledger_path(tag)
-        merged = merge_first_wins(store.read_ledgers(spark, commit), new_entries, ["ledger", "target", "id"])
-        merged.write.parquet(new_ledgers)
+    new_ledgers = store.rewrite_buckets(
+        spark, commit.ledgers, LEDGER_SCHEMA, entries, store.ledger_path(tag),
+        lambda stored: merge_first_wins(stored, new_entries, ["ledger", "target", "id"]),
+    )
     if stop_after == "ledgers":
         raise PassStopped("stopped after merging the ledgers")
 
@@ -167,7 +169,7 @@ def run_pass(
         *[F.count_if(F.col("status") == s).alias(n) for s, n in (("accepted", "loaded"), ("rejected", "rejected"), ("refused", "refused"))]
     )
     totals = (
-        spark.read.schema(LEDGER_SCHEMA).parquet(new_ledgers)
+        store.read_buckets(spark, new_ledgers, LEDGER_SCHEMA)
         .where(F.col("ledger") == "accepted")
         .groupBy("target")
         .agg(F.count(F.lit(1)).alias("accepted_total"))
@@ -187,7 +189,7 @@ def run_pass(
     extra.update(extra_commit or {})
     if on_upserted is not None:
         extra.update(on_upserted(new_targets, staged) or {})
-    store.commit(spark, version, hi, new_targets, new_ledgers, **extra)
+    store.commit(spark, version, tag, hi, new_targets, new_ledgers, **extra)
     store.append_report(spark, report)
     return store.reports(spark).where(F.col("version") == version).select(*REPORT_SCHEMA.fieldNames())
 

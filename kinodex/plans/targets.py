@@ -193,11 +193,11 @@ def restore_targets(spark: SparkSession, folder: str) -> Store:
     empty = store.ensure_targets(spark)
     actions = read_bulk(spark, folder)
     tag = store.new_tag(1)
-    paths = {t: store.target_path(t, tag) for t in TARGET_SCHEMAS}
-    run_concurrently(*[
-        (lambda t=t: documents_from_json(actions, t, TARGET_SCHEMAS[t]).write.parquet(paths[t])) for t in TARGET_SCHEMAS
+    restored = run_concurrently(*[
+        (lambda t=t: store.write_buckets(documents_from_json(actions, t, TARGET_SCHEMAS[t]), store.target_path(t, tag), store.buckets))
+        for t in TARGET_SCHEMAS
     ])
-    store.commit(spark, 1, None, paths, empty.ledgers)
+    store.commit(spark, 1, tag, None, dict(zip(TARGET_SCHEMAS, restored)), empty.ledgers)
     return store
 
 

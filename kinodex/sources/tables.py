@@ -164,14 +164,16 @@ def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` of folder ``root`` as a stream of its files.
 
     A table stored as a folder of part files is streamed from that folder. Otherwise
     files in ``root`` whose names start with the table's name are. Files are picked up
-    as they arrive, ``files_per_batch`` per micro-batch.
+    as they arrive, ``files_per_batch`` per micro-batch, or all that wait.
     """
-    reader = spark.readStream.schema(DECLARED[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(DECLARED[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_folder(spark, table_path(root, name)):
         return reader.option("pathGlobFilter", "*.parquet").parquet(table_path(root, name))
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)

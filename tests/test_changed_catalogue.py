@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinodex.plans import catalog, search, sync, targets
+from kinodex.plans.store import bucket_of
 from kinodex.sources.schemas import DECLARED, TARGET_SCHEMAS
 from kinodex.sources.tables import read_catalog
 from kinodex.streaming import search_stream, sync_stream
@@ -110,11 +111,14 @@ def test_unchanged_tables_keep_their_folders(spark, folder):
     sync.run_pass(spark, store, catalog.snapshot_catalog(spark, folder))
     after = store.current(spark)
     assert {t for t, path in after.targets.items() if path != before.targets[t]} == {"movies", "persons"}
+    moved = {b for b, path in enumerate(after.targets["movies"]) if path != before.targets["movies"][b]}
+    changed = spark.createDataFrame([(M["m1"],), (M["m4"],)], "id string").select(bucket_of("id", store.buckets).alias("b"))
+    assert moved == {r["b"] for r in changed.collect()}
     assert titles(sync.current_target(spark, store, "movies")) == SYNCED
 
 
 def run_stream(spark, store, folder, checkpoint):
-    sync_stream.run_sync_stream(spark, store, folder, folder, str(checkpoint)).awaitTermination()
+    sync_stream.run_sync_stream(spark, store, folder, folder, str(checkpoint), files_per_batch=1).awaitTermination()
     return titles(sync.current_target(spark, store, "movies"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kinodex.functions.analyzer import osa_distance
 from kinodex.operators.contracts import with_defaults
-from kinodex.operators.search import allowed_edits, deletion_variants, fuzzy_expansions
+from kinodex.operators.search import allowed_edits, best_hits, deletion_variants, fuzzy_expansions, rank_hits
 from kinodex.operators.upsert import latest_per_key, merge_first_wins, upsert
 
 
@@ -122,3 +122,16 @@ def test_checked_read_names_table_and_column(spark, tmp_path):
     )
     with pytest.raises(SchemaMismatch, match="person.created"):
         read_table(spark, str(tmp_path), "person")
+
+
+def test_tasks_drop_all_but_their_best_hits_before_the_shuffle(spark):
+    hits = spark.range(1000).selectExpr("id % 3 as qkey", "cast(id as string) as id", "cast(id % 7 as double) as score")
+    best = best_hits(hits, 4)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan[plan.index("Exchange"):]
+    keys = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 9)], "request_id long, qkey long")
+    pages = spark.createDataFrame([(1, 2), (2, None), (3, 0), (4, 5)], "request_id long, page_size int")
+    found = {(r["request_id"], r["rank"]): (r["id"], r["score"], r["total"]) for r in rank_hits(hits, keys, pages).collect()}
+    of_first = sorted(((-float(i % 7), str(i)) for i in range(0, 1000, 3)))[:10]
+    expected = {(2, n): (i, -s, 334) for n, (s, i) in enumerate(of_first, 1)} | {(3, 0): (None, None, 333)}
+    assert found == expected | {(1, n): (i, -s, 334) for n, (s, i) in enumerate(of_first[:2], 1)}

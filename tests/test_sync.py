@@ -1,6 +1,7 @@
 """Laws of the sync jobs: idempotent upserts, safe replays, refresh equals rebuild, streams equal batches."""
 
 import glob
+import json
 import os
 import shutil
 
@@ -75,19 +76,30 @@ def test_report_adds_up(spark, sf0001):
         assert r["loaded"] + r["rejected"] + r["refused"] == sizes[t]
 
 
+INDEX_TABLES = ("postings", "vocabulary", "field_statistics")
+
+
+def same_index(spark, one, other):
+    for table in INDEX_TABLES:
+        assert spark_rows(getattr(one, table)(spark)) == spark_rows(getattr(other, table)(spark)), table
+
+
 def test_refreshed_index_equals_rebuild(spark, sf0001, tmp_path):
     store = targets.new_store(spark)
     sync.run_pass(spark, store, read_catalog(spark, sf0001), sync.FULL)
-    before = sync.current_target(spark, store, "movies")
-    paths = indexing.write_index(spark, before, idx.MOVIE_FIELDS, str(tmp_path / "a"))
+    built = indexing.write_index(spark, sync.current_target(spark, store, "movies"), idx.MOVIE_FIELDS, str(tmp_path / "a"))
     sync.run_pass(spark, store, snapshot_catalog(spark, sf0001), sync.INCREMENTAL)
-    commit = store.current(spark)
-    staged = spark.read.parquet(store.staging_path("movies", commit.targets["movies"].rsplit("/", 1)[-1]))
-    upserted = staged.where(F.col("status") == "accepted").select(*before.columns)
-    refreshed = indexing.refresh_index(spark, paths, upserted, idx.MOVIE_FIELDS, str(tmp_path / "b"))
+    upserted = store.accepted_documents(spark, store.current(spark), "movies")
+    refreshed = indexing.refresh_index(spark, built, upserted, idx.MOVIE_FIELDS, str(tmp_path / "b"))
     rebuilt = indexing.write_index(spark, sync.current_target(spark, store, "movies"), idx.MOVIE_FIELDS, str(tmp_path / "c"))
-    for table in ("postings", "vocabulary", "field_statistics"):
-        assert spark_rows(spark.read.parquet(refreshed[table])) == spark_rows(spark.read.parquet(rebuilt[table])), table
+    same_index(spark, refreshed, rebuilt)
+    # the segment holds the new versions only
+    assert refreshed.segments == (str(tmp_path / "a"), str(tmp_path / "b"))
+    fresh = spark.read.parquet(str(tmp_path / "b" / "postings"))
+    assert fresh.join(upserted, "id", "left_anti").isEmpty()
+    again = indexing.refresh_index(spark, refreshed, upserted.limit(5), idx.MOVIE_FIELDS, str(tmp_path / "d"), merge_after=2)
+    assert again.segments == (str(tmp_path / "d" / "merged"),)
+    same_index(spark, again, rebuilt)
 
 
 def _split_feed_folder(spark, source, tmp_path, parts=3):
@@ -112,9 +124,11 @@ def test_stream_in_batches_equals_snapshot_build(spark, sf0001, tmp_path):
     store = targets.new_store(spark)
     sync.run_pass(spark, store, read_catalog(spark, src), sync.FULL)
     loaded = sync.current_target(spark, store, "movies")
-    query = stream_jobs.run_sync_stream(spark, store, src, src, str(tmp_path / "ckpt"))
+    query = stream_jobs.run_sync_stream(spark, store, src, src, str(tmp_path / "ckpt"), files_per_batch=1, merge_after=1)
     query.awaitTermination()
     assert store.current(spark).batch == 2
+    # the second batch merged the source tables, the third is kept beside them
+    assert len(json.loads(store.current(spark).sources)["changes"]) == 1
     streamed = sync.current_target(spark, store, "movies")
 
     fresh = targets.accepted_targets(snapshot_catalog(spark, sf0001))["movies"]
@@ -132,10 +146,9 @@ def test_streamed_index_equals_rebuild(spark, sf0001, tmp_path):
     sync.run_pass(spark, store, read_catalog(spark, src), sync.FULL)
     initial = indexing.write_index(spark, sync.current_target(spark, store, "movies"), idx.MOVIE_FIELDS, str(tmp_path / "i0"))
     query = stream_jobs.run_sync_stream(
-        spark, store, src, src, str(tmp_path / "ckpt"), initial_index=initial["postings"].rsplit("/", 1)[0]
+        spark, store, src, src, str(tmp_path / "ckpt"), files_per_batch=1, initial_index=json.dumps(initial.segments)
     )
     query.awaitTermination()
-    kept = store.current(spark).movie_index
+    kept = indexing.SegmentedIndex(tuple(json.loads(store.current(spark).movie_index)))
     rebuilt = indexing.write_index(spark, sync.current_target(spark, store, "movies"), idx.MOVIE_FIELDS, str(tmp_path / "i1"))
-    for table in ("postings", "vocabulary", "field_statistics"):
-        assert spark_rows(spark.read.parquet(f"{kept}/{table}")) == spark_rows(spark.read.parquet(rebuilt[table])), table
+    same_index(spark, kept, rebuilt)
