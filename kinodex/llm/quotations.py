@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from kinodex.session import staged
 
-QUOTE = r"^((?:\s*>)*)"
+#: Possessive, so that a line of any number of signs needs no deeper stack.
+QUOTE = r"^((?:\s*+>)*+)"
 ATTRIBUTION = r"^On .+ wrote:\s*$"
+#: An attribution that a mail program broke before "wrote:" or before the address.
+WRAPPED = r"(?m)^([> \t]*+On [^\n]*+)\r?\n[> \t]*+((?:<[^<>\s]*+>[ \t]*+)?wrote:)(?=[ \t\r]*+$)"
 #: White space after a closing sign, but not after the number of a list item; nothing need follow a full-width sign.
 SENTENCE_END = r"""(?<=[.!?…]["'”’)]{0,2})(?<!^\s{0,9}\d{1,3}\.)\s+|(?<=[。！？])"""
 
@@ -38,7 +41,7 @@ def passages(text: Column) -> Column:
 def quote_levels(text: Column) -> Column:
     """Lines of a text as ``(level, line)``, quotation signs taken off."""
     return F.transform(
-        F.split(F.coalesce(text, F.lit("")), r"\r?\n"),
+        F.split(F.regexp_replace(F.coalesce(text, F.lit("")), WRAPPED, "$1 $2"), r"\r?\n"),
         lambda line: F.struct(
             F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 1), r"\s", "")).alias("level"),
             F.regexp_replace(line, QUOTE + " ?", "").alias("line"),
@@ -48,7 +51,7 @@ def quote_levels(text: Column) -> Column:
 
 def at_level(lines: Column, level: Column) -> Column:
     """The text of one quotation level, without lines that announce a quotation; level 0 is the message's own."""
-    return F.trim(F.array_join(F.transform(F.filter(lines, written_at(level)), lambda x: x["line"]), "\n"))
+    return F.btrim(F.array_join(F.transform(F.filter(lines, written_at(level)), lambda x: x["line"]), "\n"), F.lit(" \t\r\n"))
 
 
 def spaced_at_level(lines: Column, level: Column) -> Column:

@@ -63,7 +63,7 @@ def test_quotations_link_messages(spark):
         (2, 1, "", None, 1, 0),
         (None, None, "", None, None, None),
     ]
-    assert [(*g[:2], g[2].strip(), *g[3:]) for g in got] == sorted(expected, key=str)
+    assert got == sorted(expected, key=str)
 
 
 def test_nested_replies_with_announced_quotations(spark):
@@ -79,6 +79,20 @@ def test_nested_replies_with_announced_quotations(spark):
     assert got == [(1, "Where?", 0, 1), (2, "At the port.", 1, 2), (3, "Fine.", 2, 3)]
 
 
+def test_long_lines_and_wrapped_announcements(spark):
+    # made-up turns
+    rows = [
+        (1, 0, "user", "Lunch?"),
+        (1, 1, "user", "On Mon, 1 Jan, A\n<a@b.example> wrote:\n> Lunch?\n\nWhere?"),
+        (1, 2, "user", "On Tue, B <b@b.example>\r\nwrote:\n> On Mon, 1 Jan, A\n> <a@b.example> wrote:\n> > Lunch?\n>\n> Where?\n\n  At the port.\n"),
+        (1, 3, "user", ">" * 100_000 + " deep\n> At the port.\n" + " >" * 100_000 + "\nFine."),
+    ]
+    schema = "conv_id long, turn long, role string, text string"
+    found = quotations.unquoted_conversations(spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r["turn"], r["text"], r["reply_to"]) for r in found if r["turn"]) == [(1, "Where?", 0), (2, "At the port.", 1), (3, "Fine.", 2)]
+    assert quotations.unquoted_conversations(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_replies_to_repeated_texts_find_the_latest(spark):
     # made-up turns
     texts = ["Tea?", "> Tea?\nYes.", "> Yes.\nMilk?", "> Milk?\nYes.", "> Yes.\nHere.", "> Here.\nYes."]
