@@ -20,7 +20,7 @@ from kinodex.session import staged
 QUOTE = r"^((?:\s*+>)*+)"
 ATTRIBUTION = r"^On .+ wrote:\s*$"
 #: An attribution that a mail program broke before "wrote:" or before the address.
-WRAPPED = r"(?m)^([> \t]*+On [^\n]*+)\r?\n[> \t]*+((?:<[^<>\s]*+>[ \t]*+)?wrote:)(?=[ \t\r]*+$)"
+WRAPPED = r"(?m)^([> \t]*+On [^\r\n]*+)\r?\n[> \t]*+((?:<[^<>\s]*+>[ \t]*+)?wrote:)(?=[ \t\r]*+$)"
 #: White space after a closing sign, but not after the number of a list item; nothing need follow a full-width sign.
 SENTENCE_END = r"""(?<=[.!?…]["'”’)]{0,2})(?<!^\s{0,9}\d{1,3}\.)\s+|(?<=[。！？])"""
 
