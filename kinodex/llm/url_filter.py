@@ -51,19 +51,44 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.9) -> DataFrame:
-    """``(tokens, verdict, confidence, support)`` from ``labelled (tokens, verdict)``.
+def inseparable_tokens(labelled: DataFrame, support: float) -> DataFrame:
+    """``(token, tokens)``: for each set of tokens that occur in the same URLs only, one of them and the whole set.
+
+    Tokens rarer than ``support`` are in no rule and left out, so there are at most as many
+    rows as a URL has tokens, divided by the support. Tokens count as occurring in the same
+    URLs if these are as many and add up to the same hash.
+    """
+    seen = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens", "verdict").cast("decimal(20,0)").alias("url"))
+    counted = seen.groupBy("token").agg(F.count("*").alias("n"), F.sum("url").alias("urls"))
+    frequent = counted.where(F.col("n") >= support * labelled.count())
+    return frequent.groupBy("n", "urls").agg(F.array_sort(F.collect_list("token")).alias("tokens")).select(F.get("tokens", F.lit(0)).alias("token"), "tokens")
 
-    A rule stays if at least ``support`` of the labelled URLs hold its tokens and
-    its verdict, and at least ``confidence`` of those with its tokens have that
-    verdict. Without labelled URLs there are no rules.
+
+def mine_rules(labelled: DataFrame, support: float = 0.01, confidence: float = 0.9) -> DataFrame:
+    """``(groups, verdict, confidence, support)`` from ``labelled (tokens, verdict)``.
+
+    A rule fits URLs with at least one token of each of its ``groups``. It stands for
+    all combinations of such tokens: they occur in the same labelled URLs. At least
+    ``support`` of the labelled URLs hold them and the rule's verdict, and at least
+    ``confidence`` of those that hold them have that verdict. Each group is mined as
+    one item, so long paths that always come whole don't multiply the combinations.
+    Without labelled URLs there are no rules.
     """
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    groups = staged(inseparable_tokens(labelled, support), "tokens")
+    items = groups.agg(F.collect_list("token").alias("items"))
+    baskets = labelled.join(F.broadcast(items)).select(
+        F.concat(F.array_intersect("tokens", "items"), F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items")
+    )
     rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
     verdict = F.get("consequent", F.lit(0))
-    return rules.where(verdict.startswith("verdict:")).select(
-        F.array_sort("antecedent").alias("tokens"), F.substring_index(verdict, ":", -1).alias("verdict"), "confidence", "support"
+    found = staged(
+        rules.where(verdict.startswith("verdict:")).select(
+            F.array_sort("antecedent").alias("items"), F.substring_index(verdict, ":", -1).alias("verdict"), "confidence", "support"
+        ),
+        "mined",
     )
+    whole = found.select("*", F.explode("items").alias("token")).join(groups, "token")
+    return whole.groupBy("items", "verdict", "confidence", "support").agg(F.collect_list("tokens").alias("groups")).drop("items")
 
 
 def mined_verdicts(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -71,13 +96,14 @@ def mined_verdicts(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
 
     Ties go to more support, then more tokens, then the tokens and verdict in order.
     """
-    index = rules.select(F.get("tokens", F.size("tokens") - 1).alias("token"), F.struct("confidence", "support", F.size("tokens").alias("count"), "tokens", "verdict").alias("rule"))
+    index = rules.select(F.explode(F.get("groups", F.lit(0))).alias("token"), "groups", "verdict", "confidence", "support")
+    held = F.array_sort(F.array_intersect("tokens", F.flatten("groups")))
     return (
         token_sets.select("tokens", F.explode("tokens").alias("token"))
         .join(index, "token")
-        .where(F.size(F.array_except("rule.tokens", "tokens")) == 0)
+        .where(F.forall("groups", lambda group: F.arrays_overlap(group, "tokens")))
         .groupBy("tokens")
-        .agg(F.max("rule").alias("best"))
+        .agg(F.max(F.struct("confidence", "support", F.size(held).alias("count"), held.alias("held"), "verdict")).alias("best"))
         .select("tokens", F.col("best.verdict").alias("mined"))
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import codecs
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
@@ -21,11 +22,14 @@ from pyspark.sql import DataFrame
 
 from kinodex.session import ship_package
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|title|blockquote|pre)\b[^>]*>", re.I)
+# A tag without an end runs to the end of the page. Every pattern takes it whole, so no part of a page is read twice.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)", re.S | re.I)
+BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|header|footer|nav|title|blockquote|pre)\b[^>]*(?:>|\Z)", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*(?:>|\Z)")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
+TITLE = re.compile(r"<title[^>]*(?:>|\Z)(.*?)(</title|\Z)", re.S | re.I)
 
+MARKUP = re.compile(r"text/html|application/xhtml\+xml", re.I)
+TEXT = re.compile(r"text/|application/(?:[\w.+-]*\+)?(?:xml|json)\b|application/(?:javascript|ecmascript)\b", re.I)
 HEADER_CHARSET = re.compile(r"""^content-type[ \t]*:.*?\bcharset\s*=\s*["']?([^\s"';,]+)""", re.M | re.I)
 META = re.compile(rb"<!--.*?(?:-->|\Z)|<meta\b[^>]*", re.S | re.I)
 META_CHARSET = re.compile(rb"""\bcharset\s*=\s*["']?\s*([^\s"'/;,]+)""", re.I)
@@ -81,6 +85,51 @@ def decoded(body: bytes, headers: str) -> str:
     return body.decode(name or "utf-8", "replace")
 
 
+def header(headers: str, name: str) -> str:
+    """The value of a header line, or empty text."""
+    found = re.search(rf"^{name}[ \t]*:[ \t]*([^\r\n]*)", headers, re.M | re.I)
+    return found[1].strip() if found else ""
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body without its transfer chunks; as it is if it doesn't consist of such."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n").match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def unpacked(body: bytes, headers: str) -> bytes | None:
+    """A body without chunks and compression; null if it has a coding that isn't known here.
+
+    Some archives keep the headers but store bodies unpacked; these stay as they are.
+    """
+    if "chunked" in header(headers, "transfer-encoding").lower():
+        body = unchunked(body)
+    for coding in reversed(re.findall(r"[\w-]+", header(headers, "content-encoding").lower())):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS) if coding == "deflate" else (zlib.MAX_WBITS | 16,):
+                try:
+                    body = zlib.decompressobj(window).decompress(body)
+                    break
+                except zlib.error:
+                    pass
+        elif coding != "identity":
+            return None
+    return body
+
+
+def page_text(body: bytes, headers: str) -> str | None:
+    """The text of a response, decoded; null if it holds none, as images do."""
+    kind = header(headers, "content-type")
+    plain = unpacked(body, headers) if not kind or TEXT.match(kind) else None
+    return None if plain is None else decoded(plain, headers)
+
+
 def one_line(value: str) -> str:
     return " ".join(value.split())
 
@@ -103,20 +152,20 @@ def read_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at = end + 8 + size
 
 
-def derive(record_id: str | None, uri: str | None, date: str | None, headers: str | None, body: bytes | None) -> list[tuple]:
-    """The metadata and the conversion record of one response."""
-    body = body or b""
-    status, *rest = [line for line in (headers or "").splitlines() if line.strip()] or [""]
-    source = digest(body)
-    html = decoded(body, headers or "")
-    title = TITLE.search(html)
+def derive(record_id: str | None, uri: str | None, date: str | None, headers: str | None, body: bytes | None, payload_digest: str | None = None) -> list[tuple]:
+    """The metadata record of one response and, if it holds text, the conversion record."""
+    body, headers = body or b"", headers or ""
+    status, *rest = [line for line in headers.splitlines() if line.strip()] or [""]
+    source = payload_digest or digest(body)
+    text = page_text(body, headers)
+    markup = text is not None and (not (kind := header(headers, "content-type")) or MARKUP.match(kind))
+    title = TITLE.search(text) if markup else None
     known = [("source-status", status), *(("source-header", line) for line in rest), ("source-payload-digest", source)]
-    if title:
+    if title and title[2]:
         known.append(("title", unescape(title[1])))
-    blocks = {
-        "metadata": ("application/warc-fields", "".join(f"{name}: {one_line(value)}\r\n" for name, value in known if value)),
-        "conversion": ("text/plain; charset=utf-8", plain_text(html)),
-    }
+    blocks = {"metadata": ("application/warc-fields", "".join(f"{name}: {one_line(value)}\r\n" for name, value in known if value))}
+    if text is not None:
+        blocks["conversion"] = ("text/plain; charset=utf-8", plain_text(text) if markup else text)
     out = []
     for kind, (content, block) in blocks.items():
         data = block.encode("utf-8", "replace")
@@ -135,21 +184,25 @@ def derive(record_id: str | None, uri: str | None, date: str | None, headers: st
 
 
 def derived_records(responses: DataFrame) -> DataFrame:
-    """Two records for every response ``(record_id, target_uri, date, http_headers, body)``.
+    """A metadata and a conversion record for every response ``(record_id, target_uri, date, http_headers, body)``.
 
     ``date`` is text in WARC form and ``http_headers`` the status line and header
     lines as received. Nulls are left out of the records; a null body counts as
     empty. Bodies are decoded by the charset they are sent with or name themselves,
     else as UTF-8; bytes outside it are replaced in the text, not in the digests.
+    Chunked, gzip and deflate bodies are unpacked first. Images and other bodies without
+    text, and those in other codings, get no conversion record. A column
+    ``payload_digest`` is passed on as the source's digest; it is computed where null or missing.
     Repeated rows give repeated records. ``record`` holds each record ready to be
     written to a WARC file.
     """
     ship_package(responses.sparkSession)
     columns = [name.split()[0] for name in DERIVED.split(", ")]
+    given = ["record_id", "target_uri", "date", "http_headers", "body", *(["payload_digest"] if "payload_digest" in responses.columns else [])]
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = zip(*(batch[c] for c in ("record_id", "target_uri", "date", "http_headers", "body")))
+            rows = zip(*(batch[c] for c in given))
             yield pd.DataFrame([record for row in rows for record in derive(*(None if value is None else value for value in row))], columns=columns)
 
-    return responses.select("record_id", "target_uri", "date", "http_headers", "body").mapInPandas(build, DERIVED)
+    return responses.select(*given).mapInPandas(build, DERIVED)

@@ -1,6 +1,10 @@
 """URL rules, quotations, WARC records, toxicity and nearest neighbours."""
 
+import gzip
 import itertools
+import time
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -37,6 +41,39 @@ def test_urls_learn_from_given_labels(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def plain_verdicts(known, urls, support, confidence):
+    """Every combination of tokens of every labelled URL as a rule, and the surest that fits each URL."""
+    holds = Counter(c for tokens, _ in known for c in combinations_of(tokens))
+    right = Counter((c, verdict) for tokens, verdict in known for c in combinations_of(tokens))
+    rules = [(n / holds[c], n / len(known), len(c), list(c), v) for (c, v), n in right.items() if n >= support * len(known) and n / holds[c] >= confidence]
+    return {u: max((r for r in rules if set(r[3]) <= set(u)), default=[None])[-1] for u in urls}
+
+
+def combinations_of(tokens):
+    return [c for n in range(1, len(tokens) + 1) for c in itertools.combinations(sorted(tokens), n)]
+
+
+def test_mined_verdicts_equal_all_combinations(spark):
+    rng = np.random.default_rng(4)
+    known = []
+    for _ in range(200):
+        tokens = {f"t{x}" for x in rng.integers(0, 6, 3)} | ({"a", "b", "c"} if rng.random() < 0.4 else {"z"})
+        known.append((sorted(tokens), "block" if "a" in tokens or {"t1", "t2"} <= tokens or rng.random() < 0.05 else "allow"))
+    urls = sorted({tuple(sorted(rng.choice(["a", "b", "c", "t0", "t1", "t2", "t3", "z", "x"], n, replace=False).tolist())) for n in (1, 2, 3, 4, 5) for _ in range(12)})
+    rules = url_filter.mine_rules(spark.createDataFrame(known, "tokens array<string>, verdict string"), 0.05, 0.8)
+    found = url_filter.mined_verdicts(spark.createDataFrame([(list(u),) for u in urls], "tokens array<string>"), rules)
+    got = dict.fromkeys(urls) | {tuple(r["tokens"]): r["mined"] for r in found.collect()}
+    assert got == plain_verdicts(known, urls, 0.05, 0.8) and set(got.values()) == {None, "allow", "block"}
+
+
+def test_long_shared_paths_are_mined_at_once(spark):
+    path = "/".join(f"part{'x' * i}" for i in range(40))
+    known = [(f"http://h{i}.com/{path}/{'win' if i % 2 else 'news'}", "block" if i % 2 else "allow") for i in range(100)]
+    pages = spark.createDataFrame([(1, f"http://new.com/{path}/win"), (2, f"http://new.com/{path}/news"), (3, "http://new.com/win")], "page_id long, url string")
+    found = url_filter.judge_urls(pages, rules=(), labelled=spark.createDataFrame(known, "url string, verdict string")).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_quotations_link_messages(spark):
     # made-up turns
     rows = [
@@ -132,11 +169,47 @@ def test_warc_records_come_back(spark):
         ((fields, block),) = warc.read_records(bytes(r["record"]))
         assert block.decode() == r["block"] and fields["WARC-Record-ID"] == r["record_id"]
         assert fields.get("WARC-Refers-To") == r["refers_to"] and fields["WARC-Block-Digest"] == warc.digest(block)
+    assert warc.derived_records(spark.createDataFrame([], "record_id string, target_uri string, date string, http_headers string, body binary")).count() == 0
     first = {r["warc_type"]: r["block"] for r in found if r["refers_to"] == "<urn:uuid:1>"}
     assert first["conversion"] == "A & B\nOnetwo\nx < y"
     assert "source-header: X-A: b\r\n" in first["metadata"] and f"source-payload-digest: {warc.digest(page.encode())}" in first["metadata"]
 
 
+def chunked(body: bytes) -> bytes:
+    return b"".join(b"%x;note\r\n%b\r\n" % (len(body[i : i + 7]), body[i : i + 7]) for i in range(0, len(body), 7)) + b"0\r\n\r\n"
+
+
+@pytest.mark.parametrize(
+    "headers, pack",
+    [
+        ("Content-Encoding: gzip", gzip.compress),
+        ("content-encoding: deflate\r\nTransfer-Encoding: chunked", lambda b: chunked(zlib.compress(b))),
+        ("Content-Encoding: deflate", lambda b: zlib.compress(b, wbits=-15)),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", lambda b: b),  # stored unpacked
+        ("Content-Encoding: deflate, gzip", lambda b: gzip.compress(zlib.compress(b))),
+    ],
+)
+def test_packed_bodies_are_read(headers, pack):
+    body = pack("<title>é</title><p>Été".encode())
+    metadata, conversion = warc.derive("<urn:uuid:1>", None, None, f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}", body)
+    assert conversion[7] == "é\nÉté" and "title: é\r\n" in metadata[7] and f"digest: {warc.digest(body)}" in metadata[7]
+
+
+def test_bodies_without_text_get_metadata_only():
+    for headers in ("Content-Type: image/jpeg", "Content-Type: text/html\r\nContent-Encoding: br"):
+        (metadata,) = warc.derive("<urn:uuid:1>", None, None, f"HTTP/1.1 200 OK\r\n{headers}", b"\xff\xd8<p>x", "sha1:KEPT")
+        assert metadata[2] == "metadata" and "source-payload-digest: sha1:KEPT" in metadata[7]
+    plain = warc.derive(None, None, None, "HTTP/1.1 200 OK\r\nContent-Type: text/plain", b"a < b\n\n<p>")
+    assert plain[1][7] == "a < b\n\n<p>"
+
+
+@pytest.mark.parametrize("tag", ["<script ", "<p ", "<title ", "<!-- ", "<meta ", "<x ", "<title>", "</div "])
+def test_unclosed_tags_are_read_once(tag):
+    start = time.process_time()
+    warc.derive("<urn:uuid:1>", None, None, None, (tag * (5_000_000 // len(tag))).encode())
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize(
     "charset, header, tag, text",
     [
