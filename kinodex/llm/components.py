@@ -11,11 +11,13 @@ from kinodex.session import staged
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that a link ``(a, b)`` names.
 
-    ``root`` is the smallest node reachable. Each pass lowers a node's label to
-    the smallest label next to it, then to that label's own label, so chains
-    shrink by halves. Nothing but a count of changes reaches the driver. Links
-    from a node to itself, repeated links and an empty table are fine; links
-    with a null end are ignored.
+    ``root`` is the smallest node reachable. In each pass, a node offers the smallest
+    label next to it to itself and to the node that its own label names; then every
+    label is replaced by that node's label. Whole trees are so hooked onto smaller
+    ones, and a chain takes a number of passes near its length's logarithm, whatever
+    the order of its nodes. Nothing but a count of changes reaches the driver. Links
+    from a node to itself, repeated links and an empty table are fine; links with a
+    null end are ignored.
     """
     links = links.where("a is not null and b is not null")
     both = staged(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
@@ -26,8 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("a")
             .agg(F.min("label").alias("near"))
         )
+        offers = labels.join(near, labels.node == near.a).select(F.explode(F.array("node", "label")).alias("at"), "near")
+        best = offers.groupBy("at").agg(F.min("near").alias("near"))
         lowered = staged(
-            labels.join(near, labels.node == near.a)
+            labels.join(best, labels.node == best["at"])
             .select("node", F.least("label", "near").alias("label"), F.col("label").alias("before")),
             "labels",
         )

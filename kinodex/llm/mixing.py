@@ -76,7 +76,8 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
                 "low": F.lit(0).cast("long"),
                 "width": F.lit(HASH_BITS),
                 "words": F.col("source_size"),
-                "n": F.lit(2).cast("long"),
+                # a source that is taken in full has no threshold to look for
+                "n": F.when(F.col("target") > F.col("whole") * F.col("source_size"), 2).otherwise(0).cast("long"),
             }
         ),
         "marks",

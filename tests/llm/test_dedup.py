@@ -4,10 +4,21 @@ from hashlib import sha256
 import numpy as np
 from xxhash import xxh64_intdigest
 
+from pyspark.sql import functions as F
+
 from kinodex.llm import components, exact_dedup, simhash
 from tests.llm.rows import DOCS, odd_documents, sentence, texts_of
 
 
+def test_falling_chains_take_few_passes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "staged", lambda df, label, keep=components.staged: stored.append(label) or keep(df, label))
+    links = spark.range(1, 401).selectExpr("id as a", "id - 1 as b")
+    found = components.connected_components(links.orderBy(F.desc("a")))
+    assert found.agg(F.sum("root"), F.count("*")).first()[:] == (0, 401)
+    assert len(stored) < 2 * 12
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, i) for i in range(51, 70)] + [(80, 80), (None, 3), (50, 51)]
     found = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

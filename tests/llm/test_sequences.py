@@ -36,6 +36,14 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert again.columns == [*docs.columns, "point", "copies"]
 
 
+def test_no_document_is_taken_three_times(spark):
+    # both sources are taken twice in full, documents without words too
+    rows = [(i, "one two" if i % 3 else "", "en", "ab"[i % 2], 0) for i in range(80)]
+    sizes = mixing.document_sizes(spark.createDataFrame(rows, DOCS))
+    taken = mixing.with_copies(sizes, mixing.mixing_plan(sizes, share=2.0)).collect()
+    assert len(taken) == 80 and {r["copies"] for r in taken} == {2}
+
+
 def test_mix_of_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     sizes = mixing.document_sizes(docs)
