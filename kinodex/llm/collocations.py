@@ -32,7 +32,9 @@ MASS = 1 << 24
 #: Counters of a summary, as a multiple of its mass divided by the threshold.
 SPARE = 4
 #: Bytes of text that a task looks at together, unless a single text is longer.
-SLICE = 1 << 22
+SLICE = 1 << 23
+#: Bits of a hash that tell phrases of one range apart in the first pass. Those that share them count together.
+KEY_BITS = 27
 LOWER = bytes(range(256)).lower()
 GAP = np.isin(np.arange(256), list(b" \t.,;:!?\n\v\f\r"))
 STOP = GAP & ~np.isin(np.arange(256), list(b" \t"))
@@ -145,12 +147,13 @@ def frequent_filter(texts: DataFrame, longest: int, threshold: int, filter_bits:
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = min(max(size * longest // 2 // mass, 1).bit_length(), filter_bits - 3)
-    flush = 1 << 21
+    flush = 1 << 22
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def summed(hashes: list[np.ndarray]) -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(hashes) >> np.uint64(32 - ranges), return_counts=True)
-            owner = (keys >> np.uint64(32)).astype(np.int64)
+            keys, counts = np.unique(np.concatenate(hashes) >> np.uint64(64 - KEY_BITS - ranges), return_counts=True)
+            owner = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
+            keys &= np.uint64((1 << KEY_BITS) - 1)
             owners = np.unique(owner)
             cuts = np.searchsorted(owner, [*owners, owners[-1] + 1])
             parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
@@ -180,7 +183,7 @@ def frequent_filter(texts: DataFrame, longest: int, threshold: int, filter_bits:
                 some.append(parts.pop())
             summary.merge(np.concatenate([k for k, _ in some]), np.concatenate([c for _, c in some]))
         bits = np.zeros(1 << (filter_bits - ranges), bool)
-        bits[summary.at_least(threshold) >> np.uint32(32 - filter_bits + ranges)] = True
+        bits[summary.at_least(threshold) >> np.uint32(KEY_BITS - filter_bits + ranges)] = True
         return pd.DataFrame({"owner": [key[0]], "bits": [np.packbits(bits).tobytes()]})
 
     counted = texts.mapInArrow(count, "owner int, keys binary, counts binary")
