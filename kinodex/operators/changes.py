@@ -60,39 +60,53 @@ def _reasoned(parts: list[tuple[str, DataFrame]]) -> DataFrame:
     return rows.groupBy("id").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
 
 
-def affected_films(cat: Catalog, since, until=None) -> DataFrame:
-    """Films whose own row, or a credited person or linked genre, changed after ``since``."""
-    def window(df):
-        df = df.where(changed(F.col("modified"), since))
-        return df.where(F.col("modified") <= F.lit(until)) if until is not None else df
-
-    films = cat.film.select("id")
-    own = window(cat.film).select("id")
+def films_of(cat: Catalog, films: DataFrame, persons: DataFrame, genres: DataFrame) -> DataFrame:
+    """Films that any of the given rows (by ``id``) feeds: their own, a credited person's or a linked genre's."""
     via_person = join_splitting_hot_keys(
-        cat.credit.select("film_work_id", "person_id"), window(cat.person).select(F.col("id").alias("pid")),
+        cat.credit.select("film_work_id", "person_id"), persons.select(F.col("id").alias("pid")),
         "person_id", "pid", "left_semi", hot=cat.hot_person_ids(),
     ).select(F.col("film_work_id").alias("id"))
     via_genre = cat.genre_link.join(
-        window(cat.genre).select(F.col("id").alias("gid")), F.col("genre_id") == F.col("gid"), "left_semi"
+        genres.select(F.col("id").alias("gid")), F.col("genre_id") == F.col("gid"), "left_semi"
     ).select(F.col("film_work_id").alias("id"))
-    found = _reasoned([("film", own), ("person", via_person), ("genre", via_genre)])
-    return found.join(films, "id", "left_semi")
+    found = _reasoned([("film", films), ("person", via_person), ("genre", via_genre)])
+    return found.join(cat.film.select("id"), "id", "left_semi")
 
 
-def affected_persons(cat: Catalog, since, until=None) -> DataFrame:
-    """Persons whose own row, or a credited existing film, changed after ``since``."""
-    def window(df):
-        df = df.where(changed(F.col("modified"), since))
-        return df.where(F.col("modified") <= F.lit(until)) if until is not None else df
-
-    own = window(cat.person).select("id")
+def persons_of(cat: Catalog, persons: DataFrame, films: DataFrame) -> DataFrame:
+    """Persons that any of the given rows (by ``id``) feeds: their own or a credited film's."""
     via_film = cat.credit.join(
-        window(cat.film).select(F.col("id").alias("fid")), F.col("film_work_id") == F.col("fid"), "left_semi"
+        films.select(F.col("id").alias("fid")), F.col("film_work_id") == F.col("fid"), "left_semi"
     ).select(F.col("person_id").alias("id"))
-    found = _reasoned([("person", own), ("film", via_film)])
+    found = _reasoned([("person", persons), ("film", via_film)])
     return found.join(cat.person.select("id"), "id", "left_semi")
 
 
+def in_window(table: DataFrame, since, until=None) -> DataFrame:
+    """Ids of the rows modified after ``since``, and not after ``until`` if given."""
+    rows = table.where(changed(F.col("modified"), since))
+    return (rows if until is None else rows.where(F.col("modified") <= F.lit(until))).select("id")
+
+
+def affected_films(cat: Catalog, since, until=None) -> DataFrame:
+    """Films whose own row, or a credited person or linked genre, changed after ``since``."""
+    return films_of(cat, *(in_window(t, since, until) for t in (cat.film, cat.person, cat.genre)))
+
+
+def affected_persons(cat: Catalog, since, until=None) -> DataFrame:
+    """Persons whose own row, or a credited existing film, changed after ``since``."""
+    return persons_of(cat, in_window(cat.person, since, until), in_window(cat.film, since, until))
+
+
+def changed_content(before: DataFrame, now: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ids of rows of ``now`` that are new or differ in any value from ``before``, whatever their time.
+
+    Only rows with an id in ``keys`` are compared.
+    """
+    looked_at = lambda table: table.join(keys.select("id"), "id", "left_semi")
+    return looked_at(now).subtract(looked_at(before)).select("id").distinct()
+
+
 def stale_person_documents(cat: Catalog, since) -> DataFrame:
     """(person, film) pairs where only the credited film changed after ``since``."""
     unchanged = cat.person.where(~changed_flag(F.col("modified"), since)).select(F.col("id").alias("pid"))

@@ -77,6 +77,17 @@ def checked_documents(cat: Catalog, mode: str, lo=None, hi=None) -> dict[str, Da
     }
 
 
+def rebuilt_documents(cat: Catalog, films: DataFrame, persons: DataFrame, genres: DataFrame) -> dict[str, DataFrame]:
+    """Checked documents of the given films, persons and genres (by ``id``), built from all their current rows."""
+    film_cat, person_cat = restrict_films(cat, films), restrict_persons(cat, persons)
+    refusals = contracts.undeclared_roles(person_cat.credit, person_cat.film)
+    return {
+        "movies": contracts.classify(nesting.build_film_documents(film_cat), "movies"),
+        "persons": contracts.classify(nesting.build_person_documents(person_cat), "persons", refusals),
+        "genres": contracts.classify(nesting.build_genre_documents(cat.genre.join(genres.select("id"), "id", "left_semi")), "genres"),
+    }
+
+
 def timed_by_target(step: Callable[[str], None]) -> dict[str, float]:
     """Run a step for every target concurrently; the seconds each took."""
     def timed(target: str) -> float:

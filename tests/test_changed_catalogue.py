@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from kinodex.plans import catalog, search, sync, targets
+from kinodex.plans import catalog, late_sync, search, sync, targets
 from kinodex.plans.store import bucket_of
 from kinodex.sources.schemas import DECLARED, TARGET_SCHEMAS
 from kinodex.sources.tables import read_catalog
@@ -79,6 +79,20 @@ def test_late_changes(spark, folder):
     assert sorted(found) == [(1, "film_work", M["m2"], 0.0), (5, "person", P["p5"], 0.0), (7, "film_work", M["m4"], 3600.0)]
 
 
+def test_late_commits_are_synced_once(spark, folder):
+    store, loaded = targets.new_store(spark), read_catalog(spark, folder)
+    sync.run_pass(spark, store, loaded, sync.FULL)
+    feed = spark.read.parquet(f"{folder}/content_changes.parquet")
+    found = late_sync.sync_late_commits(spark, store, loaded, feed, [T1 + HOUR * 3, T1 + HOUR * 7, None, None]).collect()
+    movies = sorted((r["pass"], r["id"], r["outcome"], r["late"]) for r in found if r["target"] == "movies")
+    busy = {r["film_work_id"] for r in loaded.credit.where(F.col("person_id") == P["p5"]).collect()} & {r["id"] for r in loaded.film.collect()}
+    # the second pass sees a person, the third a film, both modified no later than the watermark before
+    assert {(p, i, late) for p, i, _, late in movies} == {(1, M["m1"], False), (1, M["m2"], False), (3, M["m4"], True)} | {(2, i, True) for i in busy}
+    assert {o for p, i, o, _ in movies if i == M["m2"] and p == 1} == {"rejected"}
+    assert {r["late"] for r in found if r["pass"] > 1} == {True} and max(r["pass"] for r in found) == 3
+    assert titles(sync.current_target(spark, store, "movies")) == SYNCED
+
+
 # the second film lost its rating, so its update is rejected and the old document stays;
 # the film without a rating and the one with a dangling credit were never accepted
 SYNCED = {M["m1"]: ("Star Camp Two", 9.0), M["m2"]: ("Звёздные войны", 7.0), M["m4"]: ("Lonely", 5.5)}
