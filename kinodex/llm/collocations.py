@@ -61,18 +61,27 @@ class Words:
         last = length - 1
         return np.flatnonzero(self.piece[last:] == self.piece[: len(self.piece) - last])
 
-    def hashes(self, longest: int, lang: str) -> list[np.ndarray]:
-        """For each length, a 64-bit hash of the phrase that starts at each word, whether or not it fits its piece."""
+    def hashes(self, longest: int, lang: str) -> tuple[np.ndarray, list[np.ndarray]]:
+        """64-bit hashes: of each word in ``vocabulary``, and for each length from 2 of the
+        phrase that starts at each word, whether or not it fits its piece."""
         from xxhash import xxh64_intdigest
 
-        words = np.array(list(map(xxh64_intdigest, self.vocabulary.to_pylist())), np.uint64)[self.ids]
-        found, so_far = [], np.full(len(words), xxh64_intdigest(lang), np.uint64)
-        for length in range(1, longest + 1):
-            ahead = len(words) - length + 1
-            so_far = (so_far[: max(ahead, 0)] ^ words[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
-            so_far ^= so_far >> np.uint64(32)
-            found.append(so_far * np.uint64(0xBF58476D1CE4E5B9))
-        return found
+        def with_next(so_far: np.ndarray, word: np.ndarray) -> np.ndarray:
+            mixed = (so_far ^ word) * np.uint64(0x9E3779B97F4A7C15)
+            return mixed ^ (mixed >> np.uint64(32))
+
+        last = np.uint64(0xBF58476D1CE4E5B9)
+        codes = np.array(list(map(xxh64_intdigest, self.vocabulary.to_pylist())), np.uint64)
+        alone = with_next(np.full(len(codes), xxh64_intdigest(lang), np.uint64), codes)
+        words, so_far, longer = codes[self.ids], alone[self.ids], []
+        for length in range(2, longest + 1):
+            so_far = with_next(so_far[: max(len(words) - length + 1, 0)], words[length - 1 :])
+            longer.append(so_far * last)
+        return alone * last, longer
+
+    def times(self) -> np.ndarray:
+        """How often each entry of ``vocabulary`` occurs as a word."""
+        return np.bincount(self.ids, minlength=len(self.vocabulary))
 
     def counted(self, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
         """The distinct phrases at some places, their words joined by spaces, and how often each occurs."""
@@ -150,8 +159,9 @@ def frequent_filter(texts: DataFrame, longest: int, threshold: int, filter_bits:
     flush = 1 << 22
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed(hashes: list[np.ndarray]) -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(hashes) >> np.uint64(64 - KEY_BITS - ranges), return_counts=True)
+        short = lambda hashes: np.concatenate(hashes) >> np.uint64(64 - KEY_BITS - ranges)
+
+        def by_owner(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             owner = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
             keys &= np.uint64((1 << KEY_BITS) - 1)
             owners = np.unique(owner)
@@ -163,15 +173,25 @@ def frequent_filter(texts: DataFrame, longest: int, threshold: int, filter_bits:
                 "counts": pa.array([packed(counts[p].astype(np.uint32)) for p in parts], pa.binary()),
             })
 
-        waiting: list[np.ndarray] = []
+        def summed() -> Iterator[pa.RecordBatch]:
+            if words_seen:
+                yield by_owner(*add_up(short([h for h, _ in words_seen]), np.concatenate([n for _, n in words_seen])))
+            if sum(map(len, phrases_seen)):
+                yield by_owner(*np.unique(short(phrases_seen), return_counts=True))
+            words_seen.clear()
+            phrases_seen.clear()
+
+        words_seen: list[tuple[np.ndarray, np.ndarray]] = []
+        phrases_seen: list[np.ndarray] = []
         for lang, words in slices(batches):
-            for length, hashes in enumerate(words.hashes(longest, lang), 1):
-                waiting.append(hashes[words.phrases(length)])
-            if sum(map(len, waiting)) > flush:
-                yield summed(waiting)
-                waiting = []
-        if sum(map(len, waiting)):
-            yield summed(waiting)
+            alone, longer = words.hashes(longest, lang)
+            times = words.times()
+            if times.any():
+                words_seen.append((alone[times > 0], times[times > 0]))
+            phrases_seen += [hashes[words.phrases(length)] for length, hashes in enumerate(longer, 2)]
+            if sum(map(len, phrases_seen)) > flush:
+                yield from summed()
+        yield from summed()
 
     def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         parts = [(unpacked(k), unpacked(c).astype(np.int64)) for k, c in zip(group["keys"], group["counts"])]
@@ -208,6 +228,10 @@ def phrase_counts(docs: DataFrame, longest: int = 3, threshold: int = 10, filter
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = passes.value
 
+        def may_be_frequent(hashes: np.ndarray) -> np.ndarray:
+            at = hashes >> np.uint64(64 - filter_bits)
+            return bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1 == 1
+
         def rows(lang: str, phrases: pa.Array, length: int, count: np.ndarray) -> pa.RecordBatch:
             n = len(count)
             return pa.record_batch({
@@ -217,11 +241,13 @@ def phrase_counts(docs: DataFrame, longest: int = 3, threshold: int = 10, filter
 
         for lang, words in slices(batches):
             yield rows(lang, pa.nulls(1, pa.string()), 0, np.array([len(words.ids)]))
-            for length, hashes in enumerate(words.hashes(longest, lang), 1):
+            alone, longer = words.hashes(longest, lang)
+            times = words.times()
+            held = np.flatnonzero((times > 0) & may_be_frequent(alone))
+            yield rows(lang, words.vocabulary.take(pa.array(held)), 1, times[held])
+            for length, hashes in enumerate(longer, 2):
                 starts = words.phrases(length)
-                at = hashes[starts] >> np.uint64(64 - filter_bits)
-                starts = starts[bits[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8) & 1 == 1]
-                phrases, found = words.counted(starts, length)
+                phrases, found = words.counted(starts[may_be_frequent(hashes[starts])], length)
                 yield rows(lang, phrases, length, found)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, f long")
