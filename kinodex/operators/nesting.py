@@ -10,6 +10,8 @@ raw rows before it is combined.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,15 +46,22 @@ def credited_people(credit: DataFrame, person: DataFrame, hot: list | None = Non
     return join_splitting_hot_keys(credits, people, "person_id", "p_id", "left", hot=hot)
 
 
-def people_lists(credited: DataFrame) -> DataFrame:
-    """Per film: distinct people and distinct names for each declared role."""
+def people_lists(credited: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per film (and value of ``by``): distinct people and distinct names for each declared role."""
     aggs = []
     for role in ROLES:
         is_role = F.col("role") == role
         person_ref = F.struct(F.col("p_id").alias("id"), F.col("full_name").alias("full_name"))
         aggs.append(F.array_sort(F.collect_set(F.when(is_role, person_ref))).alias(f"{role}s"))
         aggs.append(F.array_sort(F.collect_set(F.when(is_role, F.col("full_name")))).alias(f"{role}s_names"))
-    return credited.groupBy(F.col("film_work_id").alias("id")).agg(*aggs)
+    return credited.groupBy(F.col("film_work_id").alias("id"), *by).agg(*aggs)
+
+
+def genre_refs(linked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per film (and value of ``by``): distinct {id, name} of the genres ``g_id`` and ``name``."""
+    return linked.groupBy(F.col("film_work_id").alias("id"), *by).agg(
+        F.array_sort(F.collect_set(F.struct(F.col("g_id").alias("id"), F.col("name").alias("name")))).alias("genres")
+    )
 
 
 def genre_lists(genre_link: DataFrame, genre: DataFrame) -> DataFrame:
@@ -61,19 +70,21 @@ def genre_lists(genre_link: DataFrame, genre: DataFrame) -> DataFrame:
     linked = genre_link.select("film_work_id", "genre_id").join(
         genres, F.col("genre_id") == F.col("g_id"), "inner"
     )
-    return linked.groupBy(F.col("film_work_id").alias("id")).agg(
-        F.array_sort(F.collect_set(F.struct(F.col("g_id").alias("id"), F.col("name").alias("name")))).alias("genres")
-    )
+    return genre_refs(linked)
+
 
+def assemble_film_documents(film: DataFrame, people: DataFrame, genres: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Join per-film lists to the film rows; films without links get empty lists.
 
-def assemble_film_documents(film: DataFrame, people: DataFrame, genres: DataFrame) -> DataFrame:
-    """Join per-film lists to the film rows; films without links get empty lists."""
+    With ``by``, each film has one row and one document per value of these columns.
+    """
     from kinodex.operators.contracts import MOVIE_DEFAULTS, with_defaults
 
-    base = film.select("id", F.col("rating").alias("imdb_rating"), "title", "description")
-    doc = with_defaults(base, MOVIE_DEFAULTS).join(people, "id", "left").join(genres, "id", "left")
+    keys = ["id", *by]
+    base = film.select(*keys, F.col("rating").alias("imdb_rating"), "title", "description")
+    doc = with_defaults(base, MOVIE_DEFAULTS).join(people, keys, "left").join(genres, keys, "left")
     return doc.select(
-        "id", "imdb_rating", "age_limit",
+        *keys, "imdb_rating", "age_limit",
         or_empty(F.col("genres"), GENRE_REF).alias("genres"),
         "title", "description",
         *[or_empty(F.col(f"{r}s_names"), T.StringType()).alias(f"{r}s_names")
@@ -175,11 +186,7 @@ def build_film_documents_matched_rows(cat: Catalog, since) -> DataFrame:
     kept_links = flagged(link_rows, films_with_changed_person, "g_changed")
 
     people = people_lists(kept_credits.where(F.col("role").isin(*ROLES)))
-    genres = (
-        kept_links.where(F.col("g_id").isNotNull())
-        .groupBy(F.col("film_work_id").alias("id"))
-        .agg(F.array_sort(F.collect_set(F.struct(F.col("g_id").alias("id"), F.col("name").alias("name")))).alias("genres"))
-    )
+    genres = genre_refs(kept_links.where(F.col("g_id").isNotNull()))
     affected = (
         film_changed.unionByName(films_with_changed_person).unionByName(films_with_changed_genre).distinct()
     )

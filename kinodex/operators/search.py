@@ -157,10 +157,12 @@ _DELETIONS_2 = (
     "flatten(transform(sequence(1, length({t}) - 1), i -> transform(sequence(i + 1, length({t})), "
     "j -> concat(substr({t}, 1, i - 1), substr({t}, i + 1, j - i - 1), substr({t}, j + 1)))))"
 )
+# Texts up to this length are matched as a whole, longer ones by halves.
+WHOLE_LENGTH = 12
 
 
-def deletion_variants(column: str) -> Column:
-    """Array of struct(variant, d): ``column`` with 0, 1 or 2 characters removed.
+def deletion_variants(column: str, most: str = "2") -> Column:
+    """Array of struct(variant, d): ``column`` with 0, 1 or 2 characters removed, at most ``most`` (SQL).
 
     Two strings within k edits (insertions, deletions, substitutions or
     adjacent swaps) always share a variant reached by at most k deletions
@@ -170,13 +172,66 @@ def deletion_variants(column: str) -> Column:
     t = f"`{column}`"
     return F.expr(
         f"concat(array(named_struct('variant', {t}, 'd', 0)), "
-        f"CASE WHEN length({t}) >= 1 THEN transform({_DELETIONS_1.format(t=t)}, v -> named_struct('variant', v, 'd', 1)) "
+        f"CASE WHEN length({t}) >= 1 AND {most} >= 1 THEN transform({_DELETIONS_1.format(t=t)}, v -> named_struct('variant', v, 'd', 1)) "
         f"ELSE array() END, "
-        f"CASE WHEN length({t}) >= 2 THEN transform(array_distinct({_DELETIONS_2.format(t=t)}), v -> named_struct('variant', v, 'd', 2)) "
+        f"CASE WHEN length({t}) >= 2 AND {most} >= 2 THEN transform(array_distinct({_DELETIONS_2.format(t=t)}), v -> named_struct('variant', v, 'd', 2)) "
         f"ELSE array() END)"
     )
 
 
+def close_pairs(queries: DataFrame, terms: DataFrame) -> DataFrame:
+    """(field, term, k, expansion, edits): all terms of a field within k (0 to 2) edits of each query term.
+
+    ``queries`` has field, term and k; ``terms`` has field and expansion. Terms up to
+    ``WHOLE_LENGTH`` meet their queries in a variant with up to k characters removed.
+    Of a longer term, one half has at most k // 2 edits, so halves with at most one
+    character removed are enough, and the work grows with a term's length, not its square.
+    Only a swap of the two characters around the cut changes both halves; halves of
+    the term with these two swapped back cover it, with one edit less to find.
+    """
+    ship_package(queries.sparkSession)
+    q = queries.select("field", "term", "k").distinct()
+    reach = q.select("field", "k", F.explode(F.sequence(F.length("term") - F.col("k"), F.length("term") + F.col("k"))).alias("size"))
+    reach = reach.groupBy("field", "size").agg(F.max("k").alias("most"))
+    near = terms.select("field", "expansion", F.length("expansion").alias("size")).distinct().join(reach, ["field", "size"])
+
+    short = near.where(F.col("size") <= WHOLE_LENGTH).select("field", "expansion", F.explode(deletion_variants("expansion", "most")).alias("v"))
+    short_queries = q.where(F.length("term") - F.col("k") <= WHOLE_LENGTH).select("field", "term", "k", F.explode(deletion_variants("term", "k")).alias("v"))
+    whole = short_queries.select("field", "term", "k", "v.variant").join(
+        short.select("field", "expansion", "v.variant", "v.d"), ["field", "variant"]
+    ).where(F.col("d") <= F.col("k"))
+
+    def variants(halves: DataFrame, keys: list[str], most: str) -> DataFrame:
+        found = halves.select(*keys, "size", "side", F.explode(deletion_variants("half", most)).alias("v"))
+        return found.select(*keys, "size", "side", "v.variant", "v.d").distinct()
+
+    def sides(head: str, tail: str) -> Column:
+        return F.inline(F.expr(f"array(named_struct('side', 'head', 'half', {head}), named_struct('side', 'tail', 'half', {tail}))"))
+
+    long = near.where(F.col("size") > WHOLE_LENGTH).withColumn("cut", F.expr("size div 2"))
+    kept = long.select("field", "expansion", "size", "most", sides("substr(expansion, 1, cut)", "substr(expansion, cut + 1)"))
+    swapped = long.where("most > 0").select("field", "expansion", "size", F.lit(0).alias("most"), sides(
+        "concat(substr(expansion, 1, cut - 1), substr(expansion, cut + 1, 1))", "concat(substr(expansion, cut, 1), substr(expansion, cut + 2))"
+    ))
+    long_variants = variants(kept.unionByName(swapped), ["field", "expansion"], "most div 2")
+    # the part of a query term that matches a half may be one character shorter or longer
+    parts = (
+        q.where(F.length("term") + F.col("k") > WHOLE_LENGTH)
+        .withColumn("size", F.explode(F.expr(f"sequence(greatest(length(term) - k, {WHOLE_LENGTH + 1}), length(term) + k)")))
+        .withColumn("shift", F.explode(F.expr("sequence(-(k div 2), k div 2)")))
+        .select("field", "term", "k", "size", sides("left(term, size div 2 + shift)", "right(term, size - size div 2 + shift)"))
+    )
+    by_half = variants(parts, ["field", "term", "k"], "k div 2").drop("d").join(long_variants, ["field", "size", "side", "variant"]).where(
+        F.col("d") <= F.expr("k div 2")
+    )
+
+    columns = ["field", "term", "k", "expansion"]
+    candidates = whole.select(*columns).unionByName(by_half.select(*columns)).distinct().where(
+        (F.abs(F.length("term") - F.length("expansion")) <= F.col("k")) & (F.levenshtein("term", "expansion") <= F.col("k") * 2)
+    )
+    return candidates.withColumn("edits", osa_distance_udf("term", "expansion")).where(F.col("edits") <= F.col("k"))
+
+
 def fuzzy_expansions(queries: DataFrame, vocabulary: DataFrame, max_expansions: int = MAX_EXPANSIONS) -> DataFrame:
     """Index terms within the allowed edits of each (field, term, fuzziness).
 
@@ -184,33 +239,10 @@ def fuzzy_expansions(queries: DataFrame, vocabulary: DataFrame, max_expansions:
     ``max_expansions`` per query term: highest weight first, then expansion.
     weight = 1 - edits / min(length of term, length of expansion).
     """
-    ship_package(queries.sparkSession)
     q = queries.select("field", "term", "fuzziness").distinct().withColumn(
         "k", allowed_edits(F.col("term"), F.col("fuzziness"))
     )
-    lengths = q.select(
-        "field", F.explode(F.sequence(F.length("term") - F.col("k"), F.length("term") + F.col("k"))).alias("_len")
-    ).distinct()
-    vocab = (
-        vocabulary.select("field", F.col("term").alias("expansion"), F.length("term").alias("_len"))
-        .join(lengths, ["field", "_len"], "left_semi")
-        .drop("_len")
-    )
-    qv = q.select("field", "term", "fuzziness", "k", F.explode(deletion_variants("term")).alias("v")).where(
-        F.col("v.d") <= F.col("k")
-    ).select("field", "term", "fuzziness", "k", F.col("v.variant").alias("variant"))
-    vv = vocab.select("field", "expansion", F.explode(deletion_variants("expansion")).alias("v")).select(
-        "field", "expansion", F.col("v.variant").alias("variant"), F.col("v.d").alias("dv")
-    )
-    cand = (
-        qv.join(vv, ["field", "variant"])
-        .where(F.col("dv") <= F.col("k"))
-        .select("field", "term", "fuzziness", "k", "expansion")
-        .distinct()
-        .where(F.abs(F.length("term") - F.length("expansion")) <= F.col("k"))
-        .where(F.levenshtein("term", "expansion") <= F.col("k") * 2)
-    )
-    scored = cand.withColumn("edits", osa_distance_udf(F.col("term"), F.col("expansion"))).where(F.col("edits") <= F.col("k"))
+    scored = q.join(close_pairs(q, vocabulary.select("field", F.col("term").alias("expansion"))), ["field", "term", "k"])
     scored = scored.withColumn(
         "weight", F.lit(1.0) - F.col("edits") / F.least(F.length("term"), F.length("expansion"))
     )

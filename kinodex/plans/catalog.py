@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinodex.operators import changes, contracts, nesting
-from kinodex.session import fresh_folder
+from kinodex.operators import changes, contracts, history, nesting
+from kinodex.session import fresh_folder, staged
 from kinodex.sources.tables import Catalog, read_catalog, read_table, write_catalog
 from kinodex.sources.tables import load_sources as _load_sources
 
@@ -99,6 +99,12 @@ def change_feed_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_catalog(spark, source_dir).film
 
 
+def film_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every form each film document had while the change feed was applied, with the time it was valid."""
+    versions = staged(history.newest_versions(read_table(spark, source_dir, "content_changes")), "row-versions")
+    return history.film_history(read_catalog(spark, source_dir), versions)
+
+
 def oversized_documents(spark: SparkSession, source_dir: str, limit: int = 100) -> DataFrame:
     """Persons whose documents hold more than ``limit`` film entries."""
     cat = read_catalog(spark, source_dir)

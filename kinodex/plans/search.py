@@ -406,9 +406,14 @@ def batch_hits(ctx: SearchContext) -> DataFrame:
     return covered_hits(ctx).unionByName(S.no_hit_rows(uncovered)).select(*S.HIT_COLUMNS)
 
 
+def answered_requests(ctx: SearchContext) -> DataFrame:
+    """(request_id, found) of the text searches that a document matches."""
+    return covered_hits(ctx, TEXT_ANSWERS).where("total > 0").select("request_id").distinct().withColumn("found", F.lit(True))
+
+
 def search_log_rows(ctx: SearchContext) -> DataFrame:
     """(target, terms, requests, unanswered): what was searched for, and how often nothing matched."""
-    answered = covered_hits(ctx, TEXT_ANSWERS).where("total > 0").select("request_id").distinct().withColumn("found", F.lit(True))
+    answered = answered_requests(ctx)
     terms = ctx.query_terms.groupBy("request_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "term"))), lambda x: x["term"]), " ").alias("terms")
     )
@@ -418,12 +423,45 @@ def search_log_rows(ctx: SearchContext) -> DataFrame:
     )
 
 
+def suggestion_rows(texts: DataFrame) -> DataFrame:
+    """(target, text, requests, suggestion, edits) for every text that found nothing.
+
+    ``texts`` has target, text, requests and found. The suggestion is the text of the same
+    target that did find something and takes the fewest edits, within those that a fuzzy
+    search allows for the text's length; then the one asked for most, then the first.
+    """
+    failed, worked = texts.where("not found"), texts.where("found")
+    asked = failed.select(F.col("target").alias("field"), F.col("text").alias("term"), S.allowed_edits(F.col("text"), F.lit("AUTO")).alias("k"))
+    near = S.close_pairs(asked, worked.select(F.col("target").alias("field"), F.col("text").alias("expansion"))).select(
+        F.col("field").alias("target"), F.col("term").alias("text"), F.col("expansion").alias("suggestion"), "edits"
+    )
+    asked_for = worked.select("target", F.col("text").alias("suggestion"), (-F.col("requests")).alias("rarity"))
+    best = near.join(asked_for, ["target", "suggestion"]).groupBy("target", "text").agg(F.min(F.struct("edits", "rarity", "suggestion")).alias("best"))
+    return failed.join(best, ["target", "text"], "left").select("target", "text", "requests", "best.suggestion", "best.edits")
+
+
 # ------------------------------------------------------------- job entry points
 
-def search_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Searches by their analyzed words; one hit is enough to count as answered."""
+def _text_searches(spark: SparkSession, source_dir: str) -> SearchContext:
+    """The logged text searches, each asking for one hit, which is enough to count as answered."""
     log = read_table(spark, source_dir, "search_requests").where(F.col("kind").isin("match", "multi_match", "query_string", "nested"))
-    return search_log_rows(SearchContext(spark, source_dir, log.withColumn("page_size", F.lit(1))))
+    return SearchContext(spark, source_dir, log.withColumn("page_size", F.lit(1)))
+
+
+def search_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Searches by their analyzed words, and how many of them found nothing."""
+    return search_log_rows(_text_searches(spark, source_dir))
+
+
+def search_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Did you mean: for each searched text that found nothing, the nearest one that did."""
+    ctx = _text_searches(spark, source_dir)
+    answered = answered_requests(ctx)
+    text = F.lower(F.trim(F.regexp_replace(F.coalesce("query", F.lit("")), r"(?U)\s+", " ")))
+    texts = ctx.requests.join(answered, "request_id", "left").groupBy("target", text.alias("text")).agg(
+        F.count(F.lit(1)).alias("requests"), (F.count("found") > 0).alias("found")
+    )
+    return suggestion_rows(ctx.stage(("texts", texts))[0])
 
 
 def match_bm25(spark: SparkSession, source_dir: str) -> DataFrame:

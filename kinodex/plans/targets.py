@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinodex.operators import changes, contracts, nesting
+from kinodex.operators import changes, contracts, nesting, references
 from kinodex.operators.upsert import upsert
 from kinodex.plans import sync
 from kinodex.plans.catalog import snapshot_catalog
@@ -141,6 +141,12 @@ def target_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return _differing(stored, fresh, fields)
 
 
+def broken_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References between the targets that are wrong after a full load and an incremental pass."""
+    store, _, _ = _loaded_then_synced(spark, source_dir, sync.INCREMENTAL)
+    return references.broken_references(*[sync.current_target(spark, store, t) for t in ("movies", "persons", "genres")])
+
+
 def upsert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored movies after upserting documents rebuilt for the films the feed touched."""
     store = new_store(spark)

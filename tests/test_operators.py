@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from kinodex.functions.analyzer import osa_distance
 from kinodex.operators.contracts import with_defaults
-from kinodex.operators.search import allowed_edits, best_hits, deletion_variants, fuzzy_expansions, rank_hits
+from kinodex.plans.search import suggestion_rows
+from kinodex.operators.search import allowed_edits, best_hits, close_pairs, deletion_variants, fuzzy_expansions, rank_hits
 from kinodex.operators.upsert import latest_per_key, merge_first_wins, upsert
 
 
@@ -93,6 +94,47 @@ def test_fuzzy_expansions_against_all_pairs(spark):
     assert got == expected
 
 
+def _edited(draw, text, most):
+    """``text`` with up to ``most`` random insertions, deletions, substitutions or swaps."""
+    for _ in range(draw(st.integers(0, most))):
+        i = draw(st.integers(0, len(text) - 1))
+        kind, c = draw(st.integers(0, 3)), draw(st.sampled_from("abё "))
+        text = [text[:i] + c + text[i:], text[:i] + text[i + 1:], text[:i] + c + text[i + 1:], text[:i] + text[i:i + 2][::-1] + text[i + 2:]][kind]
+    return text
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.data())
+def test_close_pairs_of_short_and_long_terms(spark, data):
+    queries, terms = [], set()
+    for n in range(9, 19):
+        text = data.draw(st.text(alphabet="abё ", min_size=n, max_size=n))
+        queries += [("f", text, k) for k in (0, 1, 2)]
+        terms |= {_edited(data.draw, text, 3) for _ in range(4)}
+        cut = n // 2  # swaps around the cut, alone and with one more edit
+        swapped = text[:cut - 1] + text[cut] + text[cut - 1] + text[cut + 1:]
+        terms |= {swapped, _edited(data.draw, swapped, 1)}
+    found = close_pairs(
+        spark.createDataFrame(queries, "field string, term string, k int"),
+        spark.createDataFrame([("f", t) for t in terms], "field string, expansion string"),
+    )
+    expected = {(q, k, t, osa_distance(q, t)) for _, q, k in queries for t in terms if osa_distance(q, t) <= k}
+    assert {(r["term"], r["k"], r["expansion"], r["edits"]) for r in found.collect()} == expected
+
+
+def test_suggestions(spark):
+    # made-up searches
+    texts = [
+        ("movies", "star wrs", 2, False), ("movies", "star wars", 5, True), ("movies", "star was", 9, True), ("movies", "star wr", 9, True),
+        ("persons", "star wars", 1, False), ("movies", "xy", 1, False), ("movies", "xz", 3, True), ("movies", "", 4, False), (None, "abc", 1, False),
+    ]
+    table = spark.createDataFrame(texts, "target string, text string, requests long, found boolean")
+    assert {tuple(r) for r in suggestion_rows(table).collect()} == {
+        ("movies", "star wrs", 2, "star was", 1), ("persons", "star wars", 1, None, None), ("movies", "xy", 1, None, None),
+        ("movies", "", 4, None, None), (None, "abc", 1, None, None),
+    }
+
+
 def test_hot_key_join_equals_plain_join(spark):
     from kinodex.operators.skew import hot_keys, join_splitting_hot_keys
 
