@@ -40,6 +40,11 @@ def analyze_token(token: str):
     return russian_term(english_stem(token))
 
 
+def analyze_owner(token: str):
+    """As ``analyze_token``, but a trailing possessive goes before stemming, so that luke's and luke give one term."""
+    return russian_term(porter_stem(token[:-2] if token.endswith(("'s", "’s")) else token))
+
+
 def _mapper(fn):
     def run(s: pd.Series) -> pd.Series:
         uniq = pd.unique(s.dropna())
@@ -52,6 +57,7 @@ def _mapper(fn):
 english_stem_udf = F.pandas_udf(_mapper(english_stem), T.StringType())
 russian_term_udf = F.pandas_udf(_mapper(russian_term), T.StringType())
 analyze_token_udf = F.pandas_udf(_mapper(analyze_token), T.StringType())
+analyze_owner_udf = F.pandas_udf(_mapper(analyze_owner), T.StringType())
 
 
 def osa_distance(a: str, b: str) -> int:

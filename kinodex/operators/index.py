@@ -18,16 +18,31 @@ Field kinds:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kinodex.functions.analyzer import analyze_token_udf, english_stem_udf, russian_term_udf
+from kinodex.functions.analyzer import analyze_owner_udf, analyze_token_udf, english_stem_udf, russian_term_udf
 from kinodex.functions.text import is_english_stop_word, token_array
 from kinodex.session import ship_package
 
+
+@dataclass(frozen=True)
+class Analyzer:
+    """What turns the words of documents and queries into terms; both must use the same one."""
+
+    name: str
+    fold: Callable[[Column], Column]  # raw word -> token
+    term: Callable[[Column], Column]  # distinct token -> term, NULL when dropped
+
+
+STANDARD = Analyzer("standard", F.lower, analyze_token_udf)
+# ё counts as е before stop words are dropped, and a possessive finds its owner
+CORRECTED = Analyzer("corrected", lambda word: F.translate(F.lower(word), "ё", "е"), analyze_owner_udf)
+
 SCALAR, LIST, NESTED = "scalar", "list", "nested"
 
 
@@ -90,7 +105,7 @@ def text_values(docs: DataFrame, fields) -> DataFrame:
     ).where(F.col("text").isNotNull())
 
 
-def tokens(docs: DataFrame, fields) -> DataFrame:
+def tokens(docs: DataFrame, fields, analyzer: Analyzer = STANDARD) -> DataFrame:
     """Lower-cased word tokens without English stop words.
 
     Columns: id, field, entry, nested, position (counted before dropping), token.
@@ -98,7 +113,7 @@ def tokens(docs: DataFrame, fields) -> DataFrame:
     vals = text_values(docs, fields)
     toks = vals.select(
         "id", "field", "entry", "nested", F.posexplode(token_array(F.col("text"))).alias("position", "raw")
-    ).select("id", "field", "entry", "nested", F.col("position").cast("int").alias("position"), F.lower("raw").alias("token"))
+    ).select("id", "field", "entry", "nested", F.col("position").cast("int").alias("position"), analyzer.fold(F.col("raw")).alias("token"))
     return toks.where(~is_english_stop_word(F.col("token")))
 
 
@@ -114,11 +129,11 @@ def russian_terms(distinct_stems: DataFrame) -> DataFrame:
     return distinct_stems.select("stem", russian_term_udf(F.col("stem")).alias("term"))
 
 
-def term_map(token_stream: DataFrame) -> DataFrame:
+def term_map(token_stream: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
     """(token, term) for the distinct tokens of a stream; term NULL when dropped."""
     ship_package(token_stream.sparkSession)
     distinct = token_stream.select("token").distinct()
-    return distinct.select("token", analyze_token_udf(F.col("token")).alias("term"))
+    return distinct.select("token", analyzer.term(F.col("token")).alias("term"))
 
 
 def value_token_counts(token_stream: DataFrame) -> DataFrame:
@@ -195,7 +210,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def query_terms(requests: DataFrame) -> DataFrame:
+def query_terms(requests: DataFrame, analyzer: Analyzer = STANDARD) -> DataFrame:
     """(request_id, position, term): the analyzed query text of each text request.
 
     Same stages as the documents; position counts kept terms only.
@@ -203,8 +218,8 @@ def query_terms(requests: DataFrame) -> DataFrame:
     reqs = distinct_requests(requests).where(F.col("kind").isin(*ANALYZED_KINDS))
     toks = reqs.select(
         "request_id", F.posexplode(token_array(F.col("query"))).alias("pos", "raw")
-    ).select("request_id", "pos", F.lower("raw").alias("token")).where(~is_english_stop_word(F.col("token")))
-    kept = toks.join(term_map(toks), "token", "inner").where(F.col("term").isNotNull())
+    ).select("request_id", "pos", analyzer.fold(F.col("raw")).alias("token")).where(~is_english_stop_word(F.col("token")))
+    kept = toks.join(term_map(toks, analyzer), "token", "inner").where(F.col("term").isNotNull())
     w = Window.partitionBy("request_id").orderBy("pos")
     return kept.select(
         "request_id", (F.row_number().over(w) - 1).cast("int").alias("position"), "term"

@@ -96,16 +96,16 @@ class SegmentedIndex:
         return self._read(spark, "field_statistics", self.segments[-1:])
 
 
-def write_index(spark: SparkSession, docs: DataFrame, fields, folder: str) -> SegmentedIndex:
+def write_index(spark: SparkSession, docs: DataFrame, fields, folder: str, analyzer: index.Analyzer = index.STANDARD) -> SegmentedIndex:
     """Write postings, vocabulary and statistics of ``docs`` under ``folder``.
 
     Token occurrences are counted per field value and staged once, so the
     vocabulary map and the postings read them instead of re-tokenizing.
     """
     paths = {name: f"{folder}/{name}" for name in ("token_counts", "terms", "postings", "vocabulary", "field_statistics")}
-    index.value_token_counts(index.tokens(docs, fields)).write.parquet(paths["token_counts"])
+    index.value_token_counts(index.tokens(docs, fields, analyzer)).write.parquet(paths["token_counts"])
     counts = spark.read.parquet(paths["token_counts"])
-    index.term_map(counts).write.parquet(paths["terms"])
+    index.term_map(counts, analyzer).write.parquet(paths["terms"])
     index.postings(None, spark.read.parquet(paths["terms"]), counts).write.parquet(paths["postings"])
     post = spark.read.parquet(paths["postings"])
     run_concurrently(

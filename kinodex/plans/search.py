@@ -9,7 +9,7 @@ returns hits as (request_id, rank, id, score, total).
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from kinodex.operators import index as idx
 from kinodex.operators import search as S
 from kinodex.plans.indexing import write_index
 from kinodex.plans.targets import loaded_targets
-from kinodex.session import fresh_folder, run_concurrently
+from kinodex.session import fresh_folder, run_concurrently, staged
 from kinodex.sources.schemas import TARGET_SCHEMAS
 from kinodex.sources.tables import read_table
 
@@ -80,7 +80,13 @@ class _Targets:
 
 
 class SearchContext:
-    """Targets, indexes and analyzed requests of one search job, written once."""
+    """Targets, indexes and analyzed requests of one search job, written once.
+
+    ``answer`` turns the scored hits of text searches into answers, by default ranked pages.
+    """
+
+    analyzer = idx.STANDARD
+    answer = staticmethod(S.rank_hits)
 
     def __init__(self, spark: SparkSession, source_dir: str, requests: DataFrame | None = None):
         self.spark = spark
@@ -95,6 +101,12 @@ class SearchContext:
             other.__dict__[name] = getattr(self, name)
         return other
 
+    def with_analyzer(self, analyzer: idx.Analyzer) -> "SearchContext":
+        """The same targets and requests, with indexes and query terms of another analyzer beside the present ones."""
+        other = SearchContext(self.spark, self.source_dir, self._requests)
+        other.__dict__.update(folder=self.folder, targets=self.targets, valid_requests=self.valid_requests, answer=self.answer, analyzer=analyzer)
+        return other
+
     def _written(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
@@ -112,7 +124,7 @@ class SearchContext:
         return _Targets(self)
 
     def _index(self, target: str, fields) -> S.SearchIndex:
-        built = write_index(self.spark, self.targets[target], fields, f"{self.folder}/index/{target}")
+        built = write_index(self.spark, self.targets[target], fields, f"{self.folder}/index-{self.analyzer.name}/{target}", self.analyzer)
         return S.SearchIndex(built.postings(self.spark), built.vocabulary(self.spark), built.field_statistics(self.spark))
 
     @cached_property
@@ -136,7 +148,7 @@ class SearchContext:
 
     @cached_property
     def query_terms(self) -> DataFrame:
-        return self._written("query_terms", idx.query_terms(self.requests))
+        return self._written(f"query_terms-{self.analyzer.name}", idx.query_terms(self.requests, self.analyzer))
 
     def prepare(self, *indexes: str) -> "SearchContext":
         """Materialize the loaded targets, then the named indexes, the analyzed
@@ -162,7 +174,7 @@ def _match(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex, *, nested:
     keys, sig = S.term_signatures(reqs.select("request_id", "field", "operator"), terms, ["field", "operator"])
     keys, sig = ctx.stage(("keys", keys), ("signatures", sig.withColumn("_all", F.col("operator") == "and")))
     hits = ctx.stage(("hits", S.score_terms(sig, index, nested=nested, require_all_col="_all")))[0]
-    return S.rank_hits(hits, keys, reqs)
+    return ctx.answer(hits, keys, reqs)
 
 
 def movie_match_requests(ctx: SearchContext, operator: str) -> DataFrame:
@@ -216,7 +228,7 @@ def _multi(ctx: SearchContext, reqs: DataFrame, index: S.SearchIndex) -> DataFra
     keys, sig = ctx.stage(("keys", keys), ("signatures", sig))
     expansions = ctx.stage(("expansions", S.fuzzy_expansions(sig.select("field", "term", "fuzziness"), index.vocabulary)))[0]
     hits = ctx.stage(("hits", S.score_fuzzy(sig, expansions, index)))[0]
-    return S.rank_hits(hits, keys, reqs)
+    return ctx.answer(hits, keys, reqs)
 
 
 def multi_match_hits(ctx: SearchContext) -> DataFrame:
@@ -248,7 +260,7 @@ def search_all_hits(ctx: SearchContext) -> DataFrame:
     exact = by_id.unionByName(by_title).groupBy("qkey", "id").agg(F.count(F.lit(1)).cast("double").alias("score"))
     scored = text.unionByName(exact).groupBy("qkey", "id").agg(F.sum("score").alias("score"))
     keys, hits = ctx.stage(("keys", keys), ("hits", scored))
-    return S.rank_hits(hits, keys, reqs)
+    return ctx.answer(hits, keys, reqs)
 
 
 # ------------------------------------------------------------- exact kinds
@@ -440,6 +452,21 @@ def suggestion_rows(texts: DataFrame) -> DataFrame:
     return failed.join(best, ["target", "text"], "left").select("target", "text", "requests", "best.suggestion", "best.edits")
 
 
+def text_matches(ctx: SearchContext) -> DataFrame:
+    """(request_id, id): every document that matches a text search, whatever its page."""
+    ctx.answer = lambda hits, keys, reqs: keys.join(hits, "qkey").select("request_id", "id")
+    ctx.prepare("movies", "persons")
+    return reduce(DataFrame.unionByName, run_concurrently(*[(lambda fn=fn: ctx.stage((fn.__name__, fn(ctx)))[0]) for fn in TEXT_ANSWERS]))
+
+
+def changed_matches(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(request_id, lost, gained): how many documents match only before, and only after; requests without any are left out."""
+    sides = before.withColumn("side", F.lit(-1)).unionByName(after.withColumn("side", F.lit(1)))
+    # grouped by request and document first, so that a search with very many matches spreads over tasks
+    moved = sides.groupBy("request_id", "id").agg(F.sum("side").alias("side")).where("side <> 0")
+    return moved.groupBy("request_id").agg(F.count_if(F.col("side") < 0).alias("lost"), F.count_if(F.col("side") > 0).alias("gained"))
+
+
 # ------------------------------------------------------------- job entry points
 
 def _text_searches(spark: SparkSession, source_dir: str) -> SearchContext:
@@ -464,6 +491,23 @@ def search_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     return suggestion_rows(ctx.stage(("texts", texts))[0])
 
 
+def analyzer_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logged text searches that would find other documents with the corrected analyzer.
+
+    It takes ё for е and finds an owner by a possessive. Both targets are indexed with
+    each analyzer. Searches logged more than once are answered once.
+    """
+    log = idx.distinct_requests(read_table(spark, source_dir, "search_requests")).where(F.col("kind").isin(*idx.ANALYZED_KINDS))
+    search = S.signature_key(F.to_json(F.struct("kind", "target", "query", "fields", "operator", "fuzziness", "path")))
+    log = staged(log.withColumn("search", search), "searches")
+    first = staged(log.groupBy("search").agg(F.min_by(F.struct("*"), "request_id").alias("first")).select("first.*"), "distinct-searches")
+    present = SearchContext(spark, source_dir, first.drop("search"))
+    before = text_matches(present)
+    changed = changed_matches(before, text_matches(present.with_analyzer(idx.CORRECTED)))
+    found = changed.join(first.select("request_id", "search"), "request_id").drop("request_id")
+    return log.select("request_id", "search").join(found, "search").drop("search")
+
+
 def match_bm25(spark: SparkSession, source_dir: str) -> DataFrame:
     return match_bm25_hits(SearchContext(spark, source_dir).prepare("movies"))
 
