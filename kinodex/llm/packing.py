@@ -11,6 +11,7 @@ Every task then finds its documents' places by a successor search for their rank
 from __future__ import annotations
 
 import os
+import string
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -24,40 +25,73 @@ from kinodex.session import ship_package, staged
 
 SEQUENCE = 4096
 END_ID = 1
+LONG = 64  # words from this length on aren't kept
+PUNCTUATION = string.punctuation.replace("'", "")  # apostrophes can belong to a token with the letters after them
 
 
-class WordTokens(dict):
-    """Token ids of words (little-endian bytes), each word tokenised once.
+class WordTokens:
+    """Token ids of texts (little-endian bytes), with a cache of words.
 
     The tokenizer never joins text across a space, so a text's ids are those of its
-    words in a row. Words are kept as written: the tokenizer composes letters and
-    marks before it lower-cases them, and some exist composed in lower case only.
+    words in a row. It also parts letters from punctuation, apostrophes aside, and
+    ignores case, so a new word is looked up without its outer punctuation and, in
+    ASCII, without capitals. Other words are kept as written: the tokenizer composes
+    letters and marks before it lower-cases them, and some exist composed in lower case
+    only. A full cache becomes the older half, from which words still in use come back.
     """
 
-    LIMIT = 200_000
+    LIMIT = 150_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        ids = self.encode(word)
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+        self.words: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def parts(self, word: str) -> tuple[str, str, str]:
+        core = word.strip(PUNCTUATION)
+        if len(word) >= LONG or not (core[:1].isalpha() and core[-1:].lower().isalpha()):
+            return "", word, ""
+        at = word.index(core)
+        return word[:at], core.lower() if core.isascii() else core, word[at + len(core) :]
+
+    def learn(self, words: set[str]) -> None:
+        """Add words to the cache; those that are new altogether are tokenised together."""
+        known = self.words
+        parted = {}
+        for word in words:
+            if (ids := self.older.get(word)) is not None:
+                known[word] = ids
+            else:
+                parted[word] = self.parts(word)
+        new = []
+        for part in {part for parts in parted.values() for part in parts}.difference(known):
+            if (ids := self.older.get(part)) is not None:
+                known[part] = ids
+            else:
+                new.append(part)
+        known.update(zip(new, self.encode(new)))
+        for word, parts in parted.items():
+            known[word] = b"".join([known[part] for part in parts])
 
     def text_ids(self, text: str) -> bytes:
         if "<|" in text:  # special tokens
-            return self.encode(text)
-        if len(self) > self.LIMIT:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+            return self.encode([text])[0]
+        if len(self.words) > self.LIMIT:
+            self.older, self.words = self.words, {"": b""}
+        words = text.replace("\n", " ").split(" ")
+        if new := set(words).difference(self.words):
+            self.learn(new)
+        ids = b"".join(map(self.words.__getitem__, words))
+        for word in new:
+            if len(word) >= LONG:
+                del self.words[word]
+        return ids
 
 
 _TOKENS: dict[str, WordTokens] = {}
