@@ -34,3 +34,9 @@ def test_common_words_leave_only_the_best(spark, found):
     assert found(MEAN, [(1, 0, "title", "camp", 3.0, 0)], docs) == (1000, [("d0007", 6.0), ("d0107", 6.0)])
     assert found(MEAN, [(1, 0, "title", "camp", 3.0, 2), (1, 0, "title", "storm", 0.5, 2)], docs) == (1000, [("d0007", 6.5), ("d0107", 6.5)])
     assert found(MEAN, [(1, 0, "title", "camp", 3.0, 2)], docs) == (0, [])
+
+
+def test_nested_values_are_averaged_in_their_shard(spark, found):
+    docs = catalogue(spark, ("actors", "0", "luke", "1"), ("actors", "1", "luke", "if(n = 500, 4, 1)"), ("actors", "1", "ash", "1"))
+    assert found(MEAN, [(1, 0, "actors", "luke", 2.0, 0)], docs) == (1000, [("d0500", 5.0), ("d0000", 2.0)])
+    assert found(MEAN, [(1, 0, "actors", "luke", 2.0, 2), (1, 0, "actors", "ash", 1.0, 2)], docs) == (1000, [("d0500", 9.0), ("d0000", 3.0)])
