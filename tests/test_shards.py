@@ -40,3 +40,9 @@ def test_nested_values_are_averaged_in_their_shard(spark, found):
     docs = catalogue(spark, ("actors", "0", "luke", "1"), ("actors", "1", "luke", "if(n = 500, 4, 1)"), ("actors", "1", "ash", "1"))
     assert found(MEAN, [(1, 0, "actors", "luke", 2.0, 0)], docs) == (1000, [("d0500", 5.0), ("d0000", 2.0)])
     assert found(MEAN, [(1, 0, "actors", "luke", 2.0, 2), (1, 0, "actors", "ash", 1.0, 2)], docs) == (1000, [("d0500", 9.0), ("d0000", 3.0)])
+
+
+def test_free_text_takes_the_best_field_of_each_term(spark, found):
+    docs = catalogue(spark, ("title", "int(null)", "camp", "1"), ("text", "int(null)", "camp", "if(n = 3, 5, 0.5)"), ("text", "int(null)", "war", "1"))
+    terms = [(1, 1, "title", "camp", 1.0, 0), (1, 1, "text", "camp", 1.0, 0), (1, 2, "text", "war", 2.0, 0)]
+    assert found(BEST_TERMS, terms, docs) == (1000, [("d0003", 7.0), ("d0000", 3.0)])
