@@ -46,3 +46,9 @@ def test_free_text_takes_the_best_field_of_each_term(spark, found):
     docs = catalogue(spark, ("title", "int(null)", "camp", "1"), ("text", "int(null)", "camp", "if(n = 3, 5, 0.5)"), ("text", "int(null)", "war", "1"))
     terms = [(1, 1, "title", "camp", 1.0, 0), (1, 1, "text", "camp", 1.0, 0), (1, 2, "text", "war", 2.0, 0)]
     assert found(BEST_TERMS, terms, docs) == (1000, [("d0003", 7.0), ("d0000", 3.0)])
+
+
+def test_several_fields_keep_the_best_sum(spark, found):
+    docs = catalogue(spark, ("title", "int(null)", "camp", "1"), ("text", "int(null)", "camp", "if(n = 3, 5, 0.5)"), ("text", "int(null)", "war", "1"))
+    terms = [(1, 1, "title", "camp", 3.0, 0), (1, 2, "text", "camp", 1.0, 0), (1, 2, "text", "war", 2.0, 0)]
+    assert found(BEST_FIELD, terms, docs) == (1000, [("d0003", 7.0), ("d0000", 3.0)])
