@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kinodex.operators import shards
 from kinodex.operators.shards import BEST_FIELD, BEST_TERMS, MEAN, TextSearches, best_matches
+from kinodex.plans.search import listed_hits
 
 
 @pytest.fixture
@@ -52,3 +53,10 @@ def test_several_fields_keep_the_best_sum(spark, found):
     docs = catalogue(spark, ("title", "int(null)", "camp", "1"), ("text", "int(null)", "camp", "if(n = 3, 5, 0.5)"), ("text", "int(null)", "war", "1"))
     terms = [(1, 1, "title", "camp", 3.0, 0), (1, 2, "text", "camp", 1.0, 0), (1, 2, "text", "war", 2.0, 0)]
     assert found(BEST_FIELD, terms, docs) == (1000, [("d0003", 7.0), ("d0000", 3.0)])
+
+
+def test_listings_answer_requests_without_a_shuffle(spark):
+    listing = spark.range(1, 501).selectExpr("int(id) as rank", "string(id) as id", "500L as total")
+    hits = listed_hits(listing, spark.range(40).withColumnRenamed("id", "request_id"))
+    assert hits.count() == hits.select("request_id", "rank").distinct().count() == 20_000
+    assert "hashpartitioning" not in hits._jdf.queryExecution().executedPlan().toString()
