@@ -1,5 +1,6 @@
 """Laws of the sync jobs: idempotent upserts, safe replays, refresh equals rebuild, streams equal batches."""
 
+import datetime as dt
 import glob
 import json
 import os
@@ -12,8 +13,10 @@ from kinodex.operators import index as idx
 from kinodex.operators.upsert import upsert
 from kinodex.plans import indexing, sync, targets
 from kinodex.plans.catalog import snapshot_catalog
+from kinodex.sources.schemas import DECLARED
 from kinodex.sources.tables import read_catalog
 from kinodex.streaming import sync_stream as stream_jobs
+from tests.fixture_catalog import rows
 from tests.helpers import spark_rows
 
 
@@ -152,3 +155,12 @@ def test_streamed_index_equals_rebuild(spark, sf0001, tmp_path):
     kept = indexing.SegmentedIndex(tuple(json.loads(store.current(spark).movie_index)))
     rebuilt = indexing.write_index(spark, sync.current_target(spark, store, "movies"), idx.MOVIE_FIELDS, str(tmp_path / "i1"))
     same_index(spark, kept, rebuilt)
+
+
+def test_pass_finds_affected_ids_once(spark, tmp_path):
+    for name, data in rows().items():
+        spark.createDataFrame(data, DECLARED[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    since = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    documents = sync.checked_documents(read_catalog(spark, str(tmp_path)), sync.INCREMENTAL, since)
+    for target, ids in (("movies", "affected-films"), ("persons", "affected-persons")):
+        assert any(ids in path for path in documents[target].inputFiles())
