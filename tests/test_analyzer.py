@@ -13,6 +13,7 @@ from kinodex.functions.ids import canonical_uuid
 from kinodex.functions.porter import porter_stem
 from kinodex.functions.russian import russian_stem
 from kinodex.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN, token_array
+from kinodex.operators import index
 
 
 @pytest.mark.parametrize(
@@ -121,3 +122,22 @@ def test_osa_distance(a, b):
 def test_swap_is_one_edit():
     assert osa_distance("camp", "cmap") == 1
     assert osa_distance("ca", "abc") == 3
+
+
+def test_postings_are_counted_without_a_shuffle(spark, capsys):
+    docs = spark.createDataFrame(
+        [("a", "Rivers and the river", ["Ann Lee", None, "Lee"], [("Ann Lee",), (None,), ("Lee",)]), ("b", None, [], None), ("c", "the", None, [])],
+        "id string, title string, names array<string>, people array<struct<name: string>>",
+    )
+    fields = (
+        index.TextField("title", index.SCALAR, "title"), index.TextField("names", index.LIST, "names"), index.TextField("people.name", index.NESTED, "people", ("name",)),
+    )
+    found = index.postings(docs, fields)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert set(map(tuple, found.collect())) == {
+        ("a", "title", None, "river", 2, 2), ("a", "names", None, "ann", 1, 3), ("a", "names", None, "lee", 2, 3),
+        ("a", "people.name", 0, "ann", 1, 2), ("a", "people.name", 0, "lee", 1, 2), ("a", "people.name", 2, "lee", 1, 1),
+    }
+    sizes = {r["field"]: (r["n"], r["total_dl"], r["distinct_terms"]) for r in index.field_statistics(found).collect()}
+    assert sizes == {"title": (1, 2, 1), "names": (1, 3, 2), "people.name": (2, 3, 2)}
