@@ -13,6 +13,7 @@ from kinodex.operators import index as idx
 from kinodex.operators.upsert import upsert
 from kinodex.plans import indexing, sync, targets
 from kinodex.plans.catalog import snapshot_catalog
+from kinodex.plans.store import path_exists
 from kinodex.sources.schemas import DECLARED
 from kinodex.sources.tables import read_catalog
 from kinodex.streaming import sync_stream as stream_jobs
@@ -49,6 +50,15 @@ def test_replay_after_stop_equals_one_pass(spark, sf0001):
         assert replayed.current(spark).watermark == expected_watermark
 
 
+def test_first_load_writes_documents_once(spark, sf0001):
+    store = targets.new_store(spark)
+    sync.run_pass(spark, store, read_catalog(spark, sf0001), sync.FULL)
+    expected = targets.loaded_targets(spark, sf0001)
+    for target, docs in expected.items():
+        assert spark_rows(sync.current_target(spark, store, target)) == spark_rows(docs)
+        assert not path_exists(spark, store.path("targets", target))
+
+
 def test_stopped_pass_leaves_previous_version(spark, sf0001):
     store = targets.new_store(spark)
     sync.run_pass(spark, store, read_catalog(spark, sf0001), sync.FULL)
