@@ -177,3 +177,13 @@ def test_tasks_drop_all_but_their_best_hits_before_the_shuffle(spark):
     of_first = sorted(((-float(i % 7), str(i)) for i in range(0, 1000, 3)))[:10]
     expected = {(2, n): (i, -s, 334) for n, (s, i) in enumerate(of_first, 1)} | {(3, 0): (None, None, 333)}
     assert found == expected | {(1, n): (i, -s, 334) for n, (s, i) in enumerate(of_first[:2], 1)}
+
+
+def test_id_keys_are_short_and_give_the_id_back(spark):
+    from kinodex.functions.ids import id_key, id_text
+
+    ids = ["8c36e202-2c95-4084-a45b-0be36a991ce5", "8C36E202-2c95-4084-a45b-0be36a991ce5", "8c36e2022c954084a45b0be36a991ce5", "", "film ё", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("key", id_key("id")).select("id", "key", id_text("key").alias("back")).collect()
+    assert all(r["back"] == r["id"] for r in rows)
+    keys = {r["id"]: r["key"] for r in rows}
+    assert len(set(keys.values())) == len(ids) and len(keys[ids[0]]) == 16
