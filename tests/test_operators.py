@@ -187,3 +187,15 @@ def test_id_keys_are_short_and_give_the_id_back(spark):
     assert all(r["back"] == r["id"] for r in rows)
     keys = {r["id"]: r["key"] for r in rows}
     assert len(set(keys.values())) == len(ids) and len(keys[ids[0]]) == 16
+
+
+def test_replaced_documents_are_not_shuffled(spark):
+    from kinodex.operators.upsert import untouched_rows
+    from kinodex.session import staged
+
+    stored = staged(spark.range(2000).selectExpr("if(id = 7, null, cast(id as string)) id", "repeat(uuid(), 500) text"), "stored")
+    for first, stay in ((10, 10), (1990, 1990)):  # most go, most stay
+        changes = staged(stored.where(f"cast(id as int) >= {first}"), "changes")
+        kept = untouched_rows(stored, changes)
+        assert kept.count() == stay and kept.where("id is null").count() == 1
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
